@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Sequence
 
@@ -35,6 +36,8 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.to_datetime64().astype("datetime64[us]")
     if isinstance(v, np.datetime64):

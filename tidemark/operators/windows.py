@@ -126,26 +126,32 @@ def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
     return src.groupBy(*keys, "_p").agg(*aggs)
 
 
-def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int,
+def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int | Sequence[int],
                        slide_us: int, alpha: float, with_ewma: bool = True,
                        with_closes: bool = False) -> DataFrame:
     """Fold pane summaries into sliding windows.
 
     Returns keys, ``window_start``, ``window_end``, ``n_obs``, ``mean_close``,
     ``std_close``, ``latest_close`` and, when asked, ``ewma`` and ``closes``.
+    Given several sizes, one pass builds the windows of all of them and a
+    ``size_us`` column tells them apart.
     """
-    if size_us % slide_us:
+    sizes = [size_us] if isinstance(size_us, int) else list(size_us)
+    if any(s % slide_us for s in sizes):
         raise ValueError("window size must be a whole number of slides")
     keys = list(keys)
-    k = size_us // slide_us
     a, b = float(alpha), 1.0 - float(alpha)
     fields = ["_p", "_n", "_s", "_m2"] + (["_first", "_c"] if with_ewma else [])
     if with_closes:
         fields.append("_closes")
-    expanded = panes.withColumn(
-        "_w", F.explode(F.sequence(F.col("_p") - F.lit((k - 1) * slide_us), F.col("_p"),
-                                   F.lit(slide_us))))
-    win = expanded.groupBy(*keys, "_w").agg(
+    p = F.col("_p")
+    starts = [F.struct(F.lit(s).alias("_size"),
+                       F.sequence(p - F.lit(s - slide_us), p, F.lit(slide_us)).alias("_ws"))
+              for s in sizes]
+    expanded = (panes.withColumn("_sz", F.explode(F.array(*starts)))
+                .withColumn("_size", F.col("_sz._size"))
+                .withColumn("_w", F.explode(F.col("_sz._ws"))).drop("_sz"))
+    win = expanded.groupBy(*keys, "_size", "_w").agg(
         F.sum("_n").alias("n_obs"),
         F.sum("_s").alias("_s"),
         F.min("_mn").alias("_mn"),
@@ -164,9 +170,9 @@ def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int,
         ).otherwise(F.lit(0.0)))
     std = F.when(n >= 2, F.when(F.col("_mn") == F.col("_mx"), F.lit(0.0))
                  .otherwise(F.sqrt(m2 / (n - 1))))
-    out = [*keys,
+    out = [*keys, *([F.col("_size").alias("size_us")] if len(sizes) > 1 else []),
            F.timestamp_micros(F.col("_w")).alias("window_start"),
-           F.timestamp_micros(F.col("_w") + F.lit(size_us)).alias("window_end"),
+           F.timestamp_micros(F.col("_w") + F.col("_size")).alias("window_end"),
            n, "mean_close", std.alias("std_close"), "latest_close"]
     if with_ewma:
         def step(e, p):
