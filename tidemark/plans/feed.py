@@ -10,7 +10,7 @@ per symbol and minute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.indicators import band_flag, lower_band, upper_band, z_score
@@ -158,3 +158,47 @@ def parameter_sweep(spark: SparkSession, tables_dir: str,
                             "windows", "max_abs_z", grid.alias("_g"))
             .select("size_minutes", "_g.threshold", "windows", "_g.z_flags", "_g.band_flags",
                     "max_abs_z"))
+
+
+def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str = "5 minutes",
+                    slide: str = "1 minute", block: str = "1 hour") -> DataFrame:
+    """Deliveries that arrive after the stream watermark closed a window
+    holding them, as if the feed were processed one delivery at a time in
+    ``(arrived_at, delivery_id)`` order with one watermark for all symbols.
+
+    The watermark before a delivery is the greatest ``datetime`` of earlier
+    deliveries minus ``lateness``. It is a running maximum over arrival order,
+    computed by arrival blocks: each block's maximum, a prefix over the short
+    list of blocks, and a running maximum inside each block.
+    """
+    late_us, size_us, slide_us = (W.interval_us(lateness), W.interval_us(size),
+                                  W.interval_us(slide))
+    rows = feed.withColumn("_blk", W.pane_start(F.col("arrived_at"), W.interval_us(block)))
+    blocks = rows.groupBy("_blk").agg(F.max("datetime").alias("_bmax"))
+    # One row per arrival block: a short table, scanned in order.
+    prefix = blocks.select("_blk", F.max("_bmax").over(
+        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    inside = Window.partitionBy("_blk").orderBy("arrived_at", "delivery_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_seen", F.max("datetime").over(inside)).join(prefix, "_blk")
+    seen = F.greatest("_seen", "_before")
+    wm = F.timestamp_micros(F.unix_micros(seen) - F.lit(late_us))
+    rows = rows.withColumn("watermark", wm)
+    t = F.unix_micros("datetime")
+    pane = t - F.pmod(t, F.lit(slide_us))
+    wm_us = F.unix_micros("watermark")
+    # The windows holding t end at pane + j * slide for j = 1 .. size/slide.
+    late = rows.where(pane + F.lit(slide_us) <= wm_us)
+    closed = F.least(F.lit(size_us // slide_us), F.floor((wm_us - pane) / F.lit(slide_us)))
+    return late.select("delivery_id", "symbol", "datetime", "arrived_at", "watermark",
+                       F.floor((wm_us - t) / F.lit(1_000_000)).cast("bigint")
+                       .alias("lateness_seconds"),
+                       closed.cast("int").alias("closed_windows"))
+
+
+def late_bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar deliveries that came after the watermark had closed a window they
+    belong to (one watermark for all symbols, 2 minutes behind)."""
+    use_utc(spark)
+    feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime", "arrived_at"])
+    return late_deliveries(feed)

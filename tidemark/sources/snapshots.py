@@ -1,0 +1,93 @@
+"""Keyed tables kept as committed Parquet snapshots.
+
+An upsert job reads the current snapshot, merges a batch into it and writes
+the result as a new snapshot folder ``v=<version>``; only then does it append
+one row ``(version, batch)`` to the table's ``commits`` log. Readers take the
+greatest committed version, so they never see a half-written snapshot, and a
+batch whose id is already in the log is skipped, so replaying a batch after a
+failure changes nothing. Where a table format with ``MERGE`` (Delta Lake,
+Iceberg) is available it takes this role.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{root}/commits")
+    except AnalysisException:
+        return None
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    log = _commits(spark, root)
+    if log is None:
+        return None
+    row = log.agg(F.max("version")).first()
+    return None if row[0] is None else int(row[0])
+
+
+def committed_batches(spark: SparkSession, root: str) -> set[str]:
+    """Ids of the batches already merged (a short log: one row per commit)."""
+    log = _commits(spark, root)
+    if log is None:
+        return set()
+    return {r[0] for r in log.select("batch").distinct().collect()}
+
+
+def snapshot_path(root: str, version: int) -> str:
+    return f"{root}/v={version:012d}"
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The latest committed snapshot, or None (or an empty frame of ``schema``)."""
+    v = current_version(spark, root)
+    if v is None:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return spark.read.parquet(snapshot_path(root, v))
+
+
+def commit(spark: SparkSession, df: DataFrame, root: str, batch: str,
+           partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as the next snapshot and record it in the commit log."""
+    v = (current_version(spark, root) or 0) + 1
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(snapshot_path(root, v))
+    log = spark.createDataFrame([(v, batch)], "version long, batch string")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return v
+
+
+def keep_latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """One row per key: the one with the greatest ``version`` columns."""
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in version]))
+    return df.groupBy(*keys).agg(best.alias("_b")).select(
+        *keys, *[F.col("_b")[c].alias(c) for c in others])
+
+
+def upsert(spark: SparkSession, root: str, batch_rows: DataFrame, batch: str,
+           keys: Sequence[str], version: Sequence[str],
+           partition_by: Sequence[str] = ()) -> bool:
+    """Merge ``batch_rows`` into the table: per key the greater version wins.
+
+    Returns False when ``batch`` was already merged (nothing is written).
+    Merging is commutative and idempotent, so batches may come in any order.
+    """
+    if batch in committed_batches(spark, root):
+        return False
+    current = read_current(spark, root)
+    merged = batch_rows if current is None else current.select(*batch_rows.columns) \
+        .unionByName(batch_rows)
+    merged = keep_latest(merged, keys, version).select(*batch_rows.columns)
+    commit(spark, merged, root, batch, partition_by)
+    return True
