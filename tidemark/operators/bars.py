@@ -18,6 +18,30 @@ from tidemark.operators.windows import interval_us, pane_start
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
+def normalize_bars(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Bars in the library's column names and order.
+
+    ``mapping`` renames source columns (``{"Datetime": "datetime", "Adj Close":
+    "adj_close", ...}``); a missing ``adj_close`` or NULL one is the close.
+    Columns absent from the source are NULL.
+    """
+    renamed = df
+    for src, dst in (mapping or {}).items():
+        renamed = renamed.withColumnRenamed(src, dst)
+    have = set(renamed.columns)
+    cols = []
+    for c in ["symbol", "datetime", *BAR_COLUMNS]:
+        if c == "adj_close":
+            adj = F.col("adj_close") if "adj_close" in have else F.lit(None).cast("double")
+            cols.append(F.coalesce(adj, F.col("close")).alias("adj_close"))
+        elif c in have:
+            cols.append(F.col(c))
+        else:
+            cols.append(F.lit(None).cast("string" if c == "symbol" else
+                                         "timestamp" if c == "datetime" else "double").alias(c))
+    return renamed.select(*cols)
+
+
 def bar_start(ts: Column, interval: str | int) -> Column:
     """Start of the epoch-aligned bar of length ``interval`` holding ``ts``."""
     return F.timestamp_micros(pane_start(ts, interval_us(interval)))

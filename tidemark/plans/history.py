@@ -36,6 +36,12 @@ def raw_history_ingest(spark: SparkSession, tables_dir: str,
     return H.history_bars(lines).select(*H.BAR_COLUMNS)
 
 
+def raw_history_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History lines that are neither header, preamble nor a bar (cut short,
+    unparseable time), with file, line number and text."""
+    return H.quarantined_lines(_history_lines(spark, tables_dir))
+
+
 def merge_downloads(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, ts) from the download with the greatest
     (download date, file name); the whole row wins, NULLs included."""

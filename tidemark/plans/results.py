@@ -55,6 +55,12 @@ def result_rows_drop_malformed(spark: SparkSession, tables_dir: str,
     return R.valid_line_rows(files, lines)
 
 
+def result_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result lines that are not valid nine-field results, with path,
+    line number and text, for audit."""
+    return R.invalid_lines(*result_tables(spark, tables_dir))
+
+
 def result_recent_files(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Valid lines of the five most recently modified non-empty parts."""
     return R.recent_file_rows(*result_tables(spark, tables_dir), n=n)

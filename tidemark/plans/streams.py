@@ -21,6 +21,7 @@ from tidemark.plans.results import result_tables
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import snapshots
 from tidemark.sources.bar_files import CSV_OPTIONS, DELIVERY_SCHEMA, write_deliveries
+from tidemark.sources.results import read_result_folder
 from tidemark.sources.tables import read_bar_feed, read_table
 from tidemark.streaming import detector as D
 from tidemark.streaming import stateful as S
@@ -66,6 +67,18 @@ def combined_detector_stream(spark: SparkSession, tables_dir: str, csv_layout: b
     return D.read_output(spark, f"{base}/out", like).select(*DETECT_OUTPUT)
 
 
+def detector_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main job writing its headerless nine-column CSV parts, read back
+    with the result-folder reader (clean parts only): the round trip between
+    the detector and everything that reads its folder."""
+    base = work_dir(spark, "detector-csv")
+    _stage_feed(spark, tables_dir, f"{base}/feed")
+    D.run_to_end(D.start_detector(spark, f"{base}/feed", f"{base}/out", f"{base}/checkpoint",
+                                  available_now=True, csv_layout=True))
+    files, lines = read_result_folder(spark, f"{base}/out")
+    return R.valid_file_rows(files, lines).select("symbol", *D.CSV_RESULT_COLUMNS)
+
+
 def detector_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main job stopped and restarted once per arrival day on one
     checkpoint and result folder; returns everything the runs wrote."""

@@ -35,6 +35,14 @@ def tick_clean(spark: SparkSession, tables_dir: str, quarantine_path: str | None
     return B.clean_ticks(ticks)
 
 
+def tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct ticks the cleaner drops, each with the first failing rule
+    (no usable price, non-positive price, no size, non-positive size)."""
+    use_utc(spark)
+    return B.tick_quarantine(read_ticks(spark, tables_dir, TICK_COLUMNS)).select(
+        *TICK_COLUMNS, "reason")
+
+
 def ohlcv_bars(spark: SparkSession, tables_dir: str, interval: str = "1 minute") -> DataFrame:
     """OHLCV bars per symbol from clean ticks, one minute by default."""
     bars = B.to_bars(clean_ticks(spark, tables_dir), ["symbol"], interval=interval)

@@ -86,12 +86,20 @@ def _all(checks: list[Column]) -> Column:
     return out
 
 
-def read_result_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(files, lines)`` of a result folder written by the detector.
+def read_result_folder(spark: SparkSession, folder: str | list[str]
+                       ) -> tuple[DataFrame, DataFrame]:
+    """``(files, lines)`` of a result folder written by the detector, or the
+    union (duplicates kept) of several folders.
 
     Each part is read whole (parts are bounded by the sink's trigger) so that
-    line numbers are exact; paths are made relative to ``folder``.
+    line numbers are exact; paths are made relative to their folder.
     """
+    if not isinstance(folder, str):
+        pairs = [read_result_folder(spark, f) for f in folder]
+        files, lines = pairs[0]
+        for f, ln in pairs[1:]:
+            files, lines = files.unionByName(f), lines.unionByName(ln)
+        return files, lines
     root = folder.rstrip("/")
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.csv").load(root)
