@@ -9,19 +9,24 @@ Batch plan (panes)
 Expanding every input row into ``size / slide`` copies and collecting each
 window's prices multiplies the shuffle by that ratio and holds whole windows in
 memory. Instead each series is cut into slide-sized *panes*, every pane is
-reduced to a small mergeable summary, and a window folds the at most
+reduced to a small mergeable summary, and each window combines the at most
 ``size / slide`` summaries of its panes:
 
 * count, sum, min, max and ``M2`` (sum of squared deviations) merge exactly
-  with the parallel variance formula;
+  with the parallel variance formula ``M2 = sum(M2_j + n_j (mean_j - mean)^2)``;
 * the latest price is the pane-latest of the newest pane;
-* the EWMA is an affine map ``e -> (1 - alpha)^m * e + c`` per pane of ``m``
-  prices, where ``c = sum(alpha * (1 - alpha)^after_i * x_i)`` and ``after_i``
-  counts the pane's prices after row ``i``. ``after_i`` comes from a running
-  count over the pane sorted newest first, an external sort that spills, so a
-  dense pane never has to fit in memory. Composing the pane maps in time order
-  gives the window EWMA; with one price per pane this is bit for bit the
-  sequential recursion.
+* the EWMA of a pane of ``m`` prices is an affine map
+  ``e -> (1 - alpha)^m * e + c`` with ``c = sum(alpha * (1 - alpha)^after_i * x_i)``,
+  ``after_i`` counting the pane's prices after row ``i``. ``after_i`` comes
+  from a running count over the pane sorted newest first, an external sort
+  that spills, so a dense pane never has to fit in memory.
+
+A window's EWMA is the composition of its panes' maps in time order, seeded
+by its first price. Unrolled, it is a plain sum: the first pane's seeded value
+and every later pane's ``c``, each multiplied by ``(1 - alpha)`` to the power
+of the prices after that pane in the window. That count and the window mean
+come from window functions over the window's pane rows, so the whole fold runs
+as sorts, sums and generated code, with no per-window arrays.
 
 Only the pane summaries are exploded to windows, so the second shuffle carries
 ``size / slide`` small rows per pane instead of copies of the input. A hot
@@ -123,7 +128,18 @@ def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
         aggs.append(F.array_sort(F.collect_list(
             F.when(x.isNotNull(), F.struct(*[F.col(c) for c in order], x.alias("_x"))))
         ).alias("_closes"))
-    return src.groupBy(*keys, "_p").agg(*aggs)
+    out = src.groupBy(*keys, "_p").agg(*aggs)
+    # Per-pane terms the window fold needs, computed once per pane here in
+    # generated code instead of once per (pane, window) in the fold.
+    out = out.withColumn("_mean", F.try_divide(F.col("_s"), F.col("_n")))
+    if with_ewma:
+        m = F.col("_n")
+        # The pane's EWMA map e -> _d * e + _c, and its value when the pane
+        # holds the window's first price (seeded by that price).
+        out = (out.withColumn("_d", F.pow(F.lit(b), m))
+               .withColumn("_seed", F.col("_first") * F.pow(F.lit(b), m - 1)
+                           + (F.col("_c") - F.lit(a) * F.pow(F.lit(b), m - 1) * F.col("_first"))))
+    return out
 
 
 def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int | Sequence[int],
@@ -140,10 +156,7 @@ def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int |
     if any(s % slide_us for s in sizes):
         raise ValueError("window size must be a whole number of slides")
     keys = list(keys)
-    a, b = float(alpha), 1.0 - float(alpha)
-    fields = ["_p", "_n", "_s", "_m2"] + (["_first", "_c"] if with_ewma else [])
-    if with_closes:
-        fields.append("_closes")
+    b = 1.0 - float(alpha)
     p = F.col("_p")
     starts = [F.struct(F.lit(s).alias("_size"),
                        F.sequence(p - F.lit(s - slide_us), p, F.lit(slide_us)).alias("_ws"))
@@ -151,40 +164,46 @@ def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int |
     expanded = (panes.withColumn("_sz", F.explode(F.array(*starts)))
                 .withColumn("_size", F.col("_sz._size"))
                 .withColumn("_w", F.explode(F.col("_sz._ws"))).drop("_sz"))
-    win = expanded.groupBy(*keys, "_size", "_w").agg(
-        F.sum("_n").alias("n_obs"),
-        F.sum("_s").alias("_s"),
-        F.min("_mn").alias("_mn"),
-        F.max("_mx").alias("_mx"),
-        F.max_by("_latest", "_p").alias("latest_close"),
-        F.array_sort(F.collect_list(F.struct(*fields))).alias("_panes"),
-    )
-    n = F.col("n_obs")
-    mean = F.when(n > 0, F.col("_s") / n)
-    win = win.withColumn("mean_close", mean)
-    m2 = F.aggregate(
-        "_panes", F.lit(0.0),
-        lambda acc, p: acc + F.when(
-            p["_n"] > 0,
-            p["_m2"] + p["_n"] * F.pow(p["_s"] / p["_n"] - F.col("mean_close"), 2)
-        ).otherwise(F.lit(0.0)))
-    std = F.when(n >= 2, F.when(F.col("_mn") == F.col("_mx"), F.lit(0.0))
-                 .otherwise(F.sqrt(m2 / (n - 1))))
+    # Per (pane, window) row: prices in the window's later panes, and the
+    # window's count and mean, from window functions over the window's panes
+    # (sorted once, evaluated in generated code).
+    group = [*keys, "_size", "_w"]
+    whole = Window.partitionBy(*group)
+    later = Window.partitionBy(*group).orderBy(F.col("_p").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    n = F.col("_n")
+    expanded = (expanded
+                .withColumn("_after", F.coalesce(F.sum(n).over(later), F.lit(0)))
+                .withColumn("_wn", F.sum(n).over(whole))
+                .withColumn("_wmean", F.try_divide(F.sum(F.col("_s")).over(whole), F.col("_wn"))))
+    dev = F.col("_mean") - F.col("_wmean")
+    aggs = [F.sum(n).alias("n_obs"), F.sum("_s").alias("_s"), F.min("_mn").alias("_mn"),
+            F.max("_mx").alias("_mx"), F.max_by("_latest", "_p").alias("latest_close"),
+            F.sum(F.when(n > 0, F.col("_m2") + n * dev * dev)).alias("_m2w")]
+    if with_ewma:
+        # The window's first price seeds the EWMA: its pane contributes its
+        # seeded value, every later pane its map constant, each decayed by
+        # the prices after it in the window.
+        is_first = (F.col("_wn") - F.col("_after") - n) == 0
+        term = F.when(n > 0, F.when(is_first, F.col("_seed")).otherwise(F.col("_c"))
+                      * F.pow(F.lit(b), F.col("_after")))
+        aggs.append(F.sum(term).alias("ewma"))
+    if with_closes:
+        aggs.append(F.array_sort(F.collect_list(F.struct("_p", "_closes"))).alias("_panes"))
+    win = expanded.groupBy(*group).agg(*aggs)
+    nn = F.col("n_obs")
+    mean = F.when(nn > 0, F.col("_s") / nn)
+    std = F.when(nn >= 2, F.when(F.col("_mn") == F.col("_mx"), F.lit(0.0))
+                 .otherwise(F.sqrt(F.col("_m2w") / (nn - 1))))
     out = [*keys, *([F.col("_size").alias("size_us")] if len(sizes) > 1 else []),
            F.timestamp_micros(F.col("_w")).alias("window_start"),
            F.timestamp_micros(F.col("_w") + F.col("_size")).alias("window_end"),
-           n, "mean_close", std.alias("std_close"), "latest_close"]
+           nn, mean.alias("mean_close"), std.alias("std_close"), "latest_close"]
     if with_ewma:
-        def step(e, p):
-            m = p["_n"]
-            seed = (p["_first"] * F.pow(F.lit(b), m - 1)
-                    + (p["_c"] - F.lit(a) * F.pow(F.lit(b), m - 1) * p["_first"]))
-            return (F.when(m == 0, e).when(e.isNull(), seed)
-                    .otherwise(e * F.pow(F.lit(b), m) + p["_c"]))
-        out.append(F.aggregate("_panes", F.lit(None).cast("double"), step).alias("ewma"))
+        out.append("ewma")
     if with_closes:
         out.append(F.flatten(F.transform(
-            "_panes", lambda p: F.transform(p["_closes"], lambda c: c["_x"]))).alias("closes"))
+            "_panes", lambda q: F.transform(q["_closes"], lambda c: c["_x"]))).alias("closes"))
     return win.select(*out)
 
 
