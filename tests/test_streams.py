@@ -6,6 +6,7 @@ from tidemark.plans import reference_sql, streams, ticks
 
 JOBS = {
     "combined_detector_stream": ["symbol", "window_start"],
+    "detector_csv_roundtrip": ["symbol", "window_start"],
     "detector_restart": ["symbol", "window_start"],
     "ewma_window_job": ["symbol", "window_start"],
     "zscore_window_job": ["symbol", "window_start"],

@@ -20,7 +20,7 @@ from tidemark.plans.events import hourly_event_bars
 from tidemark.plans.results import result_tables
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import snapshots
-from tidemark.sources.bar_files import CSV_OPTIONS, DELIVERY_SCHEMA, write_deliveries
+from tidemark.sources.bar_files import CSV_OPTIONS, write_deliveries
 from tidemark.sources.results import read_result_folder
 from tidemark.sources.tables import read_bar_feed, read_table
 from tidemark.streaming import detector as D
@@ -36,24 +36,16 @@ def _raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bar_feed")
 
 
-def _stage_feed(spark: SparkSession, tables_dir: str, folder: str,
-                runs: str | None = None) -> list[str]:
-    """Write the deliveries as bar files; with ``runs='day'`` one sub-folder
-    per UTC arrival day. Returns the run ids in arrival order."""
-    feed = _raw_feed(spark, tables_dir)
-    if runs is None:
-        write_deliveries(feed, folder)
-        return ["all"]
-    feed = feed.withColumn("run", F.date_format("arrived_at", "yyyy-MM-dd"))
-    write_deliveries(feed, f"{folder}/_all", batch_col="run")
-    return [r[0] for r in feed.select("run").distinct().orderBy("run").collect()]
+def _stage_feed(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the deliveries as bar files for a stream to read."""
+    write_deliveries(_raw_feed(spark, tables_dir), folder)
 
 
-def _expose_run(spark: SparkSession, folder: str, run: str) -> None:
-    """Make one staged run visible to the stream source: copy its files into
-    the watched folder (the stream sees a folder receiving new files)."""
-    df = spark.read.schema(DELIVERY_SCHEMA).options(**CSV_OPTIONS).csv(f"{folder}/_all/run={run}")
-    write_deliveries(df, f"{folder}/feed/run={run}")
+def _arrival_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The deliveries tagged with their UTC arrival day, and the days in order
+    (a short list, one id per day)."""
+    feed = _raw_feed(spark, tables_dir).withColumn("run", F.date_format("arrived_at", "yyyy-MM-dd"))
+    return feed, [r[0] for r in feed.select("run").distinct().orderBy("run").collect()]
 
 
 def combined_detector_stream(spark: SparkSession, tables_dir: str, csv_layout: bool = False) -> DataFrame:
@@ -81,11 +73,12 @@ def detector_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detector_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main job stopped and restarted once per arrival day on one
-    checkpoint and result folder; returns everything the runs wrote."""
+    checkpoint and result folder: before each run that day's deliveries land
+    in the watched folder. Returns everything the runs wrote."""
     base = work_dir(spark, "detector-restart")
-    runs = _stage_feed(spark, tables_dir, base, runs="day")
+    feed, runs = _arrival_runs(spark, tables_dir)
     for run in runs:
-        _expose_run(spark, base, run)
+        write_deliveries(feed.where(F.col("run") == run), f"{base}/feed/run={run}")
         D.run_to_end(D.start_detector(spark, f"{base}/feed", f"{base}/out",
                                       f"{base}/checkpoint", available_now=True))
     like = D.detector_stream(D.delivered_bars(spark, f"{base}/feed"))

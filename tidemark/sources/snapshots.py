@@ -54,9 +54,9 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 
 def commit(spark: SparkSession, df: DataFrame, root: str, batch: str,
-           partition_by: Sequence[str] = ()) -> int:
+           partition_by: Sequence[str] = (), version: int | None = None) -> int:
     """Write ``df`` as the next snapshot and record it in the commit log."""
-    v = (current_version(spark, root) or 0) + 1
+    v = version if version is not None else (current_version(spark, root) or 0) + 1
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -76,18 +76,23 @@ def keep_latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> D
 
 
 def upsert(spark: SparkSession, root: str, batch_rows: DataFrame, batch: str,
-           keys: Sequence[str], version: Sequence[str],
+           keys: Sequence[str], version_cols: Sequence[str],
            partition_by: Sequence[str] = ()) -> bool:
-    """Merge ``batch_rows`` into the table: per key the greater version wins.
+    """Merge ``batch_rows`` into the table: per key the greater ``version_cols`` wins.
 
     Returns False when ``batch`` was already merged (nothing is written).
     Merging is commutative and idempotent, so batches may come in any order.
     """
-    if batch in committed_batches(spark, root):
+    log = _commits(spark, root)
+    version, seen = None, False
+    if log is not None:
+        version, seen = log.agg(F.max("version"),
+                                F.max(F.col("batch") == F.lit(batch))).first()
+    if seen:
         return False
-    current = read_current(spark, root)
+    current = None if version is None else spark.read.parquet(snapshot_path(root, int(version)))
     merged = batch_rows if current is None else current.select(*batch_rows.columns) \
         .unionByName(batch_rows)
-    merged = keep_latest(merged, keys, version).select(*batch_rows.columns)
-    commit(spark, merged, root, batch, partition_by)
+    merged = keep_latest(merged, keys, version_cols).select(*batch_rows.columns)
+    commit(spark, merged, root, batch, partition_by, version=(version or 0) + 1)
     return True
