@@ -49,12 +49,16 @@ def bar_start(ts: Column, interval: str | int) -> Column:
 
 def to_bars(ticks: DataFrame, keys: Sequence[str] = ("symbol",), *, interval: str | int = "1 minute",
             ts: str = "ts", price: str = "price", seq: str = "tick_id",
-            size: str | None = "size") -> DataFrame:
+            size: str | None = "size", distinct_by: str | None = None) -> DataFrame:
     """OHLCV bars per key and interval holding a tick.
 
     open/close are the prices of the least/greatest ``(ts, seq)``; high and
     low the extremes; ``volume`` the sum of ``size`` (the tick count when
     ``size`` is None); ``trades`` the tick count. Arrival order is irrelevant.
+
+    ``distinct_by`` names a column whose repeated values are exact copies (a
+    feed's redeliveries). A copy falls in the same bar as its original, so
+    one shuffle by bar drops the copies and builds the bar.
     """
     order = F.struct(F.col(ts), F.col(seq))
     x = F.col(price)
@@ -62,8 +66,16 @@ def to_bars(ticks: DataFrame, keys: Sequence[str] = ("symbol",), *, interval: st
             F.min(x).alias("low"), F.max_by(x, order).alias("close"),
             (F.sum(F.col(size)) if size else F.count(F.lit(1))).alias("volume"),
             F.count(F.lit(1)).alias("trades")]
-    return (ticks.withColumn("bar_start", bar_start(F.col(ts), interval))
-            .groupBy(*keys, "bar_start").agg(*aggs))
+    src = ticks.withColumn("bar_start", bar_start(F.col(ts), interval))
+    if distinct_by:
+        src = (src.repartition(*keys, "bar_start")
+               .dropDuplicates([*keys, "bar_start", distinct_by]))
+    return src.groupBy(*keys, "bar_start").agg(*aggs)
+
+
+def usable_ticks(ticks: DataFrame) -> DataFrame:
+    """Ticks with a usable price and size, redeliveries still in."""
+    return ticks.where(tick_reason(F.col("price"), F.col("size")).isNull())
 
 
 def rollup_bars(bars: DataFrame, keys: Sequence[str] = ("symbol",), *,

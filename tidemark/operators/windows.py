@@ -95,16 +95,23 @@ def _order_struct(order: Sequence[str]) -> Column:
 
 def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
                    order: Sequence[str], slide_us: int, alpha: float,
-                   with_ewma: bool = True, with_closes: bool = False) -> DataFrame:
+                   with_ewma: bool = True, with_closes: bool = False,
+                   distinct_by: str | None = None) -> DataFrame:
     """One row per key and pane holding a row, with mergeable statistics.
 
     Columns: keys, ``_p`` (pane start, epoch us), ``_rows``, ``_n``, ``_s``,
     ``_m2``, ``_mn``, ``_mx``, ``_latest`` and, when asked, ``_first`` and
     ``_c`` (EWMA map of the pane) and ``_closes`` (prices in order).
+
+    ``distinct_by`` names a column whose repeated values are exact copies of
+    one row (a feed's redeliveries); they are dropped inside the pane, on the
+    same shuffle that groups the pane, instead of on a shuffle of their own.
     """
     keys = list(keys)
     x = F.col(price)
     src = df.withColumn("_p", pane_start(F.col(ts), slide_us))
+    if distinct_by:
+        src = src.repartition(*keys, "_p").dropDuplicates([*keys, "_p", distinct_by])
     if with_ewma:
         newest_first = Window.partitionBy(*keys, "_p").orderBy(
             *[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
@@ -237,7 +244,7 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
                  price: str = "price", order: Sequence[str] | None = None,
                  size: str | int = "5 minutes", slide: str | int = "1 minute",
                  alpha: float = 0.3, with_ewma: bool = True,
-                 with_closes: bool = False) -> DataFrame:
+                 with_closes: bool = False, distinct_by: str | None = None) -> DataFrame:
     """Per key and sliding window: ``n_obs`` (non-NULL prices), ``mean_close``,
     ``std_close`` (sample; NULL below 2), ``latest_close`` (price of the newest
     row by ``order``, NULL if that price is NULL), optional ``ewma`` and
@@ -252,8 +259,11 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
         return _stream_window_stats(df, keys, ts=ts, price=price, order=order,
                                     size_us=size_us, slide_us=slide_us, alpha=alpha,
                                     with_ewma=with_ewma, with_closes=with_closes)
+    if distinct_by and (df.isStreaming or size_us % slide_us):
+        df = df.dropDuplicates([distinct_by])
     panes = pane_summaries(df, keys, ts=ts, price=price, order=order, slide_us=slide_us,
-                           alpha=alpha, with_ewma=with_ewma, with_closes=with_closes)
+                           alpha=alpha, with_ewma=with_ewma, with_closes=with_closes,
+                           distinct_by=distinct_by)
     return windows_from_panes(panes, keys, size_us=size_us, slide_us=slide_us, alpha=alpha,
                               with_ewma=with_ewma, with_closes=with_closes)
 
@@ -274,13 +284,14 @@ def add_detector_columns(stats: DataFrame, *, threshold: float = 2.0,
 def detect(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
            price: str = "price", order: Sequence[str] | None = None,
            size: str | int = "5 minutes", slide: str | int = "1 minute",
-           alpha: float = 0.3, threshold: float = 2.0, band_width: float = 2.0) -> DataFrame:
+           alpha: float = 0.3, threshold: float = 2.0, band_width: float = 2.0,
+           distinct_by: str | None = None) -> DataFrame:
     """The combined detector: one row per key and window holding a row, with
     ``latest_close, ewma, z_score, is_z_anomaly, upper_band, lower_band,
-    is_band_anomaly, n_obs``.
+    is_band_anomaly, n_obs``. ``distinct_by`` drops exact redeliveries.
     """
     stats = window_stats(df, keys, ts=ts, price=price, order=order, size=size, slide=slide,
-                         alpha=alpha, with_ewma=True)
+                         alpha=alpha, with_ewma=True, distinct_by=distinct_by)
     out = add_detector_columns(stats, threshold=threshold, band_width=band_width)
     return out.select(*keys, *DETECT_COLUMNS)
 

@@ -44,19 +44,26 @@ def tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ohlcv_bars(spark: SparkSession, tables_dir: str, interval: str = "1 minute") -> DataFrame:
-    """OHLCV bars per symbol from clean ticks, one minute by default."""
-    bars = B.to_bars(clean_ticks(spark, tables_dir), ["symbol"], interval=interval)
+    """OHLCV bars per symbol from clean ticks, one minute by default. Copies
+    of a tick are dropped on the same shuffle that builds its bar."""
+    use_utc(spark)
+    ticks = B.usable_ticks(read_ticks(spark, tables_dir, ["tick_id", "symbol", "ts", "price",
+                                                         "size"]))
+    bars = B.to_bars(ticks, ["symbol"], interval=interval, distinct_by="tick_id")
     return bars.select(*OHLCV_COLUMNS)
 
 
 def tick_window_detect(spark: SparkSession, tables_dir: str, *, size: str = "5 minutes",
                        slide: str = "1 minute", alpha: float = 0.3, threshold: float = 2.0,
                        band_width: float = 2.0) -> DataFrame:
-    """The detector on every clean trade, ordered by (ts, tick_id)."""
-    ticks = clean_ticks(spark, tables_dir)
+    """The detector on every clean trade, ordered by (ts, tick_id). Copies of
+    a tick are dropped on the same shuffle that groups its pane."""
+    use_utc(spark)
+    ticks = B.usable_ticks(read_ticks(spark, tables_dir, ["tick_id", "symbol", "ts", "price",
+                                                         "size"]))
     det = W.detect(ticks, ["symbol"], ts="ts", price="price", order=["ts", "tick_id"],
                    size=size, slide=slide, alpha=alpha, threshold=threshold,
-                   band_width=band_width)
+                   band_width=band_width, distinct_by="tick_id")
     return det.select("symbol", *W.DETECT_COLUMNS)
 
 
