@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import feed, reference_sql, ticks
+from tidemark.plans import feed, plain_sql, ticks
 
 JOBS = {
     "bar_latest_revision": (feed, ["symbol", "datetime"]),
@@ -26,7 +26,7 @@ def test_job_matches_sql(spark, request, tables, job):
     tables_dir = request.getfixturevalue(tables)
     module, key = JOBS[job]
     got = getattr(module, job)(spark, tables_dir).toPandas()
-    want = duck(tables_dir, reference_sql(job))
+    want = duck(tables_dir, plain_sql(job))
     assert_same(got, want, key)
 
 

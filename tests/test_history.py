@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import feed, history, maintenance, reference_sql
+from tidemark.plans import feed, history, maintenance, plain_sql
 from tidemark.sources import raw_history, snapshots
 
 JOBS = {
@@ -21,7 +21,7 @@ def test_job_matches_sql(spark, request, tables, job):
     tables_dir = request.getfixturevalue(tables)
     module, key = JOBS[job]
     got = getattr(module, job)(spark, tables_dir).toPandas()
-    want = duck(tables_dir, reference_sql(job))
+    want = duck(tables_dir, plain_sql(job))
     if job == "late_bar_report":
         got = got.drop_duplicates()
         want = want.drop_duplicates()

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import market, reference_sql
+from tidemark.plans import market, plain_sql
 
 JOBS = {
     "session_ticks": ["tick_id"],
@@ -17,5 +17,5 @@ JOBS = {
 def test_job_matches_sql(spark, request, tables, job):
     tables_dir = request.getfixturevalue(tables)
     got = getattr(market, job)(spark, tables_dir).toPandas()
-    want = duck(tables_dir, reference_sql(job))
+    want = duck(tables_dir, plain_sql(job))
     assert_same(got, want, JOBS[job])

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import history, reference_sql, results, ticks
+from tidemark.plans import history, plain_sql, results, ticks
 
 JOBS = {
     "tick_quarantine": (ticks, ["tick_id"]),
@@ -16,7 +16,7 @@ def test_job_matches_sql(spark, request, tables, job):
     tables_dir = request.getfixturevalue(tables)
     module, key = JOBS[job]
     got = getattr(module, job)(spark, tables_dir).toPandas()
-    want = duck(tables_dir, reference_sql(job))
+    want = duck(tables_dir, plain_sql(job))
     assert_same(got, want, key)
 
 

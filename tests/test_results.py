@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import reference_sql
+from tidemark.plans import plain_sql
 from tidemark.plans import results as R
 
 JOBS = {
@@ -32,7 +32,7 @@ JOBS = {
 def test_job_matches_sql(spark, request, tables, job):
     tables_dir = request.getfixturevalue(tables)
     got = getattr(R, job)(spark, tables_dir).toPandas()
-    want = duck(tables_dir, reference_sql(job))
+    want = duck(tables_dir, plain_sql(job))
     assert_same(got, want, JOBS[job])
 
 

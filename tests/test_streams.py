@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import reference_sql, streams, ticks
+from tidemark.plans import plain_sql, streams, ticks
 
 JOBS = {
     "combined_detector_stream": ["symbol", "window_start"],
@@ -25,7 +25,7 @@ JOBS = {
 @pytest.mark.parametrize("job", sorted(JOBS))
 def test_stream_job_matches_sql(spark, sf001, job):
     got = getattr(streams, job)(spark, sf001).toPandas()
-    want = duck(sf001, reference_sql(job))
+    want = duck(sf001, plain_sql(job))
     assert_same(got, want, JOBS[job])
 
 
@@ -33,7 +33,7 @@ def test_stream_job_matches_sql(spark, sf001, job):
                                  "per_symbol_watermark_detect", "live_signal_stream"])
 def test_stream_job_on_odd_tables(spark, odd, job):
     got = getattr(streams, job)(spark, odd).toPandas()
-    want = duck(odd, reference_sql(job))
+    want = duck(odd, plain_sql(job))
     assert_same(got, want, JOBS[job])
 
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The plain-SQL statement of a job's result, or '' if it has none."""
     f = resources.files(__package__) / f"{name}.sql"
     return f.read_text() if f.is_file() else ""
 
 
-def reference_sql_names() -> list[str]:
+def plain_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
