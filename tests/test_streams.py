@@ -62,3 +62,23 @@ def test_live_signals_in_daily_batches_ignore_repeated_windows(spark, sf001):
     one = streams.live_signal_stream(spark, sf001).toPandas()
     daily = streams.live_signal_stream(spark, sf001, runs="day").toPandas()
     assert sorted(one.symbol) == sorted(daily.symbol)
+
+
+def test_per_symbol_output_ignores_other_symbols(spark, sf001, tmp_path):
+    from tidemark.functions.cleaning import clean_symbol
+    from tidemark.sources.bar_files import write_deliveries
+    from tidemark.streaming import detector as D
+    from tidemark.streaming import stateful as S
+    raw = spark.read.parquet(f"{sf001}/bar_feed.parquet")
+    one = raw.select(clean_symbol(F.col("symbol")).alias("s")).first()[0]
+    outs = {}
+    for name, feed in (("all", raw), ("one", raw.where(clean_symbol(F.col("symbol")) == one))):
+        base = str(tmp_path / name)
+        write_deliveries(feed, f"{base}/feed")
+        stream = D.delivered_bars(spark, f"{base}/feed")
+        D.run_to_end(S.start_per_key_detector(stream, f"{base}/out", f"{base}/state",
+                                              f"{base}/ck", available_now=True))
+        outs[name] = (spark.read.parquet(f"{base}/out").where(F.col("symbol") == one)
+                      .drop("batch").toPandas())
+    assert len(outs["one"]) > 0
+    assert_same(outs["all"], outs["one"], ["symbol", "window_start"], tol=0)
