@@ -85,3 +85,29 @@ def test_detector_ignores_row_order_and_partitioning(spark, seed, parts):
                 assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
             else:
                 assert x == y
+
+
+@settings(max_examples=4, deadline=None)
+@given(seed=st.integers(min_value=0, max_value=10_000))
+def test_counted_copies_equal_carried_copies(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(150):
+        price = None if i % 17 == 0 else float(rnd.choice([10, 10.5, 11, 12.25, 9.75]))
+        row = ("S%d" % (i % 2), T0 + dt.timedelta(seconds=23 * i), i, price)
+        # Made-up redeliveries: some rows repeated up to 40 times.
+        rows.extend([row] * (1 + (rnd.random() < 0.3) * rnd.randint(1, 40)))
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, seq long, price double")
+    kw = dict(order=["ts", "seq"], size="5 minutes", slide="1 minute", with_closes=True)
+    carried = W.window_stats(df, ["symbol"], **kw).collect()
+    counted = W.window_stats(df, ["symbol"], collapse_copies=True, **kw).collect()
+    key = lambda r: (r.symbol, r.window_start)
+    assert len(carried) == len(counted)
+    for a, b in zip(sorted(carried, key=key), sorted(counted, key=key)):
+        assert a.n_obs == b.n_obs and list(a.closes) == list(b.closes)
+        for f in ("mean_close", "std_close", "latest_close", "ewma"):
+            x, y = getattr(a, f), getattr(b, f)
+            assert (x is None) == (y is None)
+            if x is not None:
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (f, x, y)

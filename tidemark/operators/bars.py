@@ -57,8 +57,9 @@ def to_bars(ticks: DataFrame, keys: Sequence[str] = ("symbol",), *, interval: st
     ``size`` is None); ``trades`` the tick count. Arrival order is irrelevant.
 
     ``distinct_by`` names a column whose repeated values are exact copies (a
-    feed's redeliveries). A copy falls in the same bar as its original, so
-    one shuffle by bar drops the copies and builds the bar.
+    feed's redeliveries). They are dropped by a partial aggregate that
+    collapses copies inside each input partition before the shuffle, so a
+    group of copies never meets in one task.
     """
     order = F.struct(F.col(ts), F.col(seq))
     x = F.col(price)
@@ -68,8 +69,7 @@ def to_bars(ticks: DataFrame, keys: Sequence[str] = ("symbol",), *, interval: st
             F.count(F.lit(1)).alias("trades")]
     src = ticks.withColumn("bar_start", bar_start(F.col(ts), interval))
     if distinct_by:
-        src = (src.repartition(*keys, "bar_start")
-               .dropDuplicates([*keys, "bar_start", distinct_by]))
+        src = src.dropDuplicates([*keys, "bar_start", distinct_by])
     return src.groupBy(*keys, "bar_start").agg(*aggs)
 
 

@@ -96,7 +96,7 @@ def _order_struct(order: Sequence[str]) -> Column:
 def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
                    order: Sequence[str], slide_us: int, alpha: float,
                    with_ewma: bool = True, with_closes: bool = False,
-                   distinct_by: str | None = None) -> DataFrame:
+                   distinct_by: str | None = None, collapse_copies: bool = False) -> DataFrame:
     """One row per key and pane holding a row, with mergeable statistics.
 
     Columns: keys, ``_p`` (pane start, epoch us), ``_rows``, ``_n``, ``_s``,
@@ -104,48 +104,74 @@ def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
     ``_c`` (EWMA map of the pane) and ``_closes`` (prices in order).
 
     ``distinct_by`` names a column whose repeated values are exact copies of
-    one row (a feed's redeliveries); they are dropped inside the pane, on the
-    same shuffle that groups the pane, instead of on a shuffle of their own.
+    one row (a feed's redeliveries). They are dropped by a partial aggregate
+    that collapses copies inside each input partition before any shuffle, so
+    even a group of copies holding a large share of the rows never meets in
+    one task.
+
+    ``collapse_copies`` keeps copies but counts them instead of carrying
+    them: rows equal in order columns and price become one row of
+    multiplicity ``m`` (by a partial aggregate, before the pane shuffle).
+    The statistics stay exact: counts and sums are weighted, ``M2`` is taken
+    about the pane mean, and ``m`` equal prices act on the EWMA as one map
+    ``e -> (1 - alpha)^m * e + x * (1 - (1 - alpha)^m)``.
     """
     keys = list(keys)
     x = F.col(price)
+    a, b = float(alpha), 1.0 - float(alpha)
     src = df.withColumn("_p", pane_start(F.col(ts), slide_us))
     if distinct_by:
-        src = src.repartition(*keys, "_p").dropDuplicates([*keys, "_p", distinct_by])
+        src = src.dropDuplicates([*keys, "_p", distinct_by])
+    if collapse_copies:
+        cols = list(dict.fromkeys([*order, price]))
+        src = src.groupBy(*keys, "_p", *cols).agg(F.count(F.lit(1)).alias("_m"))
+    else:
+        src = src.withColumn("_m", F.lit(1).cast("long"))
+    m = F.col("_m")
+    mx = F.when(x.isNotNull(), m)
     if with_ewma:
         newest_first = Window.partitionBy(*keys, "_p").orderBy(
             *[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
-        src = src.withColumn("_after", F.count(x).over(newest_first))
+        src = src.withColumn("_after", F.coalesce(F.sum(mx).over(newest_first), F.lit(0)))
+    if collapse_copies:
+        pane = Window.partitionBy(*keys, "_p")
+        src = src.withColumn("_pmean", F.try_divide(F.sum(m * x).over(pane), F.sum(mx).over(pane)))
+        m2 = F.sum(m * (x - F.col("_pmean")) * (x - F.col("_pmean")))
+    else:
+        m2 = F.var_pop(x) * F.count(x)
     aggs = [
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(x).alias("_n"),
-        F.sum(x).alias("_s"),
-        (F.var_pop(x) * F.count(x)).alias("_m2"),
+        F.sum(m).alias("_rows"),
+        F.coalesce(F.sum(mx), F.lit(0)).alias("_n"),
+        F.sum(m * x).alias("_s"),
+        m2.alias("_m2"),
         F.min(x).alias("_mn"),
         F.max(x).alias("_mx"),
         F.max_by(x, _order_struct(order)).alias("_latest"),
     ]
     if with_ewma:
-        a, b = float(alpha), 1.0 - float(alpha)
+        # m equal prices in a row add x * (1 - b^m); one price adds alpha * x.
+        gain = F.when(m == 1, F.lit(a)).otherwise(F.lit(1.0) - F.pow(F.lit(b), m))
         aggs += [
             F.min_by(x, F.when(x.isNotNull(), _order_struct(order))).alias("_first"),
-            F.sum(F.lit(a) * F.pow(F.lit(b), F.col("_after")) * x).alias("_c"),
+            F.sum(gain * F.pow(F.lit(b), F.col("_after")) * x).alias("_c"),
         ]
     if with_closes:
         aggs.append(F.array_sort(F.collect_list(
-            F.when(x.isNotNull(), F.struct(*[F.col(c) for c in order], x.alias("_x"))))
+            F.when(x.isNotNull(), F.struct(*[F.col(c) for c in order], x.alias("_x"),
+                                           m.alias("_m"))))
         ).alias("_closes"))
     out = src.groupBy(*keys, "_p").agg(*aggs)
     # Per-pane terms the window fold needs, computed once per pane here in
     # generated code instead of once per (pane, window) in the fold.
     out = out.withColumn("_mean", F.try_divide(F.col("_s"), F.col("_n")))
     if with_ewma:
-        m = F.col("_n")
+        n = F.col("_n")
         # The pane's EWMA map e -> _d * e + _c, and its value when the pane
-        # holds the window's first price (seeded by that price).
-        out = (out.withColumn("_d", F.pow(F.lit(b), m))
-               .withColumn("_seed", F.col("_first") * F.pow(F.lit(b), m - 1)
-                           + (F.col("_c") - F.lit(a) * F.pow(F.lit(b), m - 1) * F.col("_first"))))
+        # holds the window's first price (seeded by that price):
+        # first * b^n + c, written so that a one-price pane gives the price.
+        out = (out.withColumn("_d", F.pow(F.lit(b), n))
+               .withColumn("_seed", F.col("_first") * F.pow(F.lit(b), n - 1)
+                           + (F.col("_c") - F.lit(a) * F.pow(F.lit(b), n - 1) * F.col("_first"))))
     return out
 
 
@@ -209,8 +235,8 @@ def windows_from_panes(panes: DataFrame, keys: Sequence[str], *, size_us: int |
     if with_ewma:
         out.append("ewma")
     if with_closes:
-        out.append(F.flatten(F.transform(
-            "_panes", lambda q: F.transform(q["_closes"], lambda c: c["_x"]))).alias("closes"))
+        out.append(F.flatten(F.transform("_panes", lambda q: F.flatten(F.transform(
+            q["_closes"], lambda c: F.array_repeat(c["_x"], c["_m"].cast("int")))))).alias("closes"))
     return win.select(*out)
 
 
@@ -244,7 +270,8 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
                  price: str = "price", order: Sequence[str] | None = None,
                  size: str | int = "5 minutes", slide: str | int = "1 minute",
                  alpha: float = 0.3, with_ewma: bool = True,
-                 with_closes: bool = False, distinct_by: str | None = None) -> DataFrame:
+                 with_closes: bool = False, distinct_by: str | None = None,
+                 collapse_copies: bool = False) -> DataFrame:
     """Per key and sliding window: ``n_obs`` (non-NULL prices), ``mean_close``,
     ``std_close`` (sample; NULL below 2), ``latest_close`` (price of the newest
     row by ``order``, NULL if that price is NULL), optional ``ewma`` and
@@ -263,7 +290,7 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
         df = df.dropDuplicates([distinct_by])
     panes = pane_summaries(df, keys, ts=ts, price=price, order=order, slide_us=slide_us,
                            alpha=alpha, with_ewma=with_ewma, with_closes=with_closes,
-                           distinct_by=distinct_by)
+                           distinct_by=distinct_by, collapse_copies=collapse_copies)
     return windows_from_panes(panes, keys, size_us=size_us, slide_us=slide_us, alpha=alpha,
                               with_ewma=with_ewma, with_closes=with_closes)
 
@@ -285,13 +312,14 @@ def detect(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
            price: str = "price", order: Sequence[str] | None = None,
            size: str | int = "5 minutes", slide: str | int = "1 minute",
            alpha: float = 0.3, threshold: float = 2.0, band_width: float = 2.0,
-           distinct_by: str | None = None) -> DataFrame:
+           distinct_by: str | None = None, collapse_copies: bool = False) -> DataFrame:
     """The combined detector: one row per key and window holding a row, with
     ``latest_close, ewma, z_score, is_z_anomaly, upper_band, lower_band,
     is_band_anomaly, n_obs``. ``distinct_by`` drops exact redeliveries.
     """
     stats = window_stats(df, keys, ts=ts, price=price, order=order, size=size, slide=slide,
-                         alpha=alpha, with_ewma=True, distinct_by=distinct_by)
+                         alpha=alpha, with_ewma=True, distinct_by=distinct_by,
+                         collapse_copies=collapse_copies)
     out = add_detector_columns(stats, threshold=threshold, band_width=band_width)
     return out.select(*keys, *DETECT_COLUMNS)
 

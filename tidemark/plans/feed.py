@@ -44,7 +44,8 @@ def window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime", "close"])
     stats = W.window_stats(feed, ["symbol"], ts="datetime", price="close",
                            order=["datetime", "delivery_id"], size="5 minutes",
-                           slide="1 minute", with_ewma=False, with_closes=True)
+                           slide="1 minute", with_ewma=False, with_closes=True,
+                           collapse_copies=True)
     return stats.select("symbol", "window_start", "window_end", "n_obs", "mean_close",
                         "std_close", "latest_close", "closes")
 
@@ -173,7 +174,12 @@ def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str =
     """
     late_us, size_us, slide_us = (W.interval_us(lateness), W.interval_us(size),
                                   W.interval_us(slide))
-    rows = feed.withColumn("_blk", W.pane_start(F.col("arrived_at"), W.interval_us(block)))
+    # Redeliveries are exact copies: collapse them (partially, before the
+    # shuffle) and keep their number, so a heavily repeated delivery is one
+    # row until the report lists its repeats again at the end.
+    cols = ["delivery_id", "symbol", "datetime", "arrived_at"]
+    rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = rows.withColumn("_blk", W.pane_start(F.col("arrived_at"), W.interval_us(block)))
     blocks = rows.groupBy("_blk").agg(F.max("datetime").alias("_bmax"))
     # One row per arrival block: a short table, scanned in order.
     prefix = blocks.select("_blk", F.max("_bmax").over(
@@ -188,7 +194,8 @@ def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str =
     pane = t - F.pmod(t, F.lit(slide_us))
     wm_us = F.unix_micros("watermark")
     # The windows holding t end at pane + j * slide for j = 1 .. size/slide.
-    late = rows.where(pane + F.lit(slide_us) <= wm_us)
+    late = (rows.where(pane + F.lit(slide_us) <= wm_us)
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))))
     closed = F.least(F.lit(size_us // slide_us), F.floor((wm_us - pane) / F.lit(slide_us)))
     return late.select("delivery_id", "symbol", "datetime", "arrived_at", "watermark",
                        F.floor((wm_us - t) / F.lit(1_000_000)).cast("bigint")

@@ -48,10 +48,13 @@ def detector_stream(bars: DataFrame, keys: Sequence[str] = ("symbol",), *, ts: s
                     size: str = "5 minutes", slide: str = "1 minute",
                     lateness: str = "2 minutes", alpha: float = 0.3, threshold: float = 2.0,
                     band_width: float = 2.0) -> DataFrame:
-    """Watermarked sliding-window detector over a bar stream (or a batch)."""
+    """Watermarked sliding-window detector over a bar stream, or the same
+    windows over a batch of deliveries (every delivery counted; repeated
+    deliveries are counted, not carried, see ``collapse_copies``)."""
     src = bars.withWatermark(ts, lateness) if bars.isStreaming else bars
     stats = W.window_stats(src, keys, ts=ts, price=price, order=list(order), size=size,
-                           slide=slide, alpha=alpha, with_ewma=True)
+                           slide=slide, alpha=alpha, with_ewma=True,
+                           collapse_copies=not bars.isStreaming)
     out = W.add_detector_columns(stats, threshold=threshold, band_width=band_width)
     return out.select(*keys, *W.DETECT_COLUMNS)
 

@@ -65,7 +65,8 @@ def start_per_key_detector(stream: DataFrame, output_path: str, state_root: str,
         old_wm = F.unix_micros("_old") - F.lit(late_us)
         new_wm = F.unix_micros("_new") - F.lit(late_us)
         det = W.detect(rows, keys, ts=ts, price=price, order=list(order), size=size, slide=slide,
-                       alpha=alpha, threshold=threshold, band_width=band_width)
+                       alpha=alpha, threshold=threshold, band_width=band_width,
+                       collapse_copies=True)
         end = F.unix_micros("window_end")
         closed = (det.join(marks, keys)
                   .where((end <= new_wm) & (F.col("_old").isNull() | (end > old_wm)))
