@@ -82,3 +82,25 @@ def test_per_symbol_output_ignores_other_symbols(spark, sf001, tmp_path):
                       .drop("batch").toPandas())
     assert len(outs["one"]) > 0
     assert_same(outs["all"], outs["one"], ["symbol", "window_start"], tol=0)
+
+
+def test_live_signals_from_the_detectors_own_folder(spark, sf001, tmp_path):
+    from tidemark.plans.results import current_suggestion_of
+    from tidemark.operators import results as R
+    from tidemark.sources.bar_files import write_deliveries
+    from tidemark.sources.results import read_result_folder, result_folder_stream
+    from tidemark.streaming import detector as D
+    from tidemark.streaming import stateful as S
+    from tidemark.sources import snapshots
+    base = str(tmp_path)
+    write_deliveries(spark.read.parquet(f"{sf001}/bar_feed.parquet"), f"{base}/feed")
+    D.run_to_end(D.start_detector(spark, f"{base}/feed", f"{base}/results", f"{base}/ck1",
+                                  csv_layout=True, available_now=True))
+    stream = result_folder_stream(spark, f"{base}/results")
+    D.run_to_end(S.start_live_signals(stream, f"{base}/state", f"{base}/ck2", available_now=True))
+    live = S.live_view(snapshots.read_current(spark, f"{base}/state")).toPandas()
+    files, lines = read_result_folder(spark, f"{base}/results")
+    want = current_suggestion_of(R.dedupe_results(R.valid_file_rows(files, lines))).toPandas()
+    assert len(live) == len(want) > 0
+    cols = ["symbol", "window_end", "trend", "band_signal", "z_alert", "suggestion"]
+    assert_same(live[cols], want[cols], ["symbol"], tol=0)

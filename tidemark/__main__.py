@@ -7,6 +7,8 @@
         Run the detector stream: bar files in, closed windows appended out.
     spark-submit -m tidemark alerts INPUT OUTPUT CHECKPOINT [...]
         Same stream, keeping only flagged windows with their suggestion.
+    spark-submit -m tidemark live RESULTS STATE CHECKPOINT [--trigger '10 seconds']
+        Keep smoothed price and suggestion per symbol current from a result folder.
 """
 
 from __future__ import annotations
@@ -50,12 +52,27 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--alpha", type=float, default=0.3)
         s.add_argument("--threshold", type=float, default=2.0)
         s.add_argument("--band-width", type=float, default=2.0)
+    live = sub.add_parser("live", help="keep the live signals of a result folder current")
+    live.add_argument("results")
+    live.add_argument("state")
+    live.add_argument("checkpoint")
+    live.add_argument("--trigger", default="10 seconds")
+    live.add_argument("--available-now", action="store_true")
+    live.add_argument("--alpha", type=float, default=0.3)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate()
     if args.command == "job":
         find_job(args.name)(spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
         return
     from tidemark.streaming import detector as D
+    if args.command == "live":
+        from tidemark.sources.results import result_folder_stream
+        from tidemark.streaming.stateful import start_live_signals
+        D.run_to_end(start_live_signals(result_folder_stream(spark, args.results), args.state,
+                                        args.checkpoint, alpha=args.alpha,
+                                        trigger_interval=args.trigger,
+                                        available_now=args.available_now))
+        return
     params = dict(size=args.size, slide=args.slide, lateness=args.lateness, alpha=args.alpha,
                   threshold=args.threshold, band_width=args.band_width)
     if args.command == "detect":

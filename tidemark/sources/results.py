@@ -116,3 +116,23 @@ def read_result_folder(spark: SparkSession, folder: str | list[str]
              .select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
              .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
     return files, lines
+
+
+def result_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A result folder read as a stream of part lines ``path, line_no, line,
+    size_bytes, modified_at``: each new part arrives whole in one micro-batch
+    (a file source never splits a file across batches)."""
+    text = (spark.readStream.format("text").option("wholetext", "true")
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+            .load(folder.rstrip("/"))
+            .select(F.regexp_extract(F.col("_metadata.file_path"), r"(symbol=[^/]*/[^/]*)$", 1)
+                    .alias("path"),
+                    F.col("_metadata.file_size").alias("size_bytes"),
+                    F.col("_metadata.file_modification_time").alias("modified_at"),
+                    "value"))
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    return (text.where(F.length("value") > 0)
+            .select("path", "size_bytes", "modified_at",
+                    F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
+            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
+                    "size_bytes", "modified_at"))
