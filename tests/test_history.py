@@ -12,6 +12,7 @@ JOBS = {
     "results_compaction": (maintenance, ["symbol", "window_end"]),
     "results_table_upsert": (maintenance, ["symbol", "window_end"]),
     "late_bar_report": (feed, ["delivery_id", "arrived_at"]),
+    "watermark_lag_report": (feed, ["symbol"]),
 }
 
 

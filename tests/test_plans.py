@@ -15,7 +15,8 @@ BATCH_JOBS = {
                            "event_tick_detect"]},
     **{n: feed for n in ["bar_latest_revision", "window_stats", "detect_windows_batch",
                          "bar_feed_validate", "bar_feed_latency_report", "ohlcv_rollup",
-                         "daily_bar_stats", "parameter_sweep", "late_bar_report"]},
+                         "daily_bar_stats", "parameter_sweep", "late_bar_report",
+                         "watermark_lag_report"]},
     **{n: ticks for n in ["tick_clean", "ohlcv_bars", "tick_window_detect", "tick_bar_detect",
                           "zscore_percentiles_approx", "active_symbols_approx"]},
     **{n: market for n in ["session_ticks", "select_history", "bar_gap_report", "bar_reconcile",
@@ -31,7 +32,7 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "Map
 
 # Plans that gather into one task on purpose: a window over one row per
 # arrival block, and the at most five previewed rows.
-UNPARTITIONED_OK = {"late_bar_report", "results_preview"}
+UNPARTITIONED_OK = {"late_bar_report", "watermark_lag_report", "results_preview"}
 
 
 def plan_of(df) -> str:

@@ -162,7 +162,8 @@ def parameter_sweep(spark: SparkSession, tables_dir: str,
 
 
 def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str = "5 minutes",
-                    slide: str = "1 minute", block: str = "1 hour") -> DataFrame:
+                    slide: str = "1 minute", block: str = "1 hour",
+                    keys: list[str] | None = None) -> DataFrame:
     """Deliveries that arrive after the stream watermark closed a window
     holding them, as if the feed were processed one delivery at a time in
     ``(arrived_at, delivery_id)`` order with one watermark for all symbols.
@@ -170,8 +171,10 @@ def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str =
     The watermark before a delivery is the greatest ``datetime`` of earlier
     deliveries minus ``lateness``. It is a running maximum over arrival order,
     computed by arrival blocks: each block's maximum, a prefix over the short
-    list of blocks, and a running maximum inside each block.
+    list of blocks, and a running maximum inside each block. With ``keys``
+    (e.g. ``["symbol"]``) each key has its own watermark.
     """
+    keys = list(keys or [])
     late_us, size_us, slide_us = (W.interval_us(lateness), W.interval_us(size),
                                   W.interval_us(slide))
     # Redeliveries are exact copies: collapse them (partially, before the
@@ -180,13 +183,14 @@ def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str =
     cols = ["delivery_id", "symbol", "datetime", "arrived_at"]
     rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     rows = rows.withColumn("_blk", W.pane_start(F.col("arrived_at"), W.interval_us(block)))
-    blocks = rows.groupBy("_blk").agg(F.max("datetime").alias("_bmax"))
-    # One row per arrival block: a short table, scanned in order.
-    prefix = blocks.select("_blk", F.max("_bmax").over(
-        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    inside = Window.partitionBy("_blk").orderBy("arrived_at", "delivery_id").rowsBetween(
+    blocks = rows.groupBy(*keys, "_blk").agg(F.max("datetime").alias("_bmax"))
+    # One row per arrival block (and key): a short table, scanned in order.
+    prefix = blocks.select(*keys, "_blk", F.max("_bmax").over(
+        Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy("arrived_at", "delivery_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_seen", F.max("datetime").over(inside)).join(prefix, "_blk")
+    rows = rows.withColumn("_seen", F.max("datetime").over(inside)).join(prefix, [*keys, "_blk"])
     seen = F.greatest("_seen", "_before")
     wm = F.timestamp_micros(F.unix_micros(seen) - F.lit(late_us))
     rows = rows.withColumn("watermark", wm)
@@ -209,3 +213,26 @@ def late_bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime", "arrived_at"])
     return late_deliveries(feed)
+
+
+def watermark_lag_report(spark: SparkSession, tables_dir: str,
+                         lateness: str = "2 minutes") -> DataFrame:
+    """Per symbol: deliveries, how far its newest bar trails the newest bar of
+    the whole feed, and how many of its deliveries arrive late under the one
+    shared watermark and under a watermark of its own, to choose between the
+    global and the per-symbol detector."""
+    use_utc(spark)
+    feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime", "arrived_at"])
+    shared = late_deliveries(feed, lateness=lateness).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("late_shared"))
+    own = late_deliveries(feed, lateness=lateness, keys=["symbol"]).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("late_own"))
+    per = feed.groupBy("symbol").agg(F.count(F.lit(1)).alias("deliveries"),
+                                     F.max("datetime").alias("newest_bar"))
+    newest = feed.agg(F.max("datetime")).scalar()
+    lag = (F.unix_micros(newest) - F.unix_micros("newest_bar")) / F.lit(60_000_000)
+    zero = F.lit(0).cast("bigint")
+    return (per.join(shared, "symbol", "left").join(own, "symbol", "left")
+            .select("symbol", "deliveries", "newest_bar", lag.alias("lag_minutes"),
+                    F.coalesce("late_shared", zero).alias("late_shared"),
+                    F.coalesce("late_own", zero).alias("late_own")))
