@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -45,14 +47,16 @@ def test_running_ewma_is_the_sequential_recursion(spark, xs, alpha, block):
             assert math.isclose(r.ewma_slow, w, rel_tol=1e-9)
 
 
-def test_running_ewma_crosses_row_blocks(spark):
-    # 900 rows with alpha 0.9 span several internal blocks of rows.
-    xs = [100 + (i * 7919) % 97 / 10 if i % 11 else None for i in range(900)]
+@pytest.mark.parametrize("alpha,n", [(0.9, 900), (0.3, 1500), (0.05, 2500)])
+def test_running_ewma_crosses_blocks(spark, alpha, n):
+    # Long enough to span several internal blocks of values at each alpha.
+    xs = [100 + (i * 7919) % 97 / 10 if i % 11 else None for i in range(n)]
     df = frame(spark, [("A", i, x) for i, x in enumerate(xs)]
                + [("B", i, 50.0 + i % 5) for i in range(30)])
-    got = running_ewma(df, ["symbol"], "window_end", "latest_close", alpha=0.9,
+    got = running_ewma(df, ["symbol"], "window_end", "latest_close", alpha=alpha,
                        time_block="1 hour").where("symbol = 'A'").orderBy("window_end").collect()
-    for r, w in zip(got, sequential(xs, 0.9)):
+    assert len(got) == n
+    for r, w in zip(got, sequential(xs, alpha)):
         assert (r.ewma_slow is None) == (w is None)
         if w is not None:
             assert math.isclose(r.ewma_slow, w, rel_tol=1e-9)

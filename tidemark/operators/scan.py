@@ -7,12 +7,13 @@ run on one core. Here the series is cut into blocks, each block is summarised
 in parallel, the short list of block summaries is scanned per key, and the
 result is joined back so every block finishes on its own:
 
-* :func:`ordered_rank` numbers rows by time blocks (a day by default): rows
-  of earlier blocks are counted per block and prefix-summed over the blocks.
-* :func:`running_ewma` then cuts the ranked series into blocks of at most
-  ``R`` rows, composes the blocks' affine EWMA maps in order and finishes
-  each block with a running sum. ``R`` keeps ``(1 - alpha)^-R`` far from
-  overflow, so the running sum can be rescaled exactly within a block.
+* :func:`ordered_rank` and :func:`ordered_count` number rows (or count
+  non-NULL values) by time blocks (a day by default): per-block counts are
+  prefix-summed over the blocks of a key, a list as long as the key's days.
+* :func:`running_ewma` cuts a series into blocks of R values such that
+  ``(1 - alpha)^R`` is below double precision, finishes each block with a
+  rescaled running sum, and hands each block what the previous one left, by
+  an equi-join: there is no fold along the whole series at all.
 """
 
 from __future__ import annotations
@@ -57,13 +58,6 @@ def ordered_rank(df: DataFrame, keys: Sequence[str], order: str, *,
             .drop("_blk", "_before"))
 
 
-def _block_rows(alpha: float) -> int:
-    b = 1.0 - alpha
-    if b <= 0.0:
-        return 4096
-    return max(1, min(4096, int(600.0 / -math.log(b))))
-
-
 def _running_last(ranked: DataFrame, keys: list[str], x: Column, name: str) -> DataFrame:
     """alpha = 1: the last non-NULL value so far, by blocks of rows."""
     blk = ranked.withColumn("_b", F.floor((F.col("_r") - 1) / F.lit(4096)))
@@ -80,6 +74,30 @@ def _running_last(ranked: DataFrame, keys: list[str], x: Column, name: str) -> D
             .drop("_r", "_b", "_lastin", "_prev"))
 
 
+def ordered_count(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
+                  block: str | int = "1 day", name: str = "_cnt") -> DataFrame:
+    """Add, per row, the number of non-NULL ``value`` at or before it within
+    its key in ``order``: per-block counts prefix-summed over the short list of
+    blocks, plus a running count inside each block."""
+    keys = list(keys)
+    blocked = df.withColumn("_tblk", pane_start(F.col(order), interval_us(block)))
+    counts = blocked.groupBy(*keys, "_tblk").agg(F.count(value).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy("_tblk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = counts.select(*keys, "_tblk",
+                           F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    joined = join_on_keys(blocked, prefix, [*keys, "_tblk"])
+    upto = Window.partitionBy(*keys, "_tblk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (joined.withColumn(name, F.col("_before") + F.count(value).over(upto))
+            .drop("_tblk", "_before"))
+
+
+# (1 - alpha)^R must fall below this for a block of R prices to forget
+# everything before it: about e^-40, far below double precision.
+_FORGET = math.exp(-40.0)
+
+
 def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
                  alpha: float = 0.3, name: str = "ewma_slow",
                  time_block: str | int = "1 day") -> DataFrame:
@@ -88,42 +106,40 @@ def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
     NULL until the first non-NULL value, which seeds it; each later non-NULL
     value ``x`` gives ``alpha * x + (1 - alpha) * previous``; a NULL value
     keeps the previous result without decay. ``order`` must be unique per key.
+
+    Rows are cut into blocks of ``R`` non-NULL values with
+    ``(1 - alpha)^R <= e^-40``. Within a block, with ``k_i`` the block's
+    values up to row i, ``e_i = b^k_i * (e_in + S_i)`` where
+    ``S_i = sum(alpha * x_j * b^-k_j)`` is a running sum (``b = 1 - alpha``,
+    and ``b^-R`` stays far from overflow). What a block receives is
+    ``b^R * (e_before + S_R)`` of the previous block, and ``b^R * e_before``
+    is below double precision, so ``e_in = b^R * S_R`` of the previous block,
+    found by an equi-join. No key is ever gathered in one task.
     """
     keys = list(keys)
     a, b = float(alpha), 1.0 - float(alpha)
     x = F.col(value)
-    ranked = ordered_rank(df, keys, order, block=time_block, name="_r")
     if b <= 0.0:
+        ranked = ordered_rank(df, keys, order, block=time_block, name="_r")
         return _running_last(ranked, keys, x, name)
-    rows = _block_rows(a)
-    blk = ranked.withColumn("_b", F.floor((F.col("_r") - 1) / F.lit(rows)))
-    in_block = Window.partitionBy(*keys, "_b").orderBy("_r")
-    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    blk = blk.withColumn("_k", F.count(x).over(upto))
-    # S_i = sum over non-NULL rows j <= i of alpha * x_j * b^-k_j, within the block.
-    blk = blk.withColumn("_s", F.coalesce(
-        F.sum(F.lit(a) * x * F.pow(F.lit(b), -F.col("_k"))).over(upto), F.lit(0.0)))
-    summary = (blk.groupBy(*keys, "_b")
-               .agg(F.count(x).alias("_m"),
-                    F.max_by("_s", "_r").alias("_stot"),
-                    F.min_by(x, F.when(x.isNotNull(), F.col("_r"))).alias("_first")))
-    # Block map: e -> b^m * e + c with c = b^m * S_total.
-    summary = summary.withColumn("_c", F.pow(F.lit(b), F.col("_m")) * F.col("_stot"))
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-
-    def step(e: Column, p: Column) -> Column:
-        m = p["_m"]
-        seeded = p["_first"] * F.pow(F.lit(b), m) + p["_c"]
-        return F.when(m == 0, e).when(e.isNull(), seeded).otherwise(
-            e * F.pow(F.lit(b), m) + p["_c"])
-
-    prior = F.collect_list(F.struct("_b", "_m", "_c", "_first")).over(earlier)
-    incoming = summary.select(*keys, "_b", "_first", F.aggregate(
-        F.array_sort(prior), F.lit(None).cast("double"), step).alias("_ein"))
-    joined = join_on_keys(blk, incoming, [*keys, "_b"])
-    e0 = F.coalesce(F.col("_ein"), F.col("_first"))
-    seeded = F.col("_ein").isNotNull() | (F.col("_k") >= 1)
-    # e_i = b^k_i * (e_in + S_i); without an incoming value the block's first
-    # price seeds it, which the same formula gives with e_in = that price.
-    result = F.when(seeded, F.pow(F.lit(b), F.col("_k")) * (e0 + F.col("_s")))
-    return joined.withColumn(name, result).drop("_r", "_b", "_k", "_s", "_first", "_ein")
+    rows = max(1, math.ceil(40.0 / -math.log(b)))
+    counted = ordered_count(df, keys, order, value, block=time_block, name="_nn")
+    nn = F.col("_nn")
+    blk = counted.withColumn("_b", F.when(nn > 0, F.floor((nn - 1) / F.lit(rows))))
+    blk = blk.withColumn("_k", nn - F.col("_b") * F.lit(rows))
+    upto = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    term = F.lit(a) * x * F.pow(F.lit(b), -F.col("_k"))
+    blk = blk.withColumn("_s", F.coalesce(F.sum(term).over(upto), F.lit(0.0)))
+    summary = (blk.where(F.col("_b").isNotNull()).groupBy(*keys, "_b")
+               .agg(F.sum(term).alias("_stot"),
+                    F.min_by(x, F.when(x.isNotNull(), F.col(order))).alias("_first")))
+    # Value handed to the next block: b^R * S_R (the older part is below
+    # double precision).
+    handed = summary.select(*keys, (F.col("_b") + 1).alias("_b"),
+                            (F.pow(F.lit(b), F.lit(rows)) * F.col("_stot")).alias("_ein"))
+    firsts = summary.where(F.col("_b") == 0).select(*keys, F.col("_first").alias("_f0"))
+    joined = join_on_keys(join_on_keys(blk, handed, [*keys, "_b"], "left"), firsts, keys, "left")
+    e0 = F.when(F.col("_b") == 0, F.col("_f0")).otherwise(F.col("_ein"))
+    result = F.when(F.col("_b").isNotNull(), F.pow(F.lit(b), F.col("_k")) * (e0 + F.col("_s")))
+    return joined.withColumn(name, result).drop("_nn", "_b", "_k", "_s", "_ein", "_f0")
