@@ -64,3 +64,13 @@ def test_percentiles_are_data_values_of_right_rank(spark, sf001):
             import math
             target = math.ceil(q * n)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_validated_bars_split_into_valid_and_quarantine(spark, sf001, tmp_path):
+    ok, bad = str(tmp_path / "ok"), str(tmp_path / "bad")
+    feed.write_validated(spark, sf001, ok, bad)
+    total = spark.read.parquet(f"{sf001}/bar_feed.parquet").count()
+    good, quarantined = spark.read.parquet(ok), spark.read.parquet(bad)
+    assert good.count() + quarantined.count() == total
+    assert quarantined.where("reason IS NULL").count() == 0
+    assert "reason" not in good.columns

@@ -71,6 +71,19 @@ def bar_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         "delivery_id", "symbol", "datetime", *BAR_VALUE_COLUMNS, "arrived_at", "valid", "reason")
 
 
+def write_validated(spark: SparkSession, tables_dir: str, valid_path: str,
+                    quarantine_path: str) -> None:
+    """Write the valid delivered bars to ``valid_path`` and the others, with
+    their reason, to ``quarantine_path`` (one pass over the feed, cached
+    between the two writes)."""
+    checked = bar_feed_validate(spark, tables_dir).persist()
+    try:
+        checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(valid_path)
+        checked.where("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+
+
 def bar_feed_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC day: deliveries, bars, repeats, revisions and how late
     the feed delivered (seconds after the bar's minute closed)."""
