@@ -41,6 +41,17 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
+def time_slices(df: DataFrame, n: int, col: str = "arrived_at", name: str = "run") -> DataFrame:
+    """Tag rows with ``name`` 0..n-1: equal slices of the ``col`` time range in
+    time order (the range is one aggregate row), e.g. to replay a feed in
+    ``n`` arrival batches."""
+    lo, hi = df.agg(F.unix_micros(F.min(col)), F.unix_micros(F.max(col))).first()
+    lo = lo or 0
+    span = (hi - lo + 1) if hi is not None else 1
+    return df.withColumn(name, F.floor((F.unix_micros(col) - F.lit(lo)) * F.lit(n)
+                                       / F.lit(span)).cast("int"))
+
+
 def ordered_rank(df: DataFrame, keys: Sequence[str], order: str, *,
                  block: str | int = "1 day", name: str = "_rank") -> DataFrame:
     """Add the 1-based position of each row within its key, ordered by the

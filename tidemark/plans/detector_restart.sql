@@ -1,5 +1,5 @@
--- The detector restarted once per arrival day: a bar is left out of the
--- windows the watermark of the earlier runs had closed.
+-- The detector restarted between three equal slices of the arrival times: a
+-- bar is left out of the windows the watermark of the earlier runs had closed.
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -10,8 +10,11 @@ WITH feed AS (
          CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
          arrived_at
   FROM bar_feed
+), bounds AS (
+  SELECT epoch_us(min(arrived_at)) AS lo, epoch_us(max(arrived_at)) - epoch_us(min(arrived_at)) + 1 AS span
+  FROM feed
 ), runs AS (
-  SELECT *, strftime(arrived_at, '%Y-%m-%d') AS run FROM feed
+  SELECT f.*, ((epoch_us(f.arrived_at) - b.lo) * 3 // b.span)::INTEGER AS run FROM feed f, bounds b
 ), marks AS (
   SELECT run, max(datetime) AS mx FROM runs GROUP BY run
 ), wm AS (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.feed import latest_bars
+from tidemark.operators.scan import time_slices
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import raw_history as H
 from tidemark.sources import snapshots
@@ -81,17 +82,17 @@ def bar_slice_export(spark: SparkSession, tables_dir: str, path: str | None = No
 
 
 def bar_history_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                       batch_by: str = "day") -> DataFrame:
-    """Merge the delivered bars into a keyed bar table in arrival batches (one
-    per UTC day of ``arrived_at``); a delivery replaces the stored bar only when
-    its (arrived_at, delivery_id) is greater. Returns the table afterwards."""
+                       batches: int = 3) -> DataFrame:
+    """Merge the delivered bars into a keyed bar table in arrival batches
+    (equal slices of the arrival times, oldest first); a delivery replaces
+    the stored bar only when its (arrived_at, delivery_id) is greater.
+    Returns the table afterwards."""
     root = table_root or work_dir(spark, "bar-table")
     feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime",
                                              *BAR_VALUE_COLUMNS, "arrived_at"])
-    feed = feed.withColumn("_batch", F.date_format("arrived_at", "yyyy-MM-dd"))
-    # The batch ids are the distinct arrival days: a short list, one per day.
-    for (batch,) in feed.select("_batch").distinct().orderBy("_batch").collect():
-        rows = feed.where(F.col("_batch") == batch).select(*HISTORY_TABLE_COLUMNS)
-        snapshots.upsert(spark, root, rows, f"arrived-{batch}", ["symbol", "datetime"],
+    feed = time_slices(feed, batches)
+    for batch in range(batches):
+        rows = feed.where(F.col("run") == batch).select(*HISTORY_TABLE_COLUMNS)
+        snapshots.upsert(spark, root, rows, f"arrivals-{batch}", ["symbol", "datetime"],
                          ["arrived_at", "delivery_id"])
     return snapshots.read_current(spark, root).select(*HISTORY_TABLE_COLUMNS)

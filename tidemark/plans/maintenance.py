@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import results as R
 from tidemark.plans.results import result_tables
+from tidemark.operators.scan import time_slices
 from tidemark.session import work_dir
 from tidemark.sources import snapshots
 from tidemark.sources.results import RESULT_FIELDS
@@ -57,15 +58,16 @@ def upsert_result_batch(spark: SparkSession, table_root: str, files: DataFrame,
     return snapshots.upsert(spark, table_root, rows, batch, ["symbol", "window_end"], VERSION)
 
 
-def results_table_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Merge the folder's parts into a keyed table in batches of one UTC day
-    of ``modified_at``, oldest first; returns the table afterwards."""
+def results_table_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,
+                         batches: int = 3) -> DataFrame:
+    """Merge the folder's parts into a keyed table in batches of parts (equal
+    slices of their modification times, oldest first); returns the table
+    afterwards."""
     root = table_root or work_dir(spark, "results-table")
     files, lines = result_tables(spark, tables_dir)
-    files = files.withColumn("_batch", F.date_format("modified_at", "yyyy-MM-dd"))
-    # One batch per day of part times: a short list of ids.
-    for (batch,) in files.select("_batch").distinct().orderBy("_batch").collect():
-        part = files.where(F.col("_batch") == batch).drop("_batch")
+    files = time_slices(files, batches, col="modified_at")
+    for batch in range(batches):
+        part = files.where(F.col("run") == batch).drop("run")
         upsert_result_batch(spark, root, part, lines, f"parts-{batch}")
     table = snapshots.read_current(spark, root)
     return table.select(*R.DEDUPED_COLUMNS, F.col("modified_at").alias("version_modified_at"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from tidemark.operators import results as R
 from tidemark.operators import windows as W
+from tidemark.operators.scan import time_slices
 from tidemark.plans.events import hourly_event_bars
 from tidemark.plans.results import result_tables
 from tidemark.session import use_utc, work_dir
@@ -41,13 +42,6 @@ def _stage_feed(spark: SparkSession, tables_dir: str, folder: str) -> None:
     write_deliveries(_raw_feed(spark, tables_dir), folder)
 
 
-def _arrival_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    """The deliveries tagged with their UTC arrival day, and the days in order
-    (a short list, one id per day)."""
-    feed = _raw_feed(spark, tables_dir).withColumn("run", F.date_format("arrived_at", "yyyy-MM-dd"))
-    return feed, [r[0] for r in feed.select("run").distinct().orderBy("run").collect()]
-
-
 def combined_detector_stream(spark: SparkSession, tables_dir: str, csv_layout: bool = False) -> DataFrame:
     """The main job over the delivered bars read as one stream: closed windows
     appended to a result folder partitioned by symbol, with a checkpoint."""
@@ -71,13 +65,14 @@ def detector_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.valid_file_rows(files, lines).select("symbol", *D.CSV_RESULT_COLUMNS)
 
 
-def detector_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main job stopped and restarted once per arrival day on one
-    checkpoint and result folder: before each run that day's deliveries land
-    in the watched folder. Returns everything the runs wrote."""
+def detector_restart(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """The main job stopped and restarted on one checkpoint and result folder:
+    the arrival times are cut into ``runs`` equal slices, and before each run
+    that slice's deliveries land in the watched folder. Returns everything
+    the runs wrote."""
     base = work_dir(spark, "detector-restart")
-    feed, runs = _arrival_runs(spark, tables_dir)
-    for run in runs:
+    feed = time_slices(_raw_feed(spark, tables_dir), runs)
+    for run in range(runs):
         write_deliveries(feed.where(F.col("run") == run), f"{base}/feed/run={run}")
         D.run_to_end(D.start_detector(spark, f"{base}/feed", f"{base}/out",
                                       f"{base}/checkpoint", available_now=True))
