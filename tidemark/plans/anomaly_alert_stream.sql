@@ -1,4 +1,6 @@
 -- Closed detector windows with a flag set, with their suggestion.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -42,3 +44,4 @@ WITH feed AS (
 SELECT symbol, window_start, window_end, latest_close, z_score, upper_band, lower_band, trend,
        band_signal, z_alert, nullif(concat_ws(' | ', trend, band_signal, z_alert), '') AS suggestion
 FROM flagged
+) t

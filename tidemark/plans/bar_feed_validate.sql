@@ -1,4 +1,6 @@
 -- Every delivered bar with its first failing validation rule.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', datetime) AS datetime, timezone('UTC', arrived_at) AS arrived_at) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -25,3 +27,4 @@ SELECT f.delivery_id, f.symbol, f.datetime, f.open, f.high, f.low, f.close, f.ad
             WHEN f.symbol NOT IN (SELECT symbol FROM instruments) THEN 'unknown_symbol'
        END AS reason
 FROM feed f
+) t

@@ -1,4 +1,6 @@
 -- The keyed bar table after merging every delivery.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', datetime) AS datetime, timezone('UTC', arrived_at) AS arrived_at) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -19,3 +21,4 @@ WITH feed AS (
 )
 SELECT symbol, datetime, open, high, low, close, adj_close, volume, delivery_id, arrived_at
 FROM latest
+) t

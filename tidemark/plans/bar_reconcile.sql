@@ -1,4 +1,6 @@
 -- Tick-built bars against the provider's latest bars per symbol and minute.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', bar_start) AS bar_start) FROM (
 WITH clean AS (
   SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, price, size, venue, received_at
   FROM ticks
@@ -35,3 +37,4 @@ SELECT coalesce(t.symbol, l.symbol) AS symbol, coalesce(t.bar_start, l.datetime)
        CASE WHEN l.close <> 0 THEN abs(l.close - t.close) / abs(l.close) END > 0.005 AS mismatch,
        t.volume AS tick_volume, l.volume AS feed_volume
 FROM tbars t FULL OUTER JOIN latest l ON t.symbol = l.symbol AND t.bar_start = l.datetime
+) t

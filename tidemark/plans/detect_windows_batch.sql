@@ -1,4 +1,6 @@
 -- Combined detector over the latest bar revisions, 5-minute windows sliding by 1.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -39,3 +41,4 @@ SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
        END AS is_band_anomaly,
        n_obs
 FROM stats
+) t

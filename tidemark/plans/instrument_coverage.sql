@@ -1,4 +1,6 @@
 -- Per listed instrument: tick and bar coverage and whether it is watched.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', first_tick) AS first_tick, timezone('UTC', last_tick) AS last_tick, timezone('UTC', first_bar) AS first_bar, timezone('UTC', last_bar) AS last_bar) FROM (
 WITH clean AS (
   SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, price, size, venue, received_at
   FROM ticks
@@ -30,3 +32,4 @@ SELECT i.symbol, i.exchange, coalesce(t.ticks, 0) AS ticks, t.first_tick, t.last
        coalesce(b.bars, 0) AS bars, b.first_bar, b.last_bar, coalesce(b.bar_days, 0) AS bar_days,
        i.symbol IN (SELECT upper(trim(symbol, ' ' || chr(9))) FROM watchlist) AS watched
 FROM instruments i LEFT JOIN t USING (symbol) LEFT JOIN b USING (symbol)
+) t

@@ -1,4 +1,6 @@
 -- Deliveries that arrived after the watermark closed one of their windows.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', datetime) AS datetime, timezone('UTC', arrived_at) AS arrived_at, timezone('UTC', watermark) AS watermark) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -20,3 +22,4 @@ SELECT delivery_id, symbol, datetime, arrived_at, watermark,
        least(5, (epoch_us(watermark) - epoch_us(time_bucket(INTERVAL 1 MINUTE, datetime)))
                 // 60000000)::INTEGER AS closed_windows
 FROM w WHERE datetime + INTERVAL 1 MINUTE <= watermark
+) t

@@ -1,4 +1,6 @@
 -- One-minute OHLCV bars per symbol from clean ticks.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', bar_start) AS bar_start) FROM (
 WITH clean AS (
   SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, price, size, venue, received_at
   FROM ticks
@@ -11,3 +13,4 @@ WITH clean AS (
   FROM clean GROUP BY ALL
 )
 SELECT * FROM tbars
+) t

@@ -1,4 +1,6 @@
 -- Bars of each watched symbol on its N latest days with bars.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', datetime) AS datetime) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -30,3 +32,4 @@ WITH feed AS (
 SELECT b.symbol, b.datetime, b.trade_date, b.lookback_days::INTEGER AS lookback_days,
        b.open, b.high, b.low, b.close, b.adj_close, b.volume
 FROM b JOIN d USING (symbol, trade_date) WHERE d.r <= b.lookback_days
+) t

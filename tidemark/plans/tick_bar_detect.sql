@@ -1,4 +1,6 @@
 -- Combined detector over one-minute bars built from clean ticks.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end) FROM (
 WITH clean AS (
   SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, price, size, venue, received_at
   FROM ticks
@@ -32,3 +34,4 @@ SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
        END AS is_band_anomaly,
        n_obs
 FROM stats
+) t

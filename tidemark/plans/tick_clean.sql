@@ -1,7 +1,10 @@
 -- Distinct ticks with a usable price and size.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', ts) AS ts, timezone('UTC', received_at) AS received_at) FROM (
 WITH clean AS (
   SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, price, size, venue, received_at
   FROM ticks
   WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0 AND size IS NOT NULL AND size > 0
 )
 SELECT * FROM clean
+) t

@@ -1,5 +1,7 @@
 -- Per symbol: lag of its newest bar behind the feed's newest bar, and late
 -- deliveries under the shared watermark and under the symbol's own.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', newest_bar) AS newest_bar) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -23,3 +25,4 @@ SELECT symbol, count(*) AS deliveries, max(datetime) AS newest_bar,
        count(*) FILTER (WHERE datetime + INTERVAL 1 MINUTE <= wm_shared) AS late_shared,
        count(*) FILTER (WHERE datetime + INTERVAL 1 MINUTE <= wm_own) AS late_own
 FROM w GROUP BY symbol
+) t

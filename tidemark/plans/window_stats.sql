@@ -1,4 +1,6 @@
 -- Per symbol and 5-minute window sliding by 1 minute over every delivered bar.
+-- Times are returned as UTC without a zone, like Spark's timestamps.
+SELECT * REPLACE (timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end) FROM (
 WITH feed AS (
   SELECT delivery_id, upper(trim(symbol, ' ' || chr(9))) AS symbol, datetime,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -20,3 +22,4 @@ SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
        coalesce(list(close ORDER BY datetime, delivery_id) FILTER (WHERE close IS NOT NULL),
                 []::DOUBLE[]) AS closes
 FROM expanded GROUP BY symbol, window_start
+) t
