@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import plain_sql, streams, ticks
+from tidemark.plans import plain_sql, streams
 
 JOBS = {
     "combined_detector_stream": ["symbol", "window_start"],
@@ -104,3 +104,26 @@ def test_live_signals_from_the_detectors_own_folder(spark, sf001, tmp_path):
     assert len(live) == len(want) > 0
     cols = ["symbol", "window_end", "trend", "band_signal", "z_alert", "suggestion"]
     assert_same(live[cols], want[cols], ["symbol"], tol=0)
+
+
+def test_result_table_kept_current_from_the_folder(spark, sf001, tmp_path):
+    from tidemark.operators import results as R
+    from tidemark.plans.maintenance import start_results_table_upsert
+    from tidemark.sources import snapshots
+    from tidemark.sources.bar_files import write_deliveries
+    from tidemark.sources.results import read_result_folder, result_folder_stream
+    from tidemark.streaming import detector as D
+    base = str(tmp_path)
+    write_deliveries(spark.read.parquet(f"{sf001}/bar_feed.parquet"), f"{base}/feed")
+    D.run_to_end(D.start_detector(spark, f"{base}/feed", f"{base}/results", f"{base}/ck1",
+                                  csv_layout=True, available_now=True))
+    for _ in range(2):  # a second run finds no new parts and changes nothing
+        D.run_to_end(start_results_table_upsert(result_folder_stream(spark, f"{base}/results"),
+                                                f"{base}/table", f"{base}/ck2",
+                                                available_now=True))
+    table = snapshots.read_current(spark, f"{base}/table")
+    files, lines = read_result_folder(spark, f"{base}/results")
+    want = R.dedupe_results(R.valid_file_rows(files, lines))
+    cols = ["symbol", "window_end", "latest_close", "ewma", "z_score"]
+    assert_same(table.select(*cols).toPandas(), want.select(*cols).toPandas(),
+                ["symbol", "window_end"], tol=0)

@@ -71,3 +71,24 @@ def results_table_upsert(spark: SparkSession, tables_dir: str, table_root: str |
         upsert_result_batch(spark, root, part, lines, f"parts-{batch}")
     table = snapshots.read_current(spark, root)
     return table.select(*R.DEDUPED_COLUMNS, F.col("modified_at").alias("version_modified_at"))
+
+
+def start_results_table_upsert(stream: DataFrame, table_root: str, checkpoint_path: str, *,
+                               available_now: bool = False, trigger_interval: str | None = None):
+    """Keep the keyed result table current from a result folder read as a
+    stream (:func:`tidemark.sources.results.result_folder_stream`): the file
+    source's checkpoint records the parts already processed, and each batch's
+    clean parts are merged under the batch id, so a replayed batch is a no-op."""
+    spark = stream.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("path", "size_bytes", "modified_at").distinct()
+        lines = batch.select("path", "line_no", "line")
+        upsert_result_batch(spark, table_root, files, lines, f"stream-{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_interval:
+        writer = writer.trigger(processingTime=trigger_interval)
+    return writer.start()
