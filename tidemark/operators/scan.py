@@ -141,16 +141,15 @@ def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
     upto = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(
         Window.unboundedPreceding, 0)
     term = F.lit(a) * x * F.pow(F.lit(b), -F.col("_k"))
-    blk = blk.withColumn("_s", F.coalesce(F.sum(term).over(upto), F.lit(0.0)))
+    blk = (blk.withColumn("_s", F.coalesce(F.sum(term).over(upto), F.lit(0.0)))
+           .withColumn("_f0", F.first(x, ignorenulls=True).over(upto)))
     summary = (blk.where(F.col("_b").isNotNull()).groupBy(*keys, "_b")
-               .agg(F.sum(term).alias("_stot"),
-                    F.min_by(x, F.when(x.isNotNull(), F.col(order))).alias("_first")))
+               .agg(F.sum(term).alias("_stot")))
     # Value handed to the next block: b^R * S_R (the older part is below
-    # double precision).
+    # double precision). The first block is seeded by its own first value.
     handed = summary.select(*keys, (F.col("_b") + 1).alias("_b"),
                             (F.pow(F.lit(b), F.lit(rows)) * F.col("_stot")).alias("_ein"))
-    firsts = summary.where(F.col("_b") == 0).select(*keys, F.col("_first").alias("_f0"))
-    joined = join_on_keys(join_on_keys(blk, handed, [*keys, "_b"], "left"), firsts, keys, "left")
+    joined = join_on_keys(blk, handed, [*keys, "_b"], "left")
     e0 = F.when(F.col("_b") == 0, F.col("_f0")).otherwise(F.col("_ein"))
     result = F.when(F.col("_b").isNotNull(), F.pow(F.lit(b), F.col("_k")) * (e0 + F.col("_s")))
     return joined.withColumn(name, result).drop("_nn", "_b", "_k", "_s", "_ein", "_f0")
