@@ -127,3 +127,18 @@ def test_result_table_kept_current_from_the_folder(spark, sf001, tmp_path):
     cols = ["symbol", "window_end", "latest_close", "ewma", "z_score"]
     assert_same(table.select(*cols).toPandas(), want.select(*cols).toPandas(),
                 ["symbol", "window_end"], tol=0)
+
+
+def test_update_mode_to_memory_emits_every_window(spark, sf0001, tmp_path):
+    from tidemark.operators import windows as W
+    from tidemark.sources.bar_files import write_deliveries
+    from tidemark.streaming import detector as D
+    write_deliveries(spark.read.parquet(f"{sf0001}/bar_feed.parquet"), str(tmp_path / "feed"))
+    bars = D.delivered_bars(spark, str(tmp_path / "feed")).withWatermark("datetime", "2 minutes")
+    ewma = W.ewma_windows(bars, ["symbol"], ts="datetime", price="close",
+                          order=["datetime", "delivery_id"])
+    D.run_to_end(D.start_update_sink(ewma, "memory", "ewma_updates",
+                                     str(tmp_path / "ck"), available_now=True))
+    emitted = spark.table("ewma_updates").select("symbol", "window_start").distinct().count()
+    want = duck(sf0001, plain_sql("ewma_window_job"))
+    assert emitted == len(want)

@@ -196,26 +196,24 @@ _EVENT_BAR_SCHEMA = StructType([StructField("event_type", StringType()),
                                 StructField("close", DoubleType())])
 
 
-def event_stream_detect(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
+def event_stream_detect(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Hourly event bars written as bar files in time order and replayed through
     the watermarked detector in several runs on one checkpoint."""
     base = work_dir(spark, "event-stream")
     bars = hourly_event_bars(spark, tables_dir).select("event_type", "bar_start", "close")
-    lo, hi = bars.agg(F.unix_micros(F.min("bar_start")), F.unix_micros(F.max("bar_start"))).first()
-    step = max(1, (hi - lo) // runs + 1)
-    staged = bars.withColumn("run", ((F.unix_micros("bar_start") - F.lit(lo)) / F.lit(step))
-                             .cast("int"))
-    staged.write.mode("overwrite").partitionBy("run").options(**CSV_OPTIONS).csv(f"{base}/_all")
-    for run in range(runs):
-        part = spark.read.schema(_EVENT_BAR_SCHEMA).options(**CSV_OPTIONS).csv(
-            f"{base}/_all/run={run}")
-        part.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{base}/feed/run={run}")
-        stream = (spark.readStream.schema(_EVENT_BAR_SCHEMA).options(**CSV_OPTIONS)
-                  .option("recursiveFileLookup", "true").csv(f"{base}/feed"))
-        det = D.detector_stream(stream, ["event_type"], ts="bar_start", order=["bar_start"],
-                                size="20 hours", slide="1 hour")
-        D.run_to_end(D.start_append(det, f"{base}/out", f"{base}/checkpoint",
-                                    partition_by=(), available_now=True))
+    staged = time_slices(bars, runs, col="bar_start").persist()
+    try:
+        for run in range(runs):
+            (staged.where(F.col("run") == run).drop("run").write.mode("overwrite")
+             .options(**CSV_OPTIONS).csv(f"{base}/feed/run={run}"))
+            stream = (spark.readStream.schema(_EVENT_BAR_SCHEMA).options(**CSV_OPTIONS)
+                      .option("recursiveFileLookup", "true").csv(f"{base}/feed"))
+            det = D.detector_stream(stream, ["event_type"], ts="bar_start", order=["bar_start"],
+                                    size="20 hours", slide="1 hour")
+            D.run_to_end(D.start_append(det, f"{base}/out", f"{base}/checkpoint",
+                                        partition_by=(), available_now=True))
+    finally:
+        staged.unpersist()
     out = D.read_output(spark, f"{base}/out", det)
     return out.select("event_type", *[F.col(c).cast("timestamp_ntz").alias(c)
                                       if c in ("window_start", "window_end") else c

@@ -126,7 +126,8 @@ def start_alerts(spark: SparkSession, input_path: str, output_path: str, checkpo
 
 
 def start_update_sink(df: DataFrame, sink: str = "console", query_name: str | None = None,
-                      checkpoint_path: str | None = None) -> StreamingQuery:
+                      checkpoint_path: str | None = None,
+                      available_now: bool = False) -> StreamingQuery:
     """Emit changed windows after each batch (update mode) to the console or
     an in-memory table named ``query_name``."""
     writer = df.writeStream.outputMode("update").format(sink)
@@ -136,7 +137,7 @@ def start_update_sink(df: DataFrame, sink: str = "console", query_name: str | No
         writer = writer.queryName(query_name)
     if checkpoint_path:
         writer = writer.option("checkpointLocation", checkpoint_path)
-    return writer.start()
+    return _trigger(writer, available_now, None).start()
 
 
 def start_changelog(df: DataFrame, changes_path: str, checkpoint_path: str, *,
