@@ -69,6 +69,7 @@ def test_per_symbol_output_ignores_other_symbols(spark, sf001, tmp_path):
     from tidemark.sources.bar_files import write_deliveries
     from tidemark.streaming import detector as D
     from tidemark.streaming import stateful as S
+    from tidemark.sources import snapshots
     raw = spark.read.parquet(f"{sf001}/bar_feed.parquet")
     one = raw.select(clean_symbol(F.col("symbol")).alias("s")).first()[0]
     outs = {}
@@ -78,8 +79,9 @@ def test_per_symbol_output_ignores_other_symbols(spark, sf001, tmp_path):
         stream = D.delivered_bars(spark, f"{base}/feed")
         D.run_to_end(S.start_per_key_detector(stream, f"{base}/out", f"{base}/state",
                                               f"{base}/ck", available_now=True))
-        outs[name] = (spark.read.parquet(f"{base}/out").where(F.col("symbol") == one)
-                      .drop("batch").toPandas())
+        like = D.detector_stream(stream)
+        outs[name] = (snapshots.read_batches(spark, f"{base}/out", like.schema)
+                      .where(F.col("symbol") == one).toPandas())
     assert len(outs["one"]) > 0
     assert_same(outs["all"], outs["one"], ["symbol", "window_start"], tol=0)
 

@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate()
     if args.command == "job":
-        find_job(args.name)(spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
+        find_job(args.name)(spark, args.tables_dir).write.parquet(args.output)
         return
     from tidemark.streaming import detector as D
     if args.command == "live":

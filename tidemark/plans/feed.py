@@ -78,8 +78,8 @@ def write_validated(spark: SparkSession, tables_dir: str, valid_path: str,
     between the two writes)."""
     checked = bar_feed_validate(spark, tables_dir).persist()
     try:
-        checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(valid_path)
-        checked.where("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
+        checked.where("valid").drop("valid", "reason").write.parquet(valid_path)
+        checked.where("NOT valid").drop("valid").write.parquet(quarantine_path)
     finally:
         checked.unpersist()
 

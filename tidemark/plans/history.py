@@ -33,7 +33,7 @@ def raw_history_ingest(spark: SparkSession, tables_dir: str,
     """Typed one-minute bars of every history file, one per (file, time)."""
     lines = _history_lines(spark, tables_dir)
     if quarantine_path:
-        H.quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+        H.quarantined_lines(lines).write.parquet(quarantine_path)
     return H.history_bars(lines).select(*H.BAR_COLUMNS)
 
 

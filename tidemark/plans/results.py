@@ -51,7 +51,7 @@ def result_rows_drop_malformed(spark: SparkSession, tables_dir: str,
     """Every valid line; invalid lines go to ``quarantine_path`` when given."""
     files, lines = result_tables(spark, tables_dir)
     if quarantine_path:
-        R.invalid_lines(files, lines).write.mode("overwrite").parquet(quarantine_path)
+        R.invalid_lines(files, lines).write.parquet(quarantine_path)
     return R.valid_line_rows(files, lines)
 
 
@@ -129,7 +129,7 @@ def trend_view_job(spark: SparkSession, tables_dir: str, alpha: float = 0.3,
     ``output_path`` is given."""
     view = trend_view_of(*result_tables(spark, tables_dir), alpha=alpha)
     if output_path:
-        view.write.mode("overwrite").parquet(output_path)
+        view.write.parquet(output_path)
     return view
 
 

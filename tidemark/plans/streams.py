@@ -84,9 +84,10 @@ def _update_job(spark: SparkSession, tables_dir: str, name: str, build) -> DataF
     base = work_dir(spark, name)
     _stage_feed(spark, tables_dir, f"{base}/feed")
     bars = D.delivered_bars(spark, f"{base}/feed").withWatermark("datetime", "2 minutes")
-    D.run_to_end(D.start_changelog(build(bars), f"{base}/changes", f"{base}/checkpoint",
+    stream = build(bars)
+    D.run_to_end(D.start_changelog(stream, f"{base}/changes", f"{base}/checkpoint",
                                    available_now=True))
-    return D.last_versions(spark, f"{base}/changes", ["symbol", "window_start"])
+    return D.last_versions(spark, f"{base}/changes", stream, ["symbol", "window_start"])
 
 
 _STREAM_WINDOW = dict(ts="datetime", price="close", order=["datetime", "delivery_id"],
@@ -145,7 +146,8 @@ def per_symbol_watermark_detect(spark: SparkSession, tables_dir: str) -> DataFra
     stream = D.delivered_bars(spark, f"{base}/feed")
     D.run_to_end(S.start_per_key_detector(stream, f"{base}/out", f"{base}/state",
                                           f"{base}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{base}/out").select(*DETECT_OUTPUT)
+    like = D.detector_stream(stream).select(*DETECT_OUTPUT)
+    return snapshots.read_batches(spark, f"{base}/out", like.schema)
 
 
 def bar_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +184,7 @@ def backfill_stream_handover(spark: SparkSession, tables_dir: str, cutover_us: i
     feed = read_bar_feed(spark, tables_dir)
     history = feed.where(F.col("arrived_at") < F.timestamp_micros(F.lit(cut)))
     backfill = D.detector_stream(history).where(F.col("window_end") <= bound)
-    backfill.write.mode("overwrite").partitionBy("symbol").parquet(f"{base}/out/source=backfill")
+    backfill.write.partitionBy("symbol").parquet(f"{base}/out/source=backfill")
     _stage_feed(spark, tables_dir, f"{base}/feed")
     live = D.detector_stream(D.delivered_bars(spark, f"{base}/feed")).where(
         F.col("window_end") > bound)
@@ -204,7 +206,7 @@ def event_stream_detect(spark: SparkSession, tables_dir: str, runs: int = 3) ->
     staged = time_slices(bars, runs, col="bar_start").persist()
     try:
         for run in range(runs):
-            (staged.where(F.col("run") == run).drop("run").write.mode("overwrite")
+            (staged.where(F.col("run") == run).drop("run").write
              .options(**CSV_OPTIONS).csv(f"{base}/feed/run={run}"))
             stream = (spark.readStream.schema(_EVENT_BAR_SCHEMA).options(**CSV_OPTIONS)
                       .option("recursiveFileLookup", "true").csv(f"{base}/feed"))
@@ -229,11 +231,11 @@ def live_signal_stream(spark: SparkSession, tables_dir: str, runs: str | None =
     files, lines = result_tables(spark, tables_dir)
     run = F.date_format("modified_at", "yyyy-MM-dd") if runs == "day" else F.lit("all")
     parts = lines.join(files, "path").withColumn("run", run)
-    parts.write.mode("overwrite").partitionBy("run").parquet(f"{base}/_all")
+    parts.write.partitionBy("run").parquet(f"{base}/_all")
     schema = spark.read.parquet(f"{base}/_all").drop("run").schema
     runs = [r[0] for r in parts.select("run").distinct().orderBy("run").collect()]
     for run in runs:
-        spark.read.parquet(f"{base}/_all/run={run}").write.mode("overwrite").parquet(
+        spark.read.parquet(f"{base}/_all/run={run}").write.parquet(
             f"{base}/feed/run={run}")
         stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
                   .parquet(f"{base}/feed"))

@@ -31,7 +31,7 @@ def tick_clean(spark: SparkSession, tables_dir: str, quarantine_path: str | None
     use_utc(spark)
     ticks = read_ticks(spark, tables_dir, TICK_COLUMNS)
     if quarantine_path:
-        B.tick_quarantine(ticks).write.mode("overwrite").parquet(quarantine_path)
+        B.tick_quarantine(ticks).write.parquet(quarantine_path)
     return B.clean_ticks(ticks)
 
 

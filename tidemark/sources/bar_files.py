@@ -60,7 +60,7 @@ def write_bar_slices(bars: DataFrame, path: str, unit: str = "day") -> None:
     (out.withColumn("slice_date", F.to_date("datetime"))
         .repartition("slice_date", "symbol")
         .sortWithinPartitions("slice_date", "symbol", "datetime")
-        .write.mode("overwrite").partitionBy("slice_date").options(**CSV_OPTIONS).csv(path))
+        .write.partitionBy("slice_date").options(**CSV_OPTIONS).csv(path))
 
 
 def read_bar_slices(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +74,7 @@ def write_deliveries(feed: DataFrame, path: str, batch_col: str | None = None) -
     folder per value of ``batch_col`` when given, so a stream can be fed in
     arrival batches."""
     out = feed.select(*DELIVERY_SCHEMA.names, *([batch_col] if batch_col else []))
-    writer = out.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer = out.write.options(**CSV_OPTIONS)
     if batch_col:
         writer = writer.partitionBy(batch_col)
     writer.csv(path)

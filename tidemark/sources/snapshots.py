@@ -1,36 +1,53 @@
-"""Keyed tables kept as committed Parquet snapshots.
+"""Keyed tables kept as committed Parquet snapshots, and batch outputs.
 
 An upsert job reads the current snapshot, merges a batch into it and writes
-the result as a new snapshot folder ``v=<version>``; only then does it append
-one row ``(version, batch)`` to the table's ``commits`` log. Readers take the
-greatest committed version, so they never see a half-written snapshot, and a
-batch whose id is already in the log is skipped, so replaying a batch after a
-failure changes nothing. Where a table format with ``MERGE`` (Delta Lake,
-Iceberg) is available it takes this role.
+the result to a new folder of its own (``v=<version>-<id>``); only then does
+it append one row ``(version, batch, path)`` to the table's ``commits`` log.
+Readers take the folder of the greatest committed version, so they never see
+a half-written snapshot, and a batch whose id is already in the log is
+skipped, so replaying a batch after a failure changes nothing. Nothing is
+ever overwritten or deleted: a failed attempt leaves an unreferenced folder.
+Where a table format with ``MERGE`` (Delta Lake, Iceberg) is available it
+takes this role.
+
+Streaming jobs that write one output per micro-batch use the same idea
+(:func:`write_batch`, :func:`read_batches`): each batch's rows go to a new
+folder, logged under the batch id once written.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root}/commits")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    return _log(spark, f"{root}/commits")
+
+
+def _current(spark: SparkSession, root: str) -> tuple[int | None, str | None]:
+    """Version and folder of the latest committed snapshot (one log row)."""
     log = _commits(spark, root)
     if log is None:
-        return None
-    row = log.agg(F.max("version")).first()
-    return None if row[0] is None else int(row[0])
+        return None, None
+    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+    return (None, None) if row is None else (int(row[0]), row[1])
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    return _current(spark, root)[0]
 
 
 def committed_batches(spark: SparkSession, root: str) -> set[str]:
@@ -41,27 +58,25 @@ def committed_batches(spark: SparkSession, root: str) -> set[str]:
     return {r[0] for r in log.select("batch").distinct().collect()}
 
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root}/v={version:012d}"
-
-
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def read_current(spark: SparkSession, root: str, schema: StructType | None = None
+                 ) -> DataFrame | None:
     """The latest committed snapshot, or None (or an empty frame of ``schema``)."""
-    v = current_version(spark, root)
-    if v is None:
+    _, path = _current(spark, root)
+    if path is None:
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(snapshot_path(root, v))
+    return spark.read.parquet(path)
 
 
 def commit(spark: SparkSession, df: DataFrame, root: str, batch: str,
            partition_by: Sequence[str] = (), version: int | None = None) -> int:
-    """Write ``df`` as the next snapshot and record it in the commit log."""
+    """Write ``df`` as the next snapshot in a new folder and log it."""
     v = version if version is not None else (current_version(spark, root) or 0) + 1
-    writer = df.write.mode("overwrite")
+    path = f"{root}/v={v:012d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(snapshot_path(root, v))
-    log = spark.createDataFrame([(v, batch)], "version long, batch string")
+    writer.parquet(path)
+    log = spark.createDataFrame([(v, batch, path)], "version long, batch string, path string")
     log.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return v
 
@@ -84,15 +99,39 @@ def upsert(spark: SparkSession, root: str, batch_rows: DataFrame, batch: str,
     Merging is commutative and idempotent, so batches may come in any order.
     """
     log = _commits(spark, root)
-    version, seen = None, False
+    version, path, seen = None, None, False
     if log is not None:
-        version, seen = log.agg(F.max("version"),
-                                F.max(F.col("batch") == F.lit(batch))).first()
+        row = log.agg(F.max_by("path", "version"), F.max("version"),
+                      F.max(F.col("batch") == F.lit(batch))).first()
+        path, version, seen = row[0], row[1], row[2]
     if seen:
         return False
-    current = None if version is None else spark.read.parquet(snapshot_path(root, int(version)))
+    current = None if path is None else spark.read.parquet(path)
     merged = batch_rows if current is None else current.select(*batch_rows.columns) \
         .unionByName(batch_rows)
     merged = keep_latest(merged, keys, version_cols).select(*batch_rows.columns)
     commit(spark, merged, root, batch, partition_by, version=(version or 0) + 1)
     return True
+
+
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows to a new folder under ``root`` and log it;
+    a batch already logged is skipped (returns False)."""
+    log = _log(spark, f"{root}/_batches")
+    if log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0:
+        return False
+    path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    entry = spark.createDataFrame([(batch_id, path)], "batch long, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Every logged batch's rows (one folder per batch id)."""
+    log = _log(spark, f"{root}/_batches")
+    if log is None:
+        return spark.createDataFrame([], schema)
+    # One folder per batch: the log has a row per batch, a short list.
+    paths = [r.path for r in log.groupBy("batch").agg(F.min("path").alias("path")).collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

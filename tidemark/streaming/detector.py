@@ -142,18 +142,24 @@ def start_update_sink(df: DataFrame, sink: str = "console", query_name: str | No
 
 def start_changelog(df: DataFrame, changes_path: str, checkpoint_path: str, *,
                     available_now: bool = False) -> StreamingQuery:
-    """Update mode into a change log: each batch's changed rows go to their
-    own folder ``batch=<id>`` (rewritten if the batch is replayed)."""
+    """Update mode into a change log: each batch's changed rows, tagged with
+    the batch id, go to a new folder logged under that id (a replayed batch
+    is skipped)."""
+    spark = df.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id:012d}")
+        snapshots.write_batch(spark, batch.withColumn("batch", F.lit(batch_id).cast("long")),
+                              changes_path, batch_id)
     writer = (df.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_path))
     return _trigger(writer, available_now, None).start()
 
 
-def last_versions(spark: SparkSession, changes_path: str, keys: Sequence[str]) -> DataFrame:
-    """The last emitted version of every key in a change log."""
-    log = spark.read.parquet(changes_path)
+def last_versions(spark: SparkSession, changes_path: str, like: DataFrame,
+                  keys: Sequence[str]) -> DataFrame:
+    """The last emitted version of every key in a change log of ``like``'s rows."""
+    schema = like.withColumn("batch", F.lit(0).cast("long")).schema
+    log = snapshots.read_batches(spark, changes_path, schema)
     return snapshots.keep_latest(log, keys, ["batch"]).drop("batch")
 
 

@@ -41,8 +41,9 @@ def start_per_key_detector(stream: DataFrame, output_path: str, state_root: str,
                            lateness: str = "2 minutes", alpha: float = 0.3,
                            threshold: float = 2.0, band_width: float = 2.0,
                            available_now: bool = False) -> StreamingQuery:
-    """Detector with one watermark per key; closed windows appended to
-    ``output_path/batch=<id>``."""
+    """Detector with one watermark per key; each batch's closed windows are
+    written to a new folder under ``output_path`` and logged (read them with
+    :func:`tidemark.sources.snapshots.read_batches`)."""
     keys = list(keys)
     spark = stream.sparkSession
     cols = [*keys, *dict.fromkeys([ts, price, *order])]
@@ -71,7 +72,7 @@ def start_per_key_detector(stream: DataFrame, output_path: str, state_root: str,
         closed = (det.join(marks, keys)
                   .where((end <= new_wm) & (F.col("_old").isNull() | (end > old_wm)))
                   .select(*keys, *W.DETECT_COLUMNS))
-        closed.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id:012d}")
+        snapshots.write_batch(spark, closed, output_path, batch_id)
         # Keep the rows of windows that can still close later: pane start after
         # the key's new watermark minus the window size.
         t = F.unix_micros(ts)

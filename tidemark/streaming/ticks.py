@@ -29,7 +29,7 @@ TICK_SCHEMA = StructType([
 
 def stage_ticks(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Write the tick table as Parquet files a tick stream can read."""
-    read_ticks(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    read_ticks(spark, tables_dir).write.parquet(folder)
 
 
 def tick_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
