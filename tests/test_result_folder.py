@@ -37,6 +37,10 @@ def test_dirty_folder(spark, tmp_path):
     write_part(folder, "AAA", "part-00003-d.c000.csv", [GOOD[3] + ",0"], t + 30)
     write_part(folder, "AAA", "part-00004-e.c000.csv", [NEWER_1435], t + 40)
     files, lines = read_result_folder(spark, folder)
+    numbered = sorted((r.path.split("/")[1][:10], r.line_no, r.line) for r in lines.collect())
+    assert [(n, ln) for n, ln, _ in numbered if n == "part-00000"] == [
+        ("part-00000", i) for i in range(1, 6)]
+    assert [line for n, _, line in numbered if n == "part-00000"] == GOOD
     clean = R.valid_file_rows(files, lines)
     assert sorted({r.path.split("/")[1][:10] for r in clean.collect()}) == ["part-00000", "part-00004"]
     dedup = {r.window_end.strftime("%H:%M"): r for r in R.dedupe_results(clean).collect()}

@@ -84,8 +84,8 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are read whole (one download each) so that line numbers are exact.
     """
-    text = (spark.read.option("wholetext", "true").option("pathGlobFilter", "*.csv")
-            .text(folder).select(F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1)
+    text = (spark.read.format("text").option("wholetext", "true")
+            .option("pathGlobFilter", "*.csv").load(folder).select(F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1)
                                  .alias("file_name"), "value"))
     return (text.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("p", "line"))
             .select("file_name", (F.col("p") + 1).cast("int").alias("line_no"), "line"))

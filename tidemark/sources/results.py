@@ -107,8 +107,8 @@ def read_result_folder(spark: SparkSession, folder: str | list[str]
     rel = F.regexp_extract(F.col("path"), r"(symbol=[^/]*/[^/]*)$", 1)
     files = listing.select(rel.alias("path"), F.col("length").alias("size_bytes"),
                            F.col("modificationTime").alias("modified_at"))
-    text = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.csv").text(root)
+    text = (spark.read.format("text").option("wholetext", "true")
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
             .select(F.regexp_extract(F.col("_metadata.file_path"), r"(symbol=[^/]*/[^/]*)$", 1)
                     .alias("path"), "value"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
