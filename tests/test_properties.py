@@ -115,3 +115,22 @@ def test_counted_copies_equal_carried_copies(spark, seed):
             assert (x is None) == (y is None)
             if x is not None:
                 assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (f, x, y)
+
+
+@pytest.mark.parametrize("collapse", [False, True])
+def test_sub_panes_give_the_same_windows(spark, collapse):
+    rows = [("S%d" % (i % 2), T0 + dt.timedelta(seconds=3 * i), i,
+             None if i % 19 == 0 else 20.0 + (i * 13) % 11) for i in range(400)]
+    rows += rows[::7]  # made-up redeliveries
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, seq long, price double")
+    kw = dict(order=["ts", "seq"], size="5 minutes", slide="1 minute", collapse_copies=collapse)
+    whole = sorted(map(tuple, W.detect(df, ["symbol"], **kw).collect()), key=lambda r: r[:2])
+    split = sorted(map(tuple, W.detect(df, ["symbol"], sub_slide="10 seconds", **kw).collect()),
+                   key=lambda r: r[:2])
+    assert len(whole) == len(split)
+    for a, b in zip(whole, split):
+        for x, y in zip(a, b):
+            if isinstance(x, float):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+            else:
+                assert x == y

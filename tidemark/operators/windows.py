@@ -96,7 +96,8 @@ def _order_struct(order: Sequence[str]) -> Column:
 def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
                    order: Sequence[str], slide_us: int, alpha: float,
                    with_ewma: bool = True, with_closes: bool = False,
-                   distinct_by: str | None = None, collapse_copies: bool = False) -> DataFrame:
+                   distinct_by: str | None = None, collapse_copies: bool = False,
+                   sub_slide_us: int | None = None) -> DataFrame:
     """One row per key and pane holding a row, with mergeable statistics.
 
     Columns: keys, ``_p`` (pane start, epoch us), ``_rows``, ``_n``, ``_s``,
@@ -115,6 +116,11 @@ def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
     The statistics stay exact: counts and sums are weighted, ``M2`` is taken
     about the pane mean, and ``m`` equal prices act on the EWMA as one map
     ``e -> (1 - alpha)^m * e + x * (1 - (1 - alpha)^m)``.
+
+    ``sub_slide_us`` splits a dense pane for the EWMA rank: rows are ranked
+    inside sub-panes of that length, and the count of prices in the pane's
+    later sub-panes (a table of at most ``slide / sub_slide`` rows per pane)
+    is joined back, so no task sorts more than one sub-pane.
     """
     keys = list(keys)
     x = F.col(price)
@@ -129,7 +135,21 @@ def pane_summaries(df: DataFrame, keys: Sequence[str], *, ts: str, price: str,
         src = src.withColumn("_m", F.lit(1).cast("long"))
     m = F.col("_m")
     mx = F.when(x.isNotNull(), m)
-    if with_ewma:
+    if with_ewma and sub_slide_us:
+        from tidemark.operators.scan import join_on_keys
+        src = src.withColumn("_q", pane_start(F.col(ts), sub_slide_us))
+        in_sub = Window.partitionBy(*keys, "_p", "_q").orderBy(
+            *[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+        src = src.withColumn("_after_q", F.coalesce(F.sum(mx).over(in_sub), F.lit(0)))
+        subs = src.groupBy(*keys, "_p", "_q").agg(F.coalesce(F.sum(mx), F.lit(0)).alias("_nq"))
+        later = Window.partitionBy(*keys, "_p").orderBy(F.col("_q").desc()).rowsBetween(
+            Window.unboundedPreceding, -1)
+        subs = subs.select(*keys, "_p", "_q",
+                           F.coalesce(F.sum("_nq").over(later), F.lit(0)).alias("_later"))
+        src = (join_on_keys(src, subs, [*keys, "_p", "_q"])
+               .withColumn("_after", F.col("_after_q") + F.col("_later"))
+               .drop("_q", "_after_q", "_later"))
+    elif with_ewma:
         newest_first = Window.partitionBy(*keys, "_p").orderBy(
             *[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
         src = src.withColumn("_after", F.coalesce(F.sum(mx).over(newest_first), F.lit(0)))
@@ -271,7 +291,7 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
                  size: str | int = "5 minutes", slide: str | int = "1 minute",
                  alpha: float = 0.3, with_ewma: bool = True,
                  with_closes: bool = False, distinct_by: str | None = None,
-                 collapse_copies: bool = False) -> DataFrame:
+                 collapse_copies: bool = False, sub_slide: str | int | None = None) -> DataFrame:
     """Per key and sliding window: ``n_obs`` (non-NULL prices), ``mean_close``,
     ``std_close`` (sample; NULL below 2), ``latest_close`` (price of the newest
     row by ``order``, NULL if that price is NULL), optional ``ewma`` and
@@ -290,7 +310,8 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
         df = df.dropDuplicates([distinct_by])
     panes = pane_summaries(df, keys, ts=ts, price=price, order=order, slide_us=slide_us,
                            alpha=alpha, with_ewma=with_ewma, with_closes=with_closes,
-                           distinct_by=distinct_by, collapse_copies=collapse_copies)
+                           distinct_by=distinct_by, collapse_copies=collapse_copies,
+                           sub_slide_us=interval_us(sub_slide) if sub_slide else None)
     return windows_from_panes(panes, keys, size_us=size_us, slide_us=slide_us, alpha=alpha,
                               with_ewma=with_ewma, with_closes=with_closes)
 
@@ -312,14 +333,16 @@ def detect(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
            price: str = "price", order: Sequence[str] | None = None,
            size: str | int = "5 minutes", slide: str | int = "1 minute",
            alpha: float = 0.3, threshold: float = 2.0, band_width: float = 2.0,
-           distinct_by: str | None = None, collapse_copies: bool = False) -> DataFrame:
+           distinct_by: str | None = None, collapse_copies: bool = False,
+           sub_slide: str | int | None = None) -> DataFrame:
     """The combined detector: one row per key and window holding a row, with
     ``latest_close, ewma, z_score, is_z_anomaly, upper_band, lower_band,
-    is_band_anomaly, n_obs``. ``distinct_by`` drops exact redeliveries.
+    is_band_anomaly, n_obs``. ``distinct_by`` drops exact redeliveries;
+    ``sub_slide`` splits dense panes (see :func:`pane_summaries`).
     """
     stats = window_stats(df, keys, ts=ts, price=price, order=order, size=size, slide=slide,
                          alpha=alpha, with_ewma=True, distinct_by=distinct_by,
-                         collapse_copies=collapse_copies)
+                         collapse_copies=collapse_copies, sub_slide=sub_slide)
     out = add_detector_columns(stats, threshold=threshold, band_width=band_width)
     return out.select(*keys, *DETECT_COLUMNS)
 
