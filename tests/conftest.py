@@ -12,10 +12,12 @@ def spark(tmp_path_factory):
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", str(work / "checkpoints"))
                .config("spark.sql.streaming.stateStore.stateSchemaCheck", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared checkpoint folder when the environment names one.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(work / "checkpoints"))
     yield session
     session.stop()
 
