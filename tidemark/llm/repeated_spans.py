@@ -179,15 +179,15 @@ def _judged(runs: DataFrame) -> DataFrame:
     in finer pieces, as parts of it may repeat, or as it stands for all its
     copies where others in the bucket may share a part with them.
     """
+    # Both sides of each join are plain tables, so that Spark can split a
+    # partition that one very common string fills.
+    runs = stored(runs, "runs")
     keys = (runs.groupBy("key").agg(F.count("*").alias("n"), F.min("tag").alias("a"), F.max("tag").alias("b"))
-            .where("n > 1").select("key", F.expr("a = b").alias("alike")))
-    met = stored(runs.join(keys, "key"), "shared-runs")
-    mixed = met.where("not alike")
-    tags = mixed.groupBy("key", "tag").agg((F.count("*") > 1).alias("repeats"),
-                                           F.min(F.struct("doc", "first")).alias("witness"))
-    return (met.where("alike").select(*PLACE, F.lit(True).alias("repeats"), F.lit(False).alias("cut"))
-            .unionByName(mixed.join(tags, ["key", "tag"]).select(
-                *PLACE, "repeats", F.expr("not repeats or witness = struct(doc, first)").alias("cut"))))
+            .where("n > 1").select("key", F.expr("a <> b").alias("differ")))
+    shared = stored(runs.join(stored(keys, "shared-keys"), "key"), "shared-runs")
+    tags = shared.groupBy("key", "tag").agg((F.count("*") > 1).alias("repeats"), F.min("doc").alias("witness"))
+    return shared.join(stored(tags, "shared-tags"), ["key", "tag"]).select(
+        *PLACE, "repeats", F.expr("differ and (not repeats or witness = doc)").alias("cut"))
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"),
                         F.col(text_col).cast("binary").alias("text")).where("doc is not null")
-    found = _by_document(_judged(stored(texts.mapInArrow(_first_runs(length), RUN), "runs")))
+    found = _by_document(_judged(texts.mapInArrow(_first_runs(length), RUN)))
     result = "doc long, n_bytes long, spans array<struct<start:int,end:int>>, kept " + ("binary" if keep == "bytes" else "string")
 
     def finished(doc: int, text: bytes, first: np.ndarray, last: np.ndarray) -> dict:
