@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import stored
+
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Two votes are summed in one long: bit j below, bit j + 32 above.
 _LANES = (1 << 32) + 1
@@ -76,3 +78,33 @@ def within(queries: DataFrame, prints: DataFrame, radius: int = 3, spare: int =
     near = tables(queries, "query").join(tables(prints, "fingerprint"), ["table", "lead"]).where(
         F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint"))) <= radius)
     return near.select("query", "fingerprint").distinct()
+
+
+def edit_report(docs: DataFrame, radius: int = 3) -> DataFrame:
+    """How fingerprints tell an edit of a document from another document.
+
+    ``docs`` has ``doc_id`` (unique), ``text``, ``edited`` (another version of
+    the text) and ``next_id`` (a document to compare with). Returns the digest
+    of the edited text, both fingerprints as hex, their likeness, and that to
+    the other document; for every fiftieth document also ``n_near``, how many
+    documents lie within ``radius`` bits, itself included. A null text is empty.
+    """
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    size = F.length(text("text")).cast("long").alias("n_chars")
+    both = docs.select("doc_id", "next_id", F.explode(F.array(
+        F.struct(F.lit(None).cast("string").alias("sha"), size, text("text").alias("text")),
+        F.struct(F.sha2(text("edited").cast("binary"), 256).alias("sha"), size, text("edited").alias("text")))).alias("t"))
+    prints = stored(fingerprints(both.select("doc_id", "next_id", "t.*"), ["doc_id", "next_id", "n_chars", "sha"]), "prints")
+    own = prints.where("sha is null").select("doc_id", "fingerprint")
+    edited = prints.where("sha is not null").withColumnRenamed("fingerprint", "edited_print")
+    other = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_print"))
+    kinds = own.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    near = (within(own.where("doc_id % 50 = 0").select("fingerprint").distinct(), kinds.select("fingerprint"), radius)
+            .join(kinds, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("n_near")))
+    asked = own.where("doc_id % 50 = 0").join(near, "fingerprint").select("doc_id", "n_near")
+    as_hex = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
+    return (edited.join(own, "doc_id").join(other, "next_id", "left").join(asked, "doc_id", "left")
+            .select("doc_id", "n_chars", F.col("sha").alias("edited_sha256"), as_hex("fingerprint").alias("fingerprint"),
+                    as_hex("edited_print").alias("edited_fingerprint"),
+                    likeness(F.col("fingerprint"), F.col("edited_print")).alias("near_edited"),
+                    likeness(F.col("fingerprint"), F.col("next_print")).alias("near_next"), "n_near"))

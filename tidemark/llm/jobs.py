@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from tidemark.llm import quality_rules
 from tidemark.llm.best_fit_packing import pack
 from tidemark.llm.common import read_table, stored
+from tidemark.llm.license_scan import license_mentions
 from tidemark.llm.repeated_spans import remove_repeats
 from tidemark.llm.simhash_dedup import near_duplicates
 from tidemark.llm.source_mixing import mix
+from tidemark.llm.token_matrices import token_matrices
 from tidemark.llm.token_pieces import token_pieces
+from tidemark.llm.vector_search import nearest
 
 #: Tokens in a training sequence.
 SEQUENCE = 2048
@@ -74,3 +77,18 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + span(s)).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.col("kept").alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names."""
+    return license_mentions(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as rows of a matrix of token ids."""
+    return token_matrices(read_table(spark, tables_dir, "documents"), tokenizer_file(), SEQUENCE)
