@@ -50,7 +50,8 @@ def bar_start(ts: Column, interval: str | int) -> Column:
 def to_bars(ticks: DataFrame, keys: Sequence[str] = ("symbol",), *, interval: str | int = "1 minute",
             ts: str = "ts", price: str = "price", seq: str = "tick_id",
             size: str | None = "size", distinct_by: str | None = None) -> DataFrame:
-    """OHLCV bars per key and interval holding a tick.
+    """OHLCV bars per key and interval holding a tick. Rows without a time
+    belong to no interval.
 
     open/close are the prices of the least/greatest ``(ts, seq)``; high and
     low the extremes; ``volume`` the sum of ``size`` (the tick count when
@@ -67,7 +68,7 @@ def to_bars(ticks: DataFrame, keys: Sequence[str] = ("symbol",), *, interval: st
             F.min(x).alias("low"), F.max_by(x, order).alias("close"),
             (F.sum(F.col(size)) if size else F.count(F.lit(1))).alias("volume"),
             F.count(F.lit(1)).alias("trades")]
-    src = ticks.withColumn("bar_start", bar_start(F.col(ts), interval))
+    src = ticks.where(F.col(ts).isNotNull()).withColumn("bar_start", bar_start(F.col(ts), interval))
     if distinct_by:
         src = src.dropDuplicates([*keys, "bar_start", distinct_by])
     return src.groupBy(*keys, "bar_start").agg(*aggs)

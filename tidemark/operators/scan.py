@@ -104,9 +104,9 @@ def ordered_count(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
             .drop("_tblk", "_before"))
 
 
-# (1 - alpha)^R must fall below this for a block of R prices to forget
-# everything before it: about e^-40, far below double precision.
-_FORGET = math.exp(-40.0)
+# Blocks of R prices with (1 - alpha)^R = e^-40 whose factor is not yet 0: the
+# smallest double is about e^-745.
+_REACH = 19
 
 
 def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
@@ -122,14 +122,20 @@ def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
     ``(1 - alpha)^R <= e^-40``. Within a block, with ``k_i`` the block's
     values up to row i, ``e_i = b^k_i * (e_in + S_i)`` where
     ``S_i = sum(alpha * x_j * b^-k_j)`` is a running sum (``b = 1 - alpha``,
-    and ``b^-R`` stays far from overflow). What a block receives is
-    ``b^R * (e_before + S_R)`` of the previous block, and ``b^R * e_before``
-    is below double precision, so ``e_in = b^R * S_R`` of the previous block,
-    found by an equi-join. No key is ever gathered in one task.
+    and ``b^-R`` stays far from overflow). Unrolled, what a block receives is
+    the sum of ``b^(R*j) * S_R`` over the blocks ``j`` before it, the first of
+    which also holds the seed. Beyond ``_REACH`` blocks the factor is 0 in
+    double precision, whatever the prices, so each block hands its share to
+    that many later ones. No key is ever gathered in one task.
     """
     keys = list(keys)
     a, b = float(alpha), 1.0 - float(alpha)
     x = F.col(value)
+    if a <= 0.0:
+        first = (df.where(x.isNotNull()).groupBy(*keys)
+                 .agg(F.min(order).alias("_t0"), F.min_by(x, order).alias("_x0")))
+        return (join_on_keys(df, first, keys, "left")
+                .withColumn(name, F.when(F.col(order) >= F.col("_t0"), F.col("_x0"))).drop("_t0", "_x0"))
     if b <= 0.0:
         ranked = ordered_rank(df, keys, order, block=time_block, name="_r")
         return _running_last(ranked, keys, x, name)
@@ -144,11 +150,12 @@ def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
     blk = (blk.withColumn("_s", F.coalesce(F.sum(term).over(upto), F.lit(0.0)))
            .withColumn("_f0", F.first(x, ignorenulls=True).over(upto)))
     summary = (blk.where(F.col("_b").isNotNull()).groupBy(*keys, "_b")
-               .agg(F.sum(term).alias("_stot")))
-    # Value handed to the next block: b^R * S_R (the older part is below
-    # double precision). The first block is seeded by its own first value.
-    handed = summary.select(*keys, (F.col("_b") + 1).alias("_b"),
-                            (F.pow(F.lit(b), F.lit(rows)) * F.col("_stot")).alias("_ein"))
+               .agg((F.sum(term) + F.when(F.col("_b") == 0, F.min_by(x, F.when(x.isNotNull(), F.col(order))))
+                     .otherwise(0.0)).alias("_stot")))
+    handed = (summary.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(_REACH))))
+              .select(*keys, (F.col("_b") + F.col("_j")).alias("_b"),
+                      (F.pow(F.lit(b), F.lit(rows) * F.col("_j")) * F.col("_stot")).alias("_part"))
+              .groupBy(*keys, "_b").agg(F.sum("_part").alias("_ein")))
     joined = join_on_keys(blk, handed, [*keys, "_b"], "left")
     e0 = F.when(F.col("_b") == 0, F.col("_f0")).otherwise(F.col("_ein"))
     result = F.when(F.col("_b").isNotNull(), F.pow(F.lit(b), F.col("_k")) * (e0 + F.col("_s")))

@@ -69,7 +69,7 @@ def interval_us(interval: str | int) -> int:
         return interval
     total = 0
     parts = re.findall(r"(\d+)\s*([a-zA-Z]+)", interval)
-    if not parts:
+    if not re.fullmatch(r"\s*(\d+\s*[a-zA-Z]+\s*)+", interval):
         raise ValueError(f"not an interval: {interval!r}")
     for num, unit in parts:
         unit = unit.lower().rstrip("s")
@@ -302,12 +302,12 @@ def window_stats(df: DataFrame, keys: Sequence[str] = (), *, ts: str = "ts",
     """
     order = list(order) if order else [ts, price]
     size_us, slide_us = interval_us(size), interval_us(slide)
+    if distinct_by and not df.isStreaming and size_us % slide_us:
+        df = df.dropDuplicates([*keys, distinct_by])
     if df.isStreaming or size_us % slide_us:
         return _stream_window_stats(df, keys, ts=ts, price=price, order=order,
                                     size_us=size_us, slide_us=slide_us, alpha=alpha,
                                     with_ewma=with_ewma, with_closes=with_closes)
-    if distinct_by and (df.isStreaming or size_us % slide_us):
-        df = df.dropDuplicates([distinct_by])
     panes = pane_summaries(df, keys, ts=ts, price=price, order=order, slide_us=slide_us,
                            alpha=alpha, with_ewma=with_ewma, with_closes=with_closes,
                            distinct_by=distinct_by, collapse_copies=collapse_copies,

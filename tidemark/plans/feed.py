@@ -106,8 +106,10 @@ def bar_feed_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "mean_delay_seconds", "max_delay_seconds", "late")
 
 
-def ohlcv_rollup(spark: SparkSession, tables_dir: str, interval: str = "60 minutes") -> DataFrame:
-    """Roll the latest one-minute bars (with a close) up to coarser bars."""
+def ohlcv_rollup(spark: SparkSession, tables_dir: str, interval: str | int = "60 minutes") -> DataFrame:
+    """Roll the latest one-minute bars (with a close) up to coarser bars; a
+    number is an interval in minutes."""
+    interval = f"{interval} minutes" if isinstance(interval, int) else interval
     bars = latest_bars(spark, tables_dir).where(F.col("close").isNotNull())
     return B.rollup_bars(bars, ["symbol"], interval=interval, ts="datetime").select(
         "symbol", "bar_start", "open", "high", "low", "close", "volume", "bars")

@@ -69,7 +69,7 @@ def raw_history_merge(spark: SparkSession, tables_dir: str, table_root: str | No
     returns the table's content after the merge."""
     root = table_root or work_dir(spark, "bar-history")
     bars = H.history_bars(_history_lines(spark, tables_dir))
-    merge_history_batch(spark, root, bars, batch="all-files")
+    merge_history_batch(spark, root, bars, batch=snapshots.new_batch("files"))
     return snapshots.read_current(spark, root).select(*MERGED_COLUMNS)
 
 
@@ -93,6 +93,6 @@ def bar_history_upsert(spark: SparkSession, tables_dir: str, table_root: str | N
     feed = time_slices(feed, batches)
     for batch in range(batches):
         rows = feed.where(F.col("run") == batch).select(*HISTORY_TABLE_COLUMNS)
-        snapshots.upsert(spark, root, rows, f"arrivals-{batch}", ["symbol", "datetime"],
+        snapshots.upsert(spark, root, rows, snapshots.new_batch("arrivals"), ["symbol", "datetime"],
                          ["arrived_at", "delivery_id"])
     return snapshots.read_current(spark, root).select(*HISTORY_TABLE_COLUMNS)

@@ -68,7 +68,7 @@ def results_table_upsert(spark: SparkSession, tables_dir: str, table_root: str |
     files = time_slices(files, batches, col="modified_at")
     for batch in range(batches):
         part = files.where(F.col("run") == batch).drop("run")
-        upsert_result_batch(spark, root, part, lines, f"parts-{batch}")
+        upsert_result_batch(spark, root, part, lines, snapshots.new_batch("parts"))
     table = snapshots.read_current(spark, root)
     return table.select(*R.DEDUPED_COLUMNS, F.col("modified_at").alias("version_modified_at"))
 
@@ -84,7 +84,7 @@ def start_results_table_upsert(stream: DataFrame, table_root: str, checkpoint_pa
     def merge(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "size_bytes", "modified_at").distinct()
         lines = batch.select("path", "line_no", "line")
-        upsert_result_batch(spark, table_root, files, lines, f"stream-{batch_id}")
+        upsert_result_batch(spark, table_root, files, lines, f"{checkpoint_path}#{batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     if available_now:

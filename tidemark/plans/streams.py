@@ -49,6 +49,8 @@ def combined_detector_stream(spark: SparkSession, tables_dir: str, csv_layout: b
     _stage_feed(spark, tables_dir, f"{base}/feed")
     D.run_to_end(D.start_detector(spark, f"{base}/feed", f"{base}/out", f"{base}/checkpoint",
                                   available_now=True, csv_layout=csv_layout))
+    if csv_layout:  # the nine columns of the parts; they do not hold n_obs
+        return R.valid_file_rows(*read_result_folder(spark, f"{base}/out")).select("symbol", *D.CSV_RESULT_COLUMNS)
     like = D.detector_stream(D.delivered_bars(spark, f"{base}/feed"))
     return D.read_output(spark, f"{base}/out", like).select(*DETECT_OUTPUT)
 
@@ -169,6 +171,8 @@ def cutover_minute(spark: SparkSession, tables_dir: str):
     arrival times (one value)."""
     feed = read_bar_feed(spark, tables_dir, ["arrived_at"])
     lo, hi = feed.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
+    if lo is None:
+        return 0
     mid = (lo + hi) // 2
     return mid - mid % 60_000_000
 
@@ -190,7 +194,9 @@ def backfill_stream_handover(spark: SparkSession, tables_dir: str, cutover_us: i
         F.col("window_end") > bound)
     D.run_to_end(D.start_append(live, f"{base}/out/source=stream", f"{base}/checkpoint",
                                 available_now=True))
-    return spark.read.parquet(f"{base}/out").select(*DETECT_OUTPUT)
+    written = spark.read.schema(backfill.schema).parquet(f"{base}/out/source=backfill")
+    streamed = D.read_output(spark, f"{base}/out/source=stream", live)
+    return written.select(*DETECT_OUTPUT).unionByName(streamed.select(*DETECT_OUTPUT))
 
 
 _EVENT_BAR_SCHEMA = StructType([StructField("event_type", StringType()),

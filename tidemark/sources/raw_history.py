@@ -48,11 +48,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     same_width = F.size(fields) == F.size(names)
     first = F.try_element_at(fields, F.lit(1))
     is_new = F.lower("_header").startswith("price,")
+    time = F.try_to_timestamp(first, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     kind = (F.when(F.col("line_no") == F.col("_header_no"), F.lit("header"))
             .when(is_new & F.col("text").rlike(PREAMBLE_PATTERN), F.lit("preamble"))
-            .when(same_width & first.rlike(TIME_PATTERN), F.lit("data"))
+            .when(same_width & first.rlike(TIME_PATTERN) & time.isNotNull(), F.lit("data"))
             .otherwise(F.lit("bad")))
-    cols = [F.try_to_timestamp(first, F.lit("yyyy-MM-dd HH:mm:ssXXX")).alias("ts")]
+    cols = [time.alias("ts")]
     for header_name, col_name in FIELD_NAMES.items():
         pos = F.array_position(names, F.lit(header_name))
         value = F.when(same_width & (pos > 1), F.try_element_at(fields, pos.cast("int")))

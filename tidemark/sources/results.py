@@ -15,6 +15,8 @@ is_z_anomaly, upper_band, lower_band, is_band_anomaly``; times are UTC like
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,31 +88,42 @@ def _all(checks: list[Column]) -> Column:
     return out
 
 
-def read_result_folder(spark: SparkSession, folder: str | list[str]
+def _part_path(root: str, prefix: str = "") -> Column:
+    """Path, below ``root``, of the file a row is from, with its escapes undone.
+
+    A file's path is an encoded URI, and a partition folder escapes the signs
+    in its value once more (``symbol=%5EGSPC`` for ``^GSPC``).
+    """
+    def plain(c: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    below = F.substring_index(plain(F.col("_metadata.file_path")), urlparse(root).path + "/", -1)
+    return F.concat(F.lit(prefix), plain(below))
+
+
+def read_result_folder(spark: SparkSession, folder: str | list[str], prefix: str = ""
                        ) -> tuple[DataFrame, DataFrame]:
     """``(files, lines)`` of a result folder written by the detector, or the
     union (duplicates kept) of several folders.
 
-    Each part is read whole (parts are bounded by the sink's trigger) so that
-    line numbers are exact; paths are made relative to their folder.
+    Parts may lie flat or in ``symbol=...`` folders; ``path`` is relative to
+    the folder, led by the folder's number where several are read, so that
+    parts of the same name stay apart. Each part is read whole (parts are bounded by the
+    sink's trigger) so that line numbers are exact.
     """
     if not isinstance(folder, str):
-        pairs = [read_result_folder(spark, f) for f in folder]
+        pairs = [read_result_folder(spark, f, f"{i}:") for i, f in enumerate(folder)]
         files, lines = pairs[0]
         for f, ln in pairs[1:]:
             files, lines = files.unionByName(f), lines.unionByName(ln)
         return files, lines
     root = folder.rstrip("/")
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.csv").load(root)
-               .select("path", "length", "modificationTime"))
-    rel = F.regexp_extract(F.col("path"), r"(symbol=[^/]*/[^/]*)$", 1)
-    files = listing.select(rel.alias("path"), F.col("length").alias("size_bytes"),
-                           F.col("modificationTime").alias("modified_at"))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(root)
+             .select(_part_path(root, prefix).alias("path"), F.col("length").alias("size_bytes"),
+                     F.col("modificationTime").alias("modified_at")))
     text = (spark.read.format("text").option("wholetext", "true")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
-            .select(F.regexp_extract(F.col("_metadata.file_path"), r"(symbol=[^/]*/[^/]*)$", 1)
-                    .alias("path"), "value"))
+            .select(_part_path(root, prefix).alias("path"), "value"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = (text.where(F.length("value") > 0)
              .select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
@@ -125,8 +138,7 @@ def result_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     text = (spark.readStream.format("text").option("wholetext", "true")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
             .load(folder.rstrip("/"))
-            .select(F.regexp_extract(F.col("_metadata.file_path"), r"(symbol=[^/]*/[^/]*)$", 1)
-                    .alias("path"),
+            .select(_part_path(folder.rstrip("/")).alias("path"),
                     F.col("_metadata.file_size").alias("size_bytes"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     "value"))

@@ -90,12 +90,19 @@ def keep_latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> D
         *keys, *[F.col("_b")[c].alias(c) for c in others])
 
 
+def new_batch(kind: str) -> str:
+    """A batch name of its own, so that the rows are merged in any case."""
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
 def upsert(spark: SparkSession, root: str, batch_rows: DataFrame, batch: str,
            keys: Sequence[str], version_cols: Sequence[str],
            partition_by: Sequence[str] = ()) -> bool:
     """Merge ``batch_rows`` into the table: per key the greater ``version_cols`` wins.
 
-    Returns False when ``batch`` was already merged (nothing is written).
+    Returns False when ``batch`` was already merged (nothing is written). The
+    name must therefore stand for the same rows each time; :func:`new_batch`
+    names a batch whose rows may differ from run to run.
     Merging is commutative and idempotent, so batches may come in any order.
     """
     log = _commits(spark, root)

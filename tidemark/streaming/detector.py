@@ -167,13 +167,15 @@ def start_update_upsert(df: DataFrame, table_root: str, checkpoint_path: str, *,
                         keys: Sequence[str] = ("symbol", "window_start"),
                         available_now: bool = False) -> StreamingQuery:
     """Update mode merged into a keyed table: each batch's changed windows
-    replace their earlier versions. The table's commit log makes a replayed
-    batch a no-op."""
+    replace their earlier versions, also those of an earlier stream. The
+    table's commit log, which names a batch by checkpoint and number, makes a
+    replayed batch a no-op."""
     spark = df.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_batch", F.lit(batch_id))
-        snapshots.upsert(spark, table_root, rows, f"batch-{batch_id}", list(keys), ["_batch"])
+        newest = (snapshots.current_version(spark, table_root) or 0) + 1
+        rows = batch.withColumn("_batch", F.lit(newest).cast("long"))
+        snapshots.upsert(spark, table_root, rows, f"{checkpoint_path}#{batch_id}", list(keys), ["_batch"])
     writer = (df.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))
     return _trigger(writer, available_now, None).start()
