@@ -41,7 +41,7 @@ def test_odd_vectors(spark):
 
 
 def test_crowded_leaf_is_searched_in_parts(spark, monkeypatch):
-    monkeypatch.setattr("tidemark.llm.vector_search.PART", 50)
+    monkeypatch.setattr("tidemark.llm.vector_search.SHELF", 50)
     vectors = {i: [1.0, 2.0] if i % 3 else [float(i % 7), 1.0] for i in range(400)}
     out = {}
     for r in nearest(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"),

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
 
-#: Vectors compared with a query at once; larger leaves are searched in parts.
-PART = 20_000
+#: Vectors held together by one task.
+SHELF = 5_000
 
 
 class Node(NamedTuple):
@@ -82,16 +82,31 @@ def leaves_in_order(root: Node, query: np.ndarray) -> Iterator[int]:
             heapq.heappush(queue, (float(distance), tie, child))
 
 
-def best(ids: np.ndarray, x: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k rows with the largest inner product, ties to the smaller id."""
-    score = (x * query).sum(1)  # row by row alike, so that equal vectors tie
-    score[ids == query_id] = -np.inf
-    if len(ids) > k:
-        keep = score >= np.partition(score, len(ids) - k)[len(ids) - k]
-        ids, score = ids[keep], score[keep]
-    order = np.lexsort((ids, -score))[:k]
-    order = order[score[order] > -np.inf]
-    return ids[order], score[order]
+def best(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
+         seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query its k rows with the largest inner product, ties to the
+    smaller id: positions of the queries, positions of the rows, and scores.
+
+    ``seen`` tells which rows (columns) each query may return.
+    """
+    out = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+    for at in range(0, len(queries), 256):
+        rough = queries[at:at + 256] @ x.T
+        rough[query_ids[at:at + 256, None] == ids] = -np.inf
+        if seen is not None:
+            rough[~seen[at:at + 256]] = -np.inf
+        last = np.partition(rough, -k, 1)[:, -k] if len(ids) > k else np.full(len(rough), -np.inf)
+        # Matrix products of equal rows can differ in the last digits, so what
+        # comes near the last place is scored again, each row alike.
+        slack = 1e-9 * np.where(np.isfinite(rough), np.abs(rough), 0).max(1, initial=0)
+        q, row = np.nonzero((rough >= (last - slack)[:, None]) & (rough > -np.inf))
+        score = (x[row] * queries[at + q]).sum(1)
+        order = np.lexsort((ids[row], -score, q))
+        q, row, score = q[order], row[order], score[order]
+        place = np.arange(len(q)) - np.searchsorted(q, q)
+        keep = place < k
+        out.append((at + q[keep], row[keep], score[keep]))
+    return tuple(np.concatenate(c) for c in zip(*out))
 
 
 def _matrix(batch: pa.RecordBatch | pa.Table, name: str = "vector") -> np.ndarray:
@@ -101,7 +116,7 @@ def _matrix(batch: pa.RecordBatch | pa.Table, name: str = "vector") -> np.ndarra
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            leaf_rows: int = 250, sample: int = 20_000, calibration: int = 200, recall: float = 0.97) -> DataFrame:
+            leaf_rows: int = 250, sample: int = 20_000, calibration: int = 200, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest other vectors of every row for which ``is_query`` holds.
 
     Nearness is the inner product in double precision. Returns ``query_id``,
@@ -149,46 +164,59 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
             if not batch.num_rows:
                 continue
             ids, x, leaf = batch["id"].to_numpy(), _matrix(batch), batch["leaf"].to_numpy()
-            by_id = np.argsort(ids)
-            for q, v in zip(known, known_x):
-                near, score = best(ids, x, q, v, k)
-                place = by_id[np.searchsorted(ids, near, sorter=by_id)]
-                yield pa.record_batch({"query_id": np.full(len(near), q), "vec_id": near, "score": score,
-                                       "leaf": leaf[place]})
+            q, row, score = best(ids, x, known, known_x, k)
+            yield pa.record_batch({"query_id": known[q], "vec_id": ids[row], "score": score, "leaf": leaf[row]})
 
     true = top(filed.mapInArrow(exact, "query_id long, vec_id long, score double, leaf long"), k).toPandas()
     order = {int(q): {leaf: i for i, leaf in enumerate(leaves_in_order(root, np.append(v, 0)))}
              for q, v in zip(known, known_x)}
     places = np.sort([order[q][leaf] for q, leaf in zip(true["query_id"], true["leaf"])])
     visits = int(places[min(len(places) - 1, int(np.ceil(recall * len(places))))]) + 1 if len(places) else 1
-    # At most one row per leaf of the tree.
-    parts = np.ones(leaves, np.int64)
+    # Neighbouring leaves share a shelf; a leaf that overflows it fills several.
+    # There is at most one count per leaf of the tree.
+    counts = np.zeros(leaves, np.int64)
     for leaf, count in filed.groupBy("leaf").count().collect():
-        parts[leaf] = -(-count // PART)
+        counts[leaf] = count
+    shelves, parts, shelf, used = np.zeros(leaves, np.int64), np.ones(leaves, np.int64), 0, 0
+    for leaf, count in enumerate(counts):
+        if used and used + count > SHELF:
+            shelf, used = shelf + 1, 0
+        shelves[leaf], parts[leaf] = shelf, max(1, -(-count // SHELF))
+        shelf, used = (shelf + parts[leaf], 0) if parts[leaf] > 1 else (shelf, used + count)
+
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf, ids = batch["leaf"].to_numpy(), batch["id"].to_numpy()
+            yield pa.record_batch({"shelf": shelves[leaf] + ids % parts[leaf], "leaf": leaf, "id": ids,
+                                   "vector": batch["vector"]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for q, v, x in zip(batch["id"].to_pylist(), batch["vector"], _matrix(batch) if batch.num_rows else []):
-                seen = [leaf for leaf, _ in zip(leaves_in_order(root, np.append(x, 0)), range(visits))]
-                rows = [(leaf, part) for leaf in seen for part in range(parts[leaf])]
-                yield pa.record_batch({"leaf": pa.array([r[0] for r in rows], pa.int64()),
-                                       "part": pa.array([r[1] for r in rows], pa.int64()),
-                                       "id": pa.array([q] * len(rows), pa.int64()),
-                                       "vector": pa.array([v.as_py()] * len(rows), pa.list_(pa.float64()))})
+            rows = []
+            for q, v, x in zip(batch["id"].to_pylist(), batch["vector"].to_pylist(), _matrix(batch) if batch.num_rows else []):
+                asked: dict[int, list[int]] = {}
+                for leaf, _ in zip(leaves_in_order(root, np.append(x, 0)), range(visits)):
+                    for part in range(parts[leaf]):
+                        asked.setdefault(int(shelves[leaf]) + part, []).append(leaf)
+                rows += [(on, q, v, seen) for on, seen in asked.items()]
+            if rows:
+                types = pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=["shelf", "id", "vector", "leaves"])
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            ids, x = held["id"].to_numpy(), np.stack(held["vector"].to_numpy())
-            for q, v in zip(asked["id"], asked["vector"]):
-                near, score = best(ids, x, q, v, k)
-                out.append(pd.DataFrame({"query_id": q, "vec_id": near, "score": score}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    count = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), (F.col("leaf") + 1).cast("int")) if parts.max() > 1 else F.lit(1)
-    held = filed.select("leaf", F.pmod(F.xxhash64("id"), count).alias("part"), "id", "vector")
-    asked = filed.where("asks").select("id", "vector").mapInArrow(ask, "leaf long, part long, id long, vector array<double>")
-    found = asked.groupBy("leaf", "part").cogroup(held.groupBy("leaf", "part")).applyInPandas(
+        if not len(asked) or not len(held):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own, at = np.unique(held["leaf"], return_inverse=True)
+        seen = np.stack([np.isin(own, wanted) for wanted in asked["leaves"]])[:, at]
+        ids, queries = held["id"].to_numpy(), asked["id"].to_numpy()
+        q, row, score = best(ids, np.stack(held["vector"].to_numpy()), queries, np.stack(asked["vector"].to_numpy()), k, seen)
+        return pd.DataFrame({"query_id": queries[q], "vec_id": ids[row], "score": score})
+
+    held = filed.mapInArrow(shelve, "shelf long, leaf long, id long, vector array<double>")
+    asked = filed.where("asks").select("id", "vector").mapInArrow(
+        ask, "shelf long, id long, vector array<double>, leaves array<long>")
+    found = asked.groupBy("shelf").cogroup(held.groupBy("shelf")).applyInPandas(
         compare, "query_id long, vec_id long, score double")
     return top(found, k).select("query_id", "rank", "vec_id", "score")
 
