@@ -24,6 +24,7 @@ JOBS = {
     "market_wide_anomalies": ["window_end"],
     "top_anomalies_daily": ["trade_date", "rank"],
     "watchlist_signals": ["symbol"],
+    "suggestion_backtest": ["signal", "horizon_minutes"],
 }
 
 

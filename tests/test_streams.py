@@ -19,6 +19,7 @@ JOBS = {
     "event_stream_detect": ["event_type", "window_start"],
     "live_signal_stream": ["symbol"],
     "tick_bar_stream": ["symbol", "bar_start"],
+    "result_correction_job": ["symbol", "window_start"],
 }
 
 

@@ -191,3 +191,34 @@ def top_by_day(rows: DataFrame, k: int = 10) -> DataFrame:
         Window.partitionBy("trade_date").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
         "trade_date", "rank", "symbol", "window_end", "z_score", "latest_close")
+
+
+#: Signals that expect the price to rise or to fall; the others name no direction.
+RISING, FALLING = ("bullish", "undervalued"), ("bearish", "overbought")
+
+
+def signal_outcomes(signals: DataFrame, horizons_minutes: tuple[int, ...] = (5, 15, 60)) -> DataFrame:
+    """What the price did after each signal.
+
+    ``signals`` has a row per symbol and ``window_end`` with ``latest_close``,
+    ``trend``, ``band_signal`` and ``z_alert``. A row is compared with the
+    symbol's row exactly one horizon later, where both prices are above 0, and
+    counts once under each signal that it carries and under ``all``. A hit is
+    a change in the direction that the signal expects.
+    """
+    priced = signals.where(F.col("latest_close") > 0)
+    horizon = F.explode(F.array(*[F.lit(h) for h in horizons_minutes])).alias("horizon_minutes")
+    later = priced.select("symbol", "window_end", F.col("latest_close").alias("later"), horizon).withColumn(
+        "window_end", F.timestamp_micros(F.unix_micros("window_end") - F.col("horizon_minutes") * F.lit(60_000_000).cast("long")))
+    carried = F.array_compact(F.array("trend", "band_signal", F.when(F.col("z_alert").isNotNull(), "z_alert"),
+                                      F.lit("all")))
+    change = F.col("later") - F.col("latest_close")
+    rows = join_on_keys(priced, later, ["symbol", "window_end"]).select(
+        F.explode(carried).alias("signal"), "horizon_minutes", change.alias("change"), "latest_close")
+    signal = F.col("signal")
+    hit = F.when(signal.isin(*RISING), F.col("change") > 0).when(signal.isin(*FALLING), F.col("change") < 0)
+    return (rows.groupBy("signal", "horizon_minutes")
+            .agg(F.count(F.lit(1)).alias("windows"),
+                 F.avg(100 * F.col("change") / F.col("latest_close")).alias("mean_change_pct"),
+                 F.sum(hit.cast("bigint")).alias("hits"))
+            .withColumn("hit_rate", F.col("hits") / F.col("windows")))

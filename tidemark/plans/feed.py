@@ -177,7 +177,7 @@ def parameter_sweep(spark: SparkSession, tables_dir: str,
 
 
 def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str = "5 minutes",
-                    slide: str = "1 minute", block: str = "1 hour",
+                    slide: str = "1 minute", block: str = "1 second", span: str = "1 hour",
                     keys: list[str] | None = None) -> DataFrame:
     """Deliveries that arrive after the stream watermark closed a window
     holding them, as if the feed were processed one delivery at a time in
@@ -185,9 +185,10 @@ def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str =
 
     The watermark before a delivery is the greatest ``datetime`` of earlier
     deliveries minus ``lateness``. It is a running maximum over arrival order,
-    computed by arrival blocks: each block's maximum, a prefix over the short
-    list of blocks, and a running maximum inside each block. With ``keys``
-    (e.g. ``["symbol"]``) each key has its own watermark.
+    computed on three levels of arrival time: over the spans, over the blocks
+    of a span, and over the rows of a block, so that no task sorts more than a
+    block of the feed. With ``keys`` (e.g. ``["symbol"]``) each key has its own
+    watermark.
     """
     keys = list(keys or [])
     late_us, size_us, slide_us = (W.interval_us(lateness), W.interval_us(size),
@@ -198,11 +199,18 @@ def late_deliveries(feed: DataFrame, *, lateness: str = "2 minutes", size: str =
     cols = ["delivery_id", "symbol", "datetime", "arrived_at"]
     rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     rows = rows.withColumn("_blk", W.pane_start(F.col("arrived_at"), W.interval_us(block)))
-    blocks = rows.groupBy(*keys, "_blk").agg(F.max("datetime").alias("_bmax"))
-    # One row per arrival block (and key): a short table, scanned in order.
-    prefix = blocks.select(*keys, "_blk", F.max("_bmax").over(
-        Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"))
+    blocks = (rows.groupBy(*keys, "_blk").agg(F.max("datetime").alias("_bmax"))
+              .withColumn("_span", F.col("_blk") - F.pmod("_blk", F.lit(W.interval_us(span)))))
+    spans = blocks.groupBy(*keys, "_span").agg(F.max("_bmax").alias("_smax"))
+
+    def earlier(value: str, *group: str, by: str):
+        return F.max(value).over(Window.partitionBy(*group).orderBy(by)
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    # One row per span (and key): a short table, scanned in order.
+    spans = spans.select(*keys, "_span", earlier("_smax", *keys, by="_span").alias("_spans_before"))
+    prefix = (blocks.withColumn("_blocks_before", earlier("_bmax", *keys, "_span", by="_blk"))
+              .join(spans, [*keys, "_span"])
+              .select(*keys, "_blk", F.greatest("_blocks_before", "_spans_before").alias("_before")))
     inside = Window.partitionBy(*keys, "_blk").orderBy("arrived_at", "delivery_id").rowsBetween(
         Window.unboundedPreceding, -1)
     rows = rows.withColumn("_seen", F.max("datetime").over(inside)).join(prefix, [*keys, "_blk"])

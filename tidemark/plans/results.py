@@ -170,3 +170,9 @@ def watchlist_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = (watched.join(listed, "symbol", "left").join(current, "symbol", "left")
            .withColumn("listed", F.coalesce("listed", F.lit(False))))
     return out.select("symbol", "listed", "watchers", "window_end", *SIGNAL_COLUMNS)
+
+
+def suggestion_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signal and horizon, the mean price change that followed and how
+    often the signal was right."""
+    return R.signal_outcomes(with_signals(deduped(spark, tables_dir)))

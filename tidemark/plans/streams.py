@@ -18,6 +18,7 @@ from tidemark.operators import results as R
 from tidemark.operators import windows as W
 from tidemark.operators.scan import time_slices
 from tidemark.plans.events import hourly_event_bars
+from tidemark.plans.feed import detect_windows_batch
 from tidemark.plans.results import result_tables
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import snapshots
@@ -158,7 +159,7 @@ def bar_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "bar-dedupe")
     _stage_feed(spark, tables_dir, f"{base}/feed")
     stream = D.delivered_bars(spark, f"{base}/feed")
-    unique = T.drop_repeated(stream, "delivery_id", "datetime")
+    unique = T.drop_repeated(stream, "delivery_id", "arrived_at")
     D.run_to_end(D.start_append(unique, f"{base}/out", f"{base}/checkpoint", partition_by=(),
                                 available_now=True))
     return D.read_output(spark, f"{base}/out", unique).select(
@@ -269,3 +270,46 @@ def tick_bar_detect_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     det = T.tick_detector_stream(T.tick_stream(spark, f"{base}/feed"))
     D.run_to_end(D.start_append(det, f"{base}/out", f"{base}/checkpoint", available_now=True))
     return D.read_output(spark, f"{base}/out", det).select(*DETECT_OUTPUT)
+
+
+CORRECTED = ["n_obs", "latest_close", "ewma", "z_score", "is_z_anomaly", "is_band_anomaly"]
+
+
+def correct_windows(spark: SparkSession, table_root: str, correct: DataFrame) -> DataFrame:
+    """Bring a keyed result table in line with ``correct`` detector windows.
+
+    Every window that differs in any column is merged into the table. Returns
+    the windows that were missing (``added``) or had another number of prices
+    or latest price (``changed``), with their old values; a second run over
+    the same windows finds none.
+    """
+    stored = snapshots.read_current(spark, table_root)
+    old = stored.select("symbol", "window_start", F.struct(*stored.columns).alias("_old"))
+    pairs = correct.join(old, ["symbol", "window_start"], "left")
+
+    def differs(columns: list[str]):
+        same = F.lit(True)
+        for c in columns:
+            same = same & F.col(c).eqNullSafe(F.col("_old")[c])
+        return ~same
+    version = (snapshots.current_version(spark, table_root) or 0) + 1
+    wrong = pairs.where(F.col("_old").isNull() | differs(DETECT_OUTPUT))
+    snapshots.upsert(spark, table_root, wrong.select(*DETECT_OUTPUT, F.lit(version).cast("long").alias("_batch")),
+                     snapshots.new_batch("correction"), ["symbol", "window_start"], ["_batch"])
+    change = F.when(F.col("_old").isNull(), "added").when(differs(["n_obs", "latest_close"]), "changed")
+    both = [c for name in CORRECTED for c in (F.col("_old")[name].alias(f"old_{name}"), F.col(name))]
+    return (pairs.withColumn("change", change).where("change is not null")
+            .select("symbol", "window_start", "window_end", "change", *both))
+
+
+def result_correction_job(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """After the day, correct the stream's windows for repeated, revised and
+    late bars; returns what was wrong or missing. A table that exists already
+    is corrected as it is, a new one first takes the stream's windows."""
+    root = table_root or work_dir(spark, "corrected")
+    if snapshots.current_version(spark, root) is None:
+        first = combined_detector_stream(spark, tables_dir).withColumn("_batch", F.lit(1).cast("long"))
+        snapshots.commit(spark, first, root, "stream")
+    path = work_dir(spark, "correct-windows")
+    detect_windows_batch(spark, tables_dir).write.parquet(path)
+    return correct_windows(spark, root, spark.read.parquet(path))

@@ -8,6 +8,7 @@ microseconds and an offset so they round-trip exactly; NULL is an empty field.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -47,6 +48,56 @@ def read_bars(spark: SparkSession, path: str, *, streaming: bool = False,
     return reader.csv(path)
 
 
+def bar_file_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of the bar files under ``path``, as their header orders them.
+
+    Names are matched regardless of case, spaces and underscores, so ``Adj
+    Close`` is ``adj_close``; times are read as text, since layouts write them
+    differently. An unknown header is an error. Without any file yet, the
+    delivery layout is expected.
+    """
+    try:
+        header = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
+                  .csv(path).columns)
+    except AnalysisException:
+        header = []
+    known = {_plain(f.name): f for f in DELIVERY_SCHEMA}
+    if header and not {"datetime", "close"} <= {*map(_plain, header)} <= {*known}:
+        raise ValueError(f"not a bar file header: {', '.join(header)}")
+    return StructType([StructField(c, StringType() if known[_plain(c)].dataType == TimestampType()
+                                   else known[_plain(c)].dataType) for c in header or DELIVERY_SCHEMA.names])
+
+
+def _plain(name: str) -> str:
+    return name.lower().replace(" ", "").replace("_", "")
+
+
+def stream_bars(spark: SparkSession, path: str, *, symbol: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bar files of any known layout as a stream with the delivery columns.
+
+    Columns are bound by the header's names; a later file with another header
+    fails the stream. Columns that the files lack are NULL; ``symbol`` names
+    the series where the files do not.
+    """
+    schema = bar_file_schema(spark, path)
+    reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    held = {_plain(c): F.col(f"`{c}`") for c in schema.names}
+    if "symbol" not in held:
+        if symbol is None:
+            raise ValueError("the bar files name no symbol: pass one")
+        held["symbol"] = F.lit(symbol)
+
+    def column(field: StructField):
+        c = held.get(_plain(field.name), F.lit(None))
+        c = F.try_to_timestamp(c) if field.dataType == TimestampType() else c.cast(field.dataType)
+        return c.alias(field.name)
+    return reader.csv(path).select(*map(column, DELIVERY_SCHEMA))
+
+
 def write_bar_slices(bars: DataFrame, path: str, unit: str = "day") -> None:
     """Write bars as one folder per UTC ``slice_date`` of headered CSV files.
 

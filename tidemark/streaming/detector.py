@@ -15,7 +15,7 @@ keyed table (see :func:`start_update_upsert`).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tidemark.functions.cleaning import clean_symbol, nan_to_null
 from tidemark.functions.signals import with_signals
 from tidemark.operators import windows as W
 from tidemark.sources import snapshots
-from tidemark.sources.bar_files import DELIVERY_SCHEMA, read_bars
+from tidemark.sources.bar_files import stream_bars
 
 # The nine columns of the headerless CSV result layout, in order.
 CSV_RESULT_COLUMNS = ["window_start", "window_end", "latest_close", "ewma", "z_score",
@@ -33,11 +33,11 @@ CSV_RESULT_COLUMNS = ["window_start", "window_end", "latest_close", "ewma", "z_s
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def delivered_bars(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
-    """A stream of delivered bar files: symbol trimmed and upper-cased, NaN as NULL."""
-    raw = read_bars(spark, path, streaming=True, schema=DELIVERY_SCHEMA,
-                    max_files_per_trigger=max_files_per_trigger)
+def delivered_bars(spark: SparkSession, path: str, *, symbol: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of bar files of any known layout: symbol trimmed and
+    upper-cased, NaN as NULL (see :func:`tidemark.sources.bar_files.stream_bars`)."""
+    raw = stream_bars(spark, path, symbol=symbol, max_files_per_trigger=max_files_per_trigger)
     values = ["open", "high", "low", "close", "adj_close", "volume"]
     return raw.select("delivery_id", clean_symbol(F.col("symbol")).alias("symbol"), "datetime",
                       *[nan_to_null(F.col(c)).alias(c) for c in values], "arrived_at")
@@ -99,10 +99,12 @@ def read_output(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def start_detector(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
-                   *, csv_layout: bool = False, available_now: bool = False,
+                   *, symbol: str | None = None, max_files_per_trigger: int | None = None,
+                   csv_layout: bool = False, available_now: bool = False,
                    trigger_interval: str | None = None, **params) -> StreamingQuery:
     """The main job: bar files in, closed detector windows appended out."""
-    stream = detector_stream(delivered_bars(spark, input_path), **params)
+    stream = detector_stream(delivered_bars(spark, input_path, symbol=symbol,
+                                            max_files_per_trigger=max_files_per_trigger), **params)
     return start_append(stream, output_path, checkpoint_path, csv_layout=csv_layout,
                         available_now=available_now, trigger_interval=trigger_interval)
 
@@ -118,10 +120,12 @@ def alerts_stream(bars: DataFrame, **params) -> DataFrame:
 
 
 def start_alerts(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
-                 *, available_now: bool = False, **params) -> StreamingQuery:
+                 *, symbol: str | None = None, max_files_per_trigger: int | None = None,
+                 available_now: bool = False, **params) -> StreamingQuery:
     """Closed windows where a flag fires, with their suggestion, each sent once
     (append mode with a checkpoint)."""
-    alerts = alerts_stream(delivered_bars(spark, input_path), **params)
+    alerts = alerts_stream(delivered_bars(spark, input_path, symbol=symbol,
+                                          max_files_per_trigger=max_files_per_trigger), **params)
     return start_append(alerts, output_path, checkpoint_path, available_now=available_now)
 
 
@@ -189,12 +193,3 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     err = query.exception()
     if err is not None:
         raise err
-
-
-def run_batches(make_query: Callable[[], StreamingQuery], stage: Callable[[str], None],
-                batches: Sequence[str]) -> None:
-    """Stage each batch of input, then run the query to the end on the same
-    checkpoint: one restart per batch."""
-    for b in batches:
-        stage(b)
-        run_to_end(make_query())

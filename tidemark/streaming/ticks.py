@@ -1,9 +1,10 @@
 """Tick streams: deduplicated trades, closed one-minute bars, and the detector
 chained on those bars in the same query.
 
-Repeated ticks are dropped with ``dropDuplicatesWithinWatermark``, which keeps
-a tick id only while the watermark needs it. Bars are a watermarked window
-aggregate in append mode, so a bar is emitted once its minute has closed; the
+Repeated ticks are merged by an aggregate per tick and minute, so a tick id is
+kept only until its minute closes, and a late tick counts while its minute is
+open. Bars are a second watermarked window aggregate over those ticks in append
+mode, so a bar is emitted once its minute has closed; the
 detector then windows the emitted bars by their event time
 (``window_time`` of the bar, its last microsecond), which puts each bar in the
 same sliding windows as its start.
@@ -39,9 +40,14 @@ def tick_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.parquet(folder)
 
 
-def drop_repeated(stream: DataFrame, key: str, ts: str, lateness: str = "2 minutes") -> DataFrame:
-    """Pass the first row of each ``key``; repeats are dropped while the
-    watermark (greatest ``ts`` minus ``lateness``) still needs the key."""
+def drop_repeated(stream: DataFrame, key: str, ts: str, lateness: str = "10 minutes") -> DataFrame:
+    """Pass the first row of each ``key``; repeats are dropped.
+
+    Keys are remembered until the watermark (greatest ``ts`` minus
+    ``lateness``) passes them. ``ts`` should be the arrival time: a row whose
+    ``ts`` lies behind the watermark is dropped, which by arrival time can
+    only be a copy, but by event time may be a late first delivery.
+    """
     return stream.withWatermark(ts, lateness).dropDuplicatesWithinWatermark([key])
 
 
@@ -51,11 +57,12 @@ def tick_bars_stream(ticks: DataFrame, lateness: str = "2 minutes",
     price and size rules are dropped, repeated tick ids dropped, and a bar is
     emitted once the watermark passes its end. Adds ``_t``, the bar's event
     time for a downstream window."""
-    timed = ticks.withWatermark("ts", lateness)
-    usable = timed.where(tick_reason(F.col("price"), F.col("size")).isNull())
-    unique = usable.dropDuplicatesWithinWatermark(["tick_id"])
+    usable = ticks.where(tick_reason(F.col("price"), F.col("size")).isNull()).withWatermark("ts", lateness)
+    # Copies of a tick are equal in every column, so any of their values will do.
+    unique = usable.groupBy("symbol", F.window("ts", interval).alias("_m"), "tick_id").agg(
+        F.min("ts").alias("ts"), F.min("price").alias("price"), F.min("size").alias("size"))
     order = F.struct("ts", "tick_id")
-    bars = unique.groupBy("symbol", F.window("ts", interval).alias("_w")).agg(
+    bars = unique.groupBy("symbol", F.window(F.window_time("_m"), interval).alias("_w")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.max_by("price", order).alias("close"),
         F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades"))
