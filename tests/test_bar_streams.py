@@ -3,13 +3,16 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same
 from tidemark.__main__ import main
-from tidemark.plans import feed, streams
+from tidemark.operators import windows as W
+from tidemark.plans import feed, history, streams
 from tidemark.plans.feed import late_deliveries
 from tidemark.sources import snapshots
-from tidemark.sources.bar_files import write_bar_slices
+from tidemark.sources.bar_files import BAR_SCHEMA, write_bar_slices
+from tidemark.sources.bar_files import write_plain_bars as write_plain_bar_folders
 from tidemark.streaming import detector as D
 from tidemark.streaming import ticks as T
 
@@ -108,3 +111,27 @@ def test_second_correction_finds_nothing(spark, sf0001, tmp_path):
     assert streams.result_correction_job(spark, sf0001, root).count() == 0
     table = snapshots.read_current(spark, root).drop("_batch").toPandas()
     assert_same(table, feed.detect_windows_batch(spark, sf0001).toPandas(), ["symbol", "window_start"], tol=0)
+
+
+def test_history_replay_equals_the_batch_detector(spark, sf0001):
+    got = streams.history_replay_job(spark, sf0001).toPandas()
+    bars = history.raw_history_merge(spark, sf0001)
+    end = bars.agg({"ts": "max"}).first()[0] - dt.timedelta(minutes=2)
+    want = W.detect(bars, ["symbol"], ts="ts", price="close", order=["ts"]).where(F.col("window_end") <= F.lit(end))
+    want = want.select("symbol", *W.DETECT_COLUMNS).toPandas()
+    assert len(want) > 100
+    # pandas' recursive average takes a gap as no step, as the smoothed line does.
+    want = want.sort_values(["symbol", "window_end"])
+    smooth = want.groupby("symbol")["latest_close"].transform(
+        lambda s: s.astype(float).ewm(alpha=0.3, adjust=False, ignore_na=True).mean())
+    assert_same(got, want.assign(ewma_slow=smooth), ["symbol", "window_start"])
+
+
+def test_folders_name_the_series_of_plain_files(spark, tmp_path):
+    bars = spark.createDataFrame([("^GSPC", minute(m), 1.0, 1.0, 1.0, float(m), 1.0, 5.0) for m in range(10)],
+                                 BAR_SCHEMA)
+    write_plain_bar_folders(bars, str(tmp_path / "in"))
+    windows = D.detector_stream(D.delivered_bars(spark, str(tmp_path / "in")))
+    D.run_to_end(D.start_append(windows, str(tmp_path / "out"), str(tmp_path / "ck"), partition_by=(),
+                                available_now=True))
+    assert {r.symbol for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"^GSPC"}

@@ -64,3 +64,22 @@ def test_upsert_replay_and_order_do_not_matter(spark, sf001, tmp_path):
     one = snapshots.read_current(spark, r1).toPandas()
     two = snapshots.read_current(spark, r2).toPandas()
     assert_same(one[cols], two[cols], ["symbol", "datetime"], tol=0)
+
+
+def test_small_batches_leave_the_table_as_it_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGE_AFTER", 2)
+    root, want = str(tmp_path / "t"), {}
+    sizes = []
+    for version in range(1, 7):
+        rows = [(k, version, f"{k}@{version}") for k in ([*range(50)] if version == 1 else [version, 100 + version])]
+        want |= {k: text for k, _, text in rows}
+        batch = spark.createDataFrame(rows, "k long, v long, said string")
+        assert snapshots.upsert(spark, root, batch, f"b{version}", ["k"], ["v"])
+        assert not snapshots.upsert(spark, root, batch, f"b{version}", ["k"], ["v"])
+        assert {r.k: r.said for r in snapshots.read_current(spark, root).collect()} == want
+        part, = (tmp_path / "t").glob(f"v={version:012d}-*")
+        sizes.append(spark.read.parquet(str(part)).count())
+    assert sizes == [50, 2, 2, 53, 2, 2]
+    # An older version of a row changes nothing.
+    snapshots.upsert(spark, root, spark.createDataFrame([(6, 0, "old")], "k long, v long, said string"), "late", ["k"], ["v"])
+    assert {r.k: r.said for r in snapshots.read_current(spark, root).collect()} == want

@@ -19,10 +19,11 @@ from tidemark.operators import windows as W
 from tidemark.operators.scan import time_slices
 from tidemark.plans.events import hourly_event_bars
 from tidemark.plans.feed import detect_windows_batch
+from tidemark.plans.history import raw_history_merge
 from tidemark.plans.results import result_tables
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import snapshots
-from tidemark.sources.bar_files import CSV_OPTIONS, write_deliveries
+from tidemark.sources.bar_files import CSV_OPTIONS, write_deliveries, write_plain_bars
 from tidemark.sources.results import read_result_folder
 from tidemark.sources.tables import read_bar_feed, read_table
 from tidemark.streaming import detector as D
@@ -56,6 +57,18 @@ def combined_detector_stream(spark: SparkSession, tables_dir: str, csv_layout: b
     return D.read_output(spark, f"{base}/out", like).select(*DETECT_OUTPUT)
 
 
+def history_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run from downloads to chart data: the merged provider history
+    is written as plain bar files, the main job reads them as a stream, and
+    its closed windows get the smoothed price line."""
+    base = work_dir(spark, "history-replay")
+    write_plain_bars(raw_history_merge(spark, tables_dir).withColumnRenamed("ts", "datetime"), f"{base}/bars")
+    D.run_to_end(D.start_detector(spark, f"{base}/bars", f"{base}/out", f"{base}/checkpoint", available_now=True))
+    like = D.detector_stream(D.delivered_bars(spark, f"{base}/bars"))
+    windows = D.read_output(spark, f"{base}/out", like).select(*DETECT_OUTPUT)
+    return R.with_series_ewma(windows).select(*DETECT_OUTPUT, "ewma_slow")
+
+
 def detector_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main job writing its headerless nine-column CSV parts, read back
     with the result-folder reader (clean parts only): the round trip between

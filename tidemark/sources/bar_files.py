@@ -9,10 +9,12 @@ microseconds and an offset so they round-trip exactly; NULL is an empty field.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from tidemark.sources.tables import url_decoded
+
 BAR_SCHEMA = StructType([
     StructField("symbol", StringType()),
     StructField("datetime", TimestampType()),
@@ -72,13 +74,21 @@ def _plain(name: str) -> str:
     return name.lower().replace(" ", "").replace("_", "")
 
 
+def _folder_symbol() -> Column:
+    """The series that a file's ``symbol=...`` folder names."""
+    path = F.col("_metadata.file_path")
+    name = url_decoded(url_decoded(F.regexp_extract(path, "/symbol=([^/]+)/", 1)))
+    return F.when(name != "", name).otherwise(F.raise_error(F.concat(F.lit("no symbol given for bar file "), path)))
+
+
 def stream_bars(spark: SparkSession, path: str, *, symbol: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Bar files of any known layout as a stream with the delivery columns.
 
     Columns are bound by the header's names; a later file with another header
-    fails the stream. Columns that the files lack are NULL; ``symbol`` names
-    the series where the files do not.
+    fails the stream. Columns that the files lack are NULL. Where the files
+    name no series, ``symbol`` does, or else their ``symbol=...`` folder; a
+    file with neither fails the stream.
     """
     schema = bar_file_schema(spark, path)
     reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
@@ -87,9 +97,7 @@ def stream_bars(spark: SparkSession, path: str, *, symbol: str | None = None,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     held = {_plain(c): F.col(f"`{c}`") for c in schema.names}
     if "symbol" not in held:
-        if symbol is None:
-            raise ValueError("the bar files name no symbol: pass one")
-        held["symbol"] = F.lit(symbol)
+        held["symbol"] = F.lit(symbol) if symbol is not None else _folder_symbol()
 
     def column(field: StructField):
         c = held.get(_plain(field.name), F.lit(None))
@@ -114,6 +122,17 @@ def write_bar_slices(bars: DataFrame, path: str, unit: str = "day") -> None:
         .write.partitionBy("slice_date").options(**CSV_OPTIONS).csv(path))
 
 
+def write_plain_bars(bars: DataFrame, path: str) -> None:
+    """Write bars in the layout of a provider's download, headed ``Datetime,
+    Open, High, Low, Close, Adj Close, Volume``: one ``symbol=...`` folder per
+    series, with a file per UTC day, sorted by time."""
+    names = {"datetime": "Datetime", "open": "Open", "high": "High", "low": "Low", "close": "Close",
+             "adj_close": "Adj Close", "volume": "Volume"}
+    (bars.repartition("symbol", F.to_date("datetime")).sortWithinPartitions("symbol", "datetime")
+         .select("symbol", *[F.col(c).alias(name) for c, name in names.items()])
+         .write.partitionBy("symbol").options(**CSV_OPTIONS).csv(path))
+
+
 def read_bar_slices(spark: SparkSession, path: str) -> DataFrame:
     """Read back :func:`write_bar_slices` output with its ``slice_date``."""
     df = spark.read.schema(BAR_SCHEMA).options(**CSV_OPTIONS).csv(path)

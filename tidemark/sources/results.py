@@ -20,6 +20,8 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import url_decoded
+
 # Field names of a result line, by position.
 RESULT_FIELDS = ["window_start", "window_end", "latest_close", "ewma", "z_score",
                  "is_z_anomaly", "upper_band", "lower_band", "is_band_anomaly"]
@@ -94,10 +96,8 @@ def _part_path(root: str, prefix: str = "") -> Column:
     A file's path is an encoded URI, and a partition folder escapes the signs
     in its value once more (``symbol=%5EGSPC`` for ``^GSPC``).
     """
-    def plain(c: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
-    below = F.substring_index(plain(F.col("_metadata.file_path")), urlparse(root).path + "/", -1)
-    return F.concat(F.lit(prefix), plain(below))
+    below = F.substring_index(url_decoded(F.col("_metadata.file_path")), urlparse(root).path + "/", -1)
+    return F.concat(F.lit(prefix), url_decoded(below))
 
 
 def read_result_folder(spark: SparkSession, folder: str | list[str], prefix: str = ""

@@ -1,14 +1,17 @@
-"""Keyed tables kept as committed Parquet snapshots, and batch outputs.
-
-An upsert job reads the current snapshot, merges a batch into it and writes
-the result to a new folder of its own (``v=<version>-<id>``); only then does
-it append one row ``(version, batch, path)`` to the table's ``commits`` log.
-Readers take the folder of the greatest committed version, so they never see
-a half-written snapshot, and a batch whose id is already in the log is
-skipped, so replaying a batch after a failure changes nothing. Nothing is
-ever overwritten or deleted: a failed attempt leaves an unreferenced folder.
-Where a table format with ``MERGE`` (Delta Lake, Iceberg) is available it
-takes this role.
+"""Keyed tables kept as committed Parquet folders, and batch outputs.
+
+An upsert writes its batch to a new folder (``v=<version>-<id>``) and only
+then appends a row to the table's ``commits`` log. The table is the last whole
+snapshot with the batches logged since; readers keep the newest row of each
+key. After ``MERGE_AFTER`` batches an upsert writes a whole snapshot again, so
+a small batch into a large table usually costs no more than itself, and a
+reader never meets more than a few folders.
+
+Readers never see a half-written folder, and a batch whose id is already in
+the log is skipped, so replaying a batch after a failure changes nothing.
+Nothing is ever overwritten or deleted: a failed attempt leaves an
+unreferenced folder. Where a table format with ``MERGE`` (Delta Lake, Iceberg)
+is available it takes this role.
 
 Streaming jobs that write one output per micro-batch use the same idea
 (:func:`write_batch`, :func:`read_batches`): each batch's rows go to a new
@@ -21,62 +24,80 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _log(spark: SparkSession, path: str) -> DataFrame | None:
+#: Batches that lie beside the last whole snapshot before they are merged into it.
+MERGE_AFTER = 16
+#: ``keys`` and ``newest`` say how a batch is merged; they are NULL for a whole snapshot.
+_COMMITS = "version long, batch string, path string, keys array<string>, newest array<string>"
+
+
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    return _log(spark, f"{root}/commits")
+def _parts(spark: SparkSession, root: str) -> list[Row]:
+    """The commits that make up the table, oldest first: a whole snapshot and
+    the batches since."""
+    log = _log(spark, f"{root}/commits", _COMMITS)
+    if log is None:
+        return []
+    parts = []
+    for row in log.orderBy(F.col("version").desc()).limit(MERGE_AFTER + 1).collect():
+        parts.insert(0, row)
+        if row.keys is None:
+            break
+    return parts
 
 
-def _current(spark: SparkSession, root: str) -> tuple[int | None, str | None]:
-    """Version and folder of the latest committed snapshot (one log row)."""
-    log = _commits(spark, root)
-    if log is None:
-        return None, None
-    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-    return (None, None) if row is None else (int(row[0]), row[1])
+def _table(spark: SparkSession, parts: list[Row]) -> DataFrame:
+    whole = spark.read.parquet(parts[0].path)
+    if len(parts) == 1:
+        return whole
+    later = spark.read.parquet(*[p.path for p in parts[1:]])
+    rows = whole.select(*later.columns).unionByName(later)
+    return keep_latest(rows, parts[-1].keys, parts[-1].newest).select(*later.columns)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    return _current(spark, root)[0]
+    parts = _parts(spark, root)
+    return parts[-1].version if parts else None
 
 
-def committed_batches(spark: SparkSession, root: str) -> set[str]:
-    """Ids of the batches already merged (a short log: one row per commit)."""
-    log = _commits(spark, root)
-    if log is None:
-        return set()
-    return {r[0] for r in log.select("batch").distinct().collect()}
+def is_committed(spark: SparkSession, root: str, batch: str) -> bool:
+    """Whether a batch of this name was merged."""
+    log = _log(spark, f"{root}/commits", _COMMITS)
+    return log is not None and not log.where(F.col("batch") == batch).isEmpty()
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None
                  ) -> DataFrame | None:
-    """The latest committed snapshot, or None (or an empty frame of ``schema``)."""
-    _, path = _current(spark, root)
-    if path is None:
+    """The table as last committed, or None (or an empty frame of ``schema``)."""
+    parts = _parts(spark, root)
+    if not parts:
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(path)
+    return _table(spark, parts)
 
 
 def commit(spark: SparkSession, df: DataFrame, root: str, batch: str,
-           partition_by: Sequence[str] = (), version: int | None = None) -> int:
-    """Write ``df`` as the next snapshot in a new folder and log it."""
+           partition_by: Sequence[str] = (), version: int | None = None,
+           merge_by: tuple[Sequence[str], Sequence[str]] | None = None) -> int:
+    """Write ``df`` to a new folder and log it: as the whole table, or with
+    ``merge_by`` (keys and version columns) as a batch to merge into it."""
     v = version if version is not None else (current_version(spark, root) or 0) + 1
     path = f"{root}/v={v:012d}-{uuid.uuid4().hex[:12]}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    log = spark.createDataFrame([(v, batch, path)], "version long, batch string, path string")
+    keys, newest = merge_by or (None, None)
+    log = spark.createDataFrame([(v, batch, path, keys and list(keys), newest and list(newest))], _COMMITS)
     log.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return v
 
@@ -96,8 +117,7 @@ def new_batch(kind: str) -> str:
 
 
 def upsert(spark: SparkSession, root: str, batch_rows: DataFrame, batch: str,
-           keys: Sequence[str], version_cols: Sequence[str],
-           partition_by: Sequence[str] = ()) -> bool:
+           keys: Sequence[str], version_cols: Sequence[str]) -> bool:
     """Merge ``batch_rows`` into the table: per key the greater ``version_cols`` wins.
 
     Returns False when ``batch`` was already merged (nothing is written). The
@@ -105,26 +125,23 @@ def upsert(spark: SparkSession, root: str, batch_rows: DataFrame, batch: str,
     names a batch whose rows may differ from run to run.
     Merging is commutative and idempotent, so batches may come in any order.
     """
-    log = _commits(spark, root)
-    version, path, seen = None, None, False
-    if log is not None:
-        row = log.agg(F.max_by("path", "version"), F.max("version"),
-                      F.max(F.col("batch") == F.lit(batch))).first()
-        path, version, seen = row[0], row[1], row[2]
-    if seen:
+    if is_committed(spark, root, batch):
         return False
-    current = None if path is None else spark.read.parquet(path)
-    merged = batch_rows if current is None else current.select(*batch_rows.columns) \
-        .unionByName(batch_rows)
-    merged = keep_latest(merged, keys, version_cols).select(*batch_rows.columns)
-    commit(spark, merged, root, batch, partition_by, version=(version or 0) + 1)
+    parts = _parts(spark, root)
+    whole = not 0 < len(parts) <= MERGE_AFTER
+    rows = batch_rows
+    if parts and whole:
+        rows = _table(spark, parts).select(*rows.columns).unionByName(rows)
+    rows = keep_latest(rows, keys, version_cols).select(*batch_rows.columns)
+    commit(spark, rows, root, batch, version=parts[-1].version + 1 if parts else 1,
+           merge_by=None if whole else (keys, version_cols))
     return True
 
 
 def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> bool:
     """Write one micro-batch's rows to a new folder under ``root`` and log it;
     a batch already logged is skipped (returns False)."""
-    log = _log(spark, f"{root}/_batches")
+    log = _log(spark, f"{root}/_batches", "batch long, path string")
     if log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0:
         return False
     path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
@@ -136,7 +153,7 @@ def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) ->
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Every logged batch's rows (one folder per batch id)."""
-    log = _log(spark, f"{root}/_batches")
+    log = _log(spark, f"{root}/_batches", "batch long, path string")
     if log is None:
         return spark.createDataFrame([], schema)
     # One folder per batch: the log has a row per batch, a short list.

@@ -7,7 +7,7 @@ on: symbols trimmed and upper-cased, NaN read as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import clean_symbol, nan_to_null
@@ -15,6 +15,11 @@ from tidemark.functions.cleaning import clean_symbol, nan_to_null
 BAR_VALUE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
+def url_decoded(path: Column) -> Column:
+    """A path with its URI escapes undone; one that has none stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -52,7 +52,7 @@ def start_per_key_detector(stream: DataFrame, output_path: str, state_root: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        if name in snapshots.committed_batches(spark, state_root):
+        if snapshots.is_committed(spark, state_root, name):
             return
         pending = snapshots.read_current(spark, state_root)
         new = batch.select(*cols)
@@ -139,7 +139,7 @@ def start_live_signals(stream: DataFrame, state_root: str, checkpoint_path: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        if name in snapshots.committed_batches(spark, state_root):
+        if snapshots.is_committed(spark, state_root, name):
             return
         files = batch.select("path", "size_bytes", "modified_at").distinct()
         lines = batch.select("path", "line_no", "line")
