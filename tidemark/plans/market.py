@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import clean_symbol
+from tidemark.operators.bars import latest_revision
 from tidemark.plans.feed import latest_bars
 from tidemark.plans.ticks import clean_ticks, ohlcv_bars
 from tidemark.session import use_utc
-from tidemark.sources.tables import BAR_VALUE_COLUMNS, read_table
+from tidemark.sources.tables import BAR_VALUE_COLUMNS, read_bar_feed, read_table
 
 MINUTE_US = 60_000_000
 
@@ -68,10 +69,12 @@ def watched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of each watched symbol on its N latest days with bars (N = its
-    lookback). Days are ranked per symbol over the short list of its dates."""
+    lookback). Other symbols' deliveries are left out before revisions are
+    compared; days are ranked per symbol over the short list of its dates."""
+    use_utc(spark)
     watched = watched_symbols(spark, tables_dir).select("symbol", "lookback_days")
-    bars = latest_bars(spark, tables_dir).join(watched, "symbol") \
-        .withColumn("trade_date", F.to_date("datetime"))
+    feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime", *BAR_VALUE_COLUMNS, "arrived_at"])
+    bars = latest_revision(feed.join(watched, "symbol")).withColumn("trade_date", F.to_date("datetime"))
     days = bars.select("symbol", "trade_date", "lookback_days").distinct()
     newest_first = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
     keep = (days.withColumn("_rank", F.dense_rank().over(newest_first))

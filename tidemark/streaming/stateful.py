@@ -55,7 +55,7 @@ def start_per_key_detector(stream: DataFrame, output_path: str, state_root: str,
         if snapshots.is_committed(spark, state_root, name):
             return
         pending = snapshots.read_current(spark, state_root)
-        new = batch.select(*cols)
+        new = batch.select(*cols).persist()  # read for the marks, the windows and the state
         rows = new if pending is None else pending.select(*cols).unionByName(new)
         marks_before = (pending.groupBy(*keys).agg(F.max(ts).alias("_old"))
                         if pending is not None else None)
@@ -80,6 +80,7 @@ def start_per_key_detector(stream: DataFrame, output_path: str, state_root: str,
                 .where(t - F.pmod(t, F.lit(slide_us)) > new_wm - F.lit(size_us))
                 .select(*cols))
         snapshots.commit(spark, keep, state_root, name)
+        new.unpersist()
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint_path))
@@ -141,11 +142,13 @@ def start_live_signals(stream: DataFrame, state_root: str, checkpoint_path: str,
         name = f"batch-{batch_id}"
         if snapshots.is_committed(spark, state_root, name):
             return
+        batch = batch.persist()  # read for the list of parts and for their lines
         files = batch.select("path", "size_bytes", "modified_at").distinct()
         lines = batch.select("path", "line_no", "line")
         rows = R.valid_file_rows(files, lines)
         state = snapshots.read_current(spark, state_root)
         snapshots.commit(spark, advance_live_state(state, rows, alpha), state_root, name)
+        batch.unpersist()
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint_path))
