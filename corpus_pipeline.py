@@ -17,10 +17,18 @@ from tidemark.llm.jobs import GOOD, SEQUENCE, quality_model, tokenizer_file
 from tidemark.llm.quality_rules import statistics
 from tidemark.llm.repeated_spans import remove_repeats
 from tidemark.llm.simhash_dedup import near_duplicates
-from tidemark.llm.source_mixing import mix
+from tidemark.llm.source_mixing import document_hash, mix
 from tidemark.llm.token_pieces import token_pieces
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, a key that no two rows share, whatever their ids.
+
+    The table is stored, as the numbers could differ when computed again.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     _, model = quality_model(docs, read_table(spark, tables_dir, "labels"))
@@ -29,22 +37,37 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each group of near-duplicates, the one with the smallest id.
+
+    Of rows with the same id one stays; a row without an id only if no other has one.
+    """
+    # Rows equal in this key are copies of each other. It depends on nothing but
+    # the row, so the texts need not be stored to find the same rows again.
+    key = ["_nameless", "_id", "_hash"]
+    rows = docs.withColumns({"_nameless": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)),
+                             "_hash": F.xxhash64("text")})
+    groups = near_duplicates(rows.withColumn("_key", F.struct(*key)), "_key")
+    first = groups.where("doc_id = component_id").select("doc_id.*").distinct()
+    return rows.dropDuplicates(key).join(first, key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts strings of 400 bytes that occur more than once; drops what is left empty."""
-    left = remove_repeats(docs, keep="text").select("doc_id", F.col("kept").alias("text"))
-    rest = docs.drop("text", "n_chars").join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    rows = numbered(docs)
+    left = remove_repeats(rows, "_row", keep="text").select(F.col("doc_id").alias("_row"), F.col("kept").alias("text"))
+    rest = rows.drop("text", "n_chars").join(left, "_row").withColumn("n_chars", F.length("text").cast("long"))
     return rest.where("n_chars > 0").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources reach their target sizes."""
-    copies = mix(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    # Rows equal in id, text and source are taken alike, so these tell how often.
+    copies = mix(docs).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("h").alias("_h"),
+        F.col("copies").cast("int").alias("_copies")).distinct()
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (document_hash("doc_id", "text") == F.col("_h")))
+    return (docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(docs.columns))
 
 

@@ -91,24 +91,29 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
                         .otherwise(F.col("low")).alias("threshold"))
 
 
+def document_hash(id_col: str, text_col: str) -> Column:
+    """The hash that decides whether a document is taken once more."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - HASH_BITS)
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How often each document enters the mix.
 
     Returns a row per input row: ``doc_id``, ``source``, ``size`` (words; null
-    text: 0), ``source_size``, ``target`` and ``copies``. A document is taken
+    text: 0), ``source_size``, ``target``, ``h`` (its hash) and ``copies``. A document is taken
     whole, floor or ceil of target / source size times. Reruns agree, since
     the choice rests on a hash of the id and the text. Rows equal in both are
     taken alike. A source without words gets a target of 0.
     """
     rows = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - HASH_BITS).alias("h")), "sizes")
+        document_hash(id_col, text_col).alias("h")), "sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     budgets = stored(targets.withColumn("whole", whole.cast("long"))
                      .withColumn("budget", F.greatest(F.expr("target - whole * source_size"), F.lit(0.0))), "targets")
     limits = hash_thresholds(rows, budgets.withColumnRenamed("whole", "full_copies")).withColumnRenamed("source", "s")
     return rows.join(limits, _same(F.col("source"), F.col("s"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", "source_size", "target", "h",
         (F.col("full_copies") + (F.col("h") < F.col("threshold")).cast("long")).alias("copies"))
