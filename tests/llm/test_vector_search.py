@@ -40,6 +40,17 @@ def test_odd_vectors(spark):
     assert nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_small_clusters_get_full_answers(spark):
+    rng = np.random.default_rng(3)
+    sizes = [100] * 20 + [4] * 5
+    centres = rng.normal(size=(len(sizes), 16))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    x = np.repeat(centres, sizes, 0) + rng.normal(size=(sum(sizes), 16)) * 0.001
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = nearest(table, F.col("vec_id") % 4 == 0, leaf_rows=100).groupBy("query_id").count().collect()
+    assert len(out) == len(x) // 4 and {r["count"] for r in out} == {20}
+
+
 def test_crowded_leaf_is_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr("tidemark.llm.vector_search.SHELF", 50)
     vectors = {i: [1.0, 2.0] if i % 3 else [float(i % 7), 1.0] for i in range(400)}

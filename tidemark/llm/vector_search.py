@@ -4,7 +4,8 @@ The tree is grown on a bounded sample; every vector is then filed in a leaf. A
 query visits leaves best bin first: a priority queue always opens the node
 whose centre is nearest. How many leaves it visits is widened until, for a
 sample of calibration queries, enough of the true neighbours lie in them; the
-true ones are found by comparing those queries with all vectors.
+true ones are found by comparing those queries with all vectors. A query whose
+leaves hold too few vectors for a full answer goes on to further leaves.
 """
 
 from __future__ import annotations
@@ -195,7 +196,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
             rows = []
             for q, v, x in zip(batch["id"].to_pylist(), batch["vector"].to_pylist(), _matrix(batch) if batch.num_rows else []):
                 asked: dict[int, list[int]] = {}
-                for leaf, _ in zip(leaves_in_order(root, np.append(x, 0)), range(visits)):
+                met = 0
+                for place, leaf in enumerate(leaves_in_order(root, np.append(x, 0))):
+                    if place >= visits and met > k:  # k others and the query itself
+                        break
+                    met += counts[leaf]
                     for part in range(parts[leaf]):
                         asked.setdefault(int(shelves[leaf]) + part, []).append(leaf)
                 rows += [(on, q, v, seen) for on, seen in asked.items()]
