@@ -74,9 +74,7 @@ WORD = st.sampled_from(["a", "the", "It's", "é", "12", "½", "x²", "<|endoftex
 def test_ids_equal_encoding_the_whole_text(pairs, lead):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     text = lead + "".join(a + b for a, b in pairs)
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    whole = plain.encode(text, add_special_tokens=False).ids
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert tokens.Encoder.at(path).encode([text])[0].tolist() == whole
 
 

@@ -2,7 +2,8 @@
 
 Byte-level BPE never merges across a single space between two words, so a text
 is cut there and a frequent word is encoded once per Python worker. Where white
-space runs make the cuts unsafe, the text is encoded as a whole.
+space runs make the cuts unsafe, the text is encoded as a whole. The string of a
+special token, such as ``<|endoftext|>``, is one id wherever it stands.
 
 The vocabulary is a ``tokenizers`` file. Its ids are computed by ``tiktoken``
 from the same merges, several times faster on short strings; the tests hold the
@@ -48,7 +49,7 @@ class Words(dict):
 
 
 class Encoder:
-    """Encodes texts to ids; strings of special tokens count as ordinary text."""
+    """Encodes texts to ids; the string of an added token becomes its one id."""
 
     loaded: dict[str, "Encoder"] = {}
 
@@ -71,14 +72,24 @@ class Encoder:
             raise ValueError("only byte-level BPE with ids in the order of its merges is supported")
         self.one = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.words = Words(self.one)
+        if any(t[how] for t in model["added_tokens"] for how in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("only added tokens that match their exact string are supported")
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in model["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, longest_first))})" if self.added else "(?!)")
+
+    def _ordinary(self, text: str) -> bytes:
+        first, *words = [text] if _UNSAFE.search(text) else text.split(" ")
+        return array("I", self.one(first)).tobytes() + b"".join(map(self.words.__getitem__, words))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         out = []
         for text in texts:
-            first, *words = [text or ""] if _UNSAFE.search(text or "") else (text or "").split(" ")
-            head = array("I", self.one(first)).tobytes()
-            out.append(np.frombuffer(head + b"".join(map(self.words.__getitem__, words)), np.uint32))
+            # Added tokens stand at the odd places, what lies between them at the even ones.
+            parts = self.cuts.split(text or "")
+            parts[::2], parts[1::2] = map(self._ordinary, parts[::2]), map(self.added.__getitem__, parts[1::2])
+            out.append(np.frombuffer(b"".join(parts), np.uint32))
         return out
 
 
