@@ -51,6 +51,13 @@ def test_small_clusters_get_full_answers(spark):
     assert len(out) == len(x) // 4 and {r["count"] for r in out} == {20}
 
 
+def test_each_length_is_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [1.0, 1.0]), (20, [1.0, 0.0, 1.0]), (3, [0.0, 1.0, 2.0]),
+            (40, [1.0, 1.0, 1.0, 1.0])]
+    out = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
+    assert [tuple(r) for r in out.orderBy("query_id", "rank").collect()] == [(0, 1, 1, 2.0), (0, 2, 2, 1.0), (20, 1, 3, 2.0)]
+
+
 def test_crowded_leaf_is_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr("tidemark.llm.vector_search.SHELF", 50)
     vectors = {i: [1.0, 2.0] if i % 3 else [float(i % 7), 1.0] for i in range(400)}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -123,8 +124,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     Nearness is the inner product in double precision. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id.
     Vectors that are null, empty, zero, or hold null or non-finite components
-    take no part, nor do rows without an id or those whose length differs from
-    the longest. ``sample`` bounds the vectors that shape the tree and
+    take no part, nor do rows without an id. Vectors are compared with those of
+    the same length, each length in a search of its own. ``sample`` bounds the vectors that shape the tree and
     ``calibration`` the queries that set the number of leaves to visit; all
     vectors are indexed and searched.
     """
@@ -134,12 +135,18 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
         F.col("id").isNotNull()).where(F.coalesce(usable, F.lit(False)))
     rows = stored(rows.withColumn("asks", F.coalesce("asks", F.lit(False))), "vectors")
     norm = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)
-    n, size, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    lengths = (rows.groupBy(F.size("vector").alias("size"))
+               .agg(F.count("*").alias("n"), F.max(norm).alias("longest"), F.max("asks").alias("asks"))
+               .where("asks and n > 1").orderBy("size").collect())
+    found = [_nearest_of_length(rows.where(F.size("vector") == x["size"]), x["n"], x["size"], x["longest"], k,
+                                leaf_rows, sample, calibration, recall) for x in lengths]
     empty = "query_id long, rank int, vec_id long, score double"
-    if not n:
-        return vectors.sparkSession.createDataFrame([], empty)
-    rows = rows.where(F.size("vector") == size)
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], empty)
 
+
+def _nearest_of_length(rows: DataFrame, n: int, size: int, longest: float, k: int, leaf_rows: int, sample: int,
+                       calibration: int, recall: float) -> DataFrame:
+    """The search among ``n`` vectors of ``size`` components and a squared norm of at most ``longest``."""
     def lifted(x: np.ndarray) -> np.ndarray:
         """One more dimension makes all norms equal: nearest is then largest product."""
         return np.c_[x, np.sqrt(np.maximum(longest - (x**2).sum(1), 0))]
