@@ -25,6 +25,15 @@ def test_no_expression(text):
     assert ls.parse_expression(text) is None or text.startswith("-")
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("SPDX-License-Identifier: GPL-2.0 */ x /* SPDX-License-Identifier: MIT", [("gpl-2.0",), ("mit",)]),
+    ("SPDX-License-Identifier: MIT OR SPDX-License-Identifier=ISC", [("mit",), ("isc",)]),
+    ("SPDX-License-Identifier:\nMIT\r\nSPDX-License-Identifier: MIT AND\nISC", [("mit",)]),
+])
+def test_every_tag_of_a_line(text, labels):
+    assert [x.labels for x in ls.scan_text(text).expressions] == labels
+
+
 def plain(text):
     words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     at = [i for p in ls.BASE for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]

@@ -38,8 +38,9 @@ FREE = ("mit", "apache", "bsd", "isc", "cc0", "cc-by-4", "cc-by-3", "unlicense",
 #: Anything but ASCII letters, digits and non-ASCII bytes separates words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
-_TAG_TEXT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010ffff]+identifier[ \t]*[:=]?[ \t]*([^\r\n]*)",
+_TAG_TEXT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010ffff]+identifier[ \t]*[:=]?",
                        re.I)
+_LINE = re.compile(r"[^\r\n]*")
 _TOKEN = re.compile(r"\s*(\(|\)|[0-9A-Za-z.+:\-]+)")
 _RANK = {"or": 1, "and": 2, "with": 3}
 
@@ -134,7 +135,9 @@ def scan_text(text: str | None) -> Scan:
         at = start
         places.append((word, phrase))
     if any(phrase == TAG for _, phrase in places):
-        expressions = [x for m in _TAG_TEXT.finditer(text) if (x := parse_expression(m[1]))]
+        # An expression ends with its line, or where the next tag begins.
+        after = (_LINE.match(part)[0] for part in _TAG_TEXT.split(text)[1:])
+        expressions = [x for line in after if (x := parse_expression(line))]
     return Scan(len(words), places, expressions)
 
 
