@@ -17,13 +17,15 @@ from tidemark.llm.common import read_table, stored
 from tidemark.llm.license_scan import license_mentions
 from tidemark.llm.repeated_spans import remove_repeats
 from tidemark.llm.simhash_dedup import near_duplicates
+from tidemark.llm.source_divergence import source_divergence
 from tidemark.llm.source_mixing import mix
 from tidemark.llm.token_matrices import token_matrices
 from tidemark.llm.token_pieces import token_pieces
 from tidemark.llm.vector_search import nearest
+from tidemark.llm.window_filling import fill_sequences
 
-#: Tokens in a training sequence.
-SEQUENCE = 2048
+#: Tokens in a training sequence, and in a short one.
+SEQUENCE, SHORT_SEQUENCE = 2048, 1024
 #: Score from which a text counts as good.
 GOOD = 0.7
 
@@ -92,3 +94,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as rows of a matrix of token ids."""
     return token_matrices(read_table(spark, tables_dir, "documents"), tokenizer_file(), SEQUENCE)
+
+
+def filled_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in short sequences without padding."""
+    return fill_sequences(read_table(spark, tables_dir, "documents"), tokenizer_file(), SHORT_SEQUENCE)
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms each one prefers."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
