@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same
@@ -38,10 +39,58 @@ def test_plain_bar_files_of_one_series(spark, tmp_path):
     assert (whole.symbol, whole.n_obs, whole.latest_close) == ("AB1C", 5, 5.0)
 
 
-def test_unknown_header_is_an_error(spark, tmp_path):
-    write_plain_bars(tmp_path / "in", [1, 2], header="Datetime,Open,High,Low,Price,Adj Close,Volume")
-    with pytest.raises(ValueError, match="header"):
-        D.delivered_bars(spark, str(tmp_path / "in"), symbol="AB1C")
+@pytest.mark.parametrize("header", ["Datetime,Open,High,Low,Price,Adj Close,Volume", "Open,Datetime", "Open,Close",
+                                    "Datetime,Close,Close"])
+def test_unknown_header_stops_the_stream(spark, tmp_path, header):
+    write_plain_bars(tmp_path / "in", [1, 2], header=header)
+    with pytest.raises(StreamingQueryException, match="not a bar file header"):
+        D.run_to_end(D.start_append(D.delivered_bars(spark, str(tmp_path / "in"), symbol="AB1C"), str(tmp_path / "out"),
+                                    str(tmp_path / "ck"), available_now=True))
+
+
+def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
+    files = tmp_path / "in"
+    files.mkdir()
+
+    def land():
+        D.run_to_end(D.start_append(D.delivered_bars(spark, str(files), symbol="ab1c"), str(tmp_path / "out"),
+                                    str(tmp_path / "ck"), available_now=True))
+    land()  # the detector may start before the feed does
+    write_plain_bars(files, [1, 2])
+    (files / "a.csv").write_text("close,SYMBOL,volume,datetime\r\n7,xy2z,,2025-03-03T14:02:00Z\r\nNaN,xy2z,5,\r\n")
+    (files / "b.csv").write_text("Adj Close,Datetime,Close\n8,2025-03-03 14:03:00+00:00,9\n")
+    (files / "c.csv").write_text("Datetime,Close\n")
+    (files / "d.csv").write_text("")
+    land()
+    (files / "e.csv").write_text('arrived_at,Close,Datetime\n2025-03-03T14:05:00Z,"10",2025-03-03T14:04:00Z')
+    land()
+    rows = spark.read.parquet(str(tmp_path / "out")).select("symbol", "datetime", "close", "adj_close", "volume", "arrived_at")
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([
+        ("AB1C", minute(0), 1.0, 1.0, 100.0, None), ("AB1C", minute(1), 2.0, 2.0, 100.0, None),
+        ("XY2Z", minute(2), 7.0, None, None, None), ("XY2Z", None, None, None, 5.0, None),
+        ("AB1C", minute(3), 9.0, 8.0, None, None), ("AB1C", minute(4), 10.0, None, None, minute(5))], key=str)
+
+
+def test_many_files_in_small_batches_keep_their_headers(spark, tmp_path):
+    layouts = [["datetime", "close", "open"], ["open", "close", "datetime"], ["close", "datetime"]]
+    for i in range(40):
+        lines = [",".join(layouts[i % 3])]
+        for m in range(i % 5 + 1):
+            lines.append(",".join({"datetime": f"2025-03-03T14:{m:02d}:00Z", "close": str(i), "open": str(-i)}[c]
+                                  for c in layouts[i % 3]))
+        (tmp_path / "in" / f"symbol=S{i}").mkdir(parents=True)
+        (tmp_path / "in" / f"symbol=S{i}" / "x.csv").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        D.run_to_end(D.start_append(D.delivered_bars(spark, str(tmp_path / "in")), str(tmp_path / "out"),
+                                    str(tmp_path / "ck"), partition_by=(), available_now=True))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len(rows) == sum(i % 5 + 1 for i in range(40))
+    for r in rows:
+        i = int(r.symbol[1:])
+        assert (r.close, r.open) == (i, None if i % 3 == 2 else -i)
 
 
 def test_exported_slices_give_the_batch_windows(spark, sf0001, tmp_path):

@@ -8,8 +8,12 @@ microseconds and an offset so they round-trip exactly; NULL is an empty field.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -50,60 +54,89 @@ def read_bars(spark: SparkSession, path: str, *, streaming: bool = False,
     return reader.csv(path)
 
 
-def bar_file_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns of the bar files under ``path``, as their header orders them.
+def _plain(name: str | None) -> str:
+    return (name or "").strip().lower().replace(" ", "").replace("_", "")
+
+
+_KNOWN = {_plain(name): name for name in DELIVERY_SCHEMA.names}
+#: Columns as they stand in a file; one more than known, so that an unknown one shows.
+_CELLS = [f"_{i}" for i in range(len(_KNOWN) + 1)]
+
+
+def header_layout(header: Sequence[str | None], path: str) -> dict[str, str]:
+    """The cells that hold each known column, by the names in a file's header.
 
     Names are matched regardless of case, spaces and underscores, so ``Adj
-    Close`` is ``adj_close``; times are read as text, since layouts write them
-    differently. An unknown header is an error. Without any file yet, the
-    delivery layout is expected.
+    Close`` is ``adj_close``. Only headers of known names with ``datetime`` and
+    ``close`` are accepted.
     """
-    try:
-        header = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-                  .csv(path).columns)
-    except AnalysisException:
-        header = []
-    known = {_plain(f.name): f for f in DELIVERY_SCHEMA}
-    if header and not {"datetime", "close"} <= {*map(_plain, header)} <= {*known}:
-        raise ValueError(f"not a bar file header: {', '.join(header)}")
-    return StructType([StructField(c, StringType() if known[_plain(c)].dataType == TimestampType()
-                                   else known[_plain(c)].dataType) for c in header or DELIVERY_SCHEMA.names])
-
+    names = [_plain(name) for name in header]
+    while names and not names[-1]:
+        names.pop()
+    if not {"datetime", "close"} <= {*names} <= {*_KNOWN} or len({*names}) < len(names):
+        raise ValueError(f"not a bar file header in {path}: {', '.join(name or '' for name in header[:len(names)])}")
+    return {_KNOWN[name]: cell for name, cell in zip(names, _CELLS)}
 
-def _plain(name: str) -> str:
-    return name.lower().replace(" ", "").replace("_", "")
 
+def bind_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns the cells of each file, header first, into the delivery columns.
 
-def _folder_symbol() -> Column:
-    """The series that a file's ``symbol=...`` folder names."""
-    path = F.col("_metadata.file_path")
-    name = url_decoded(url_decoded(F.regexp_extract(path, "/symbol=([^/]+)/", 1)))
-    return F.when(name != "", name).otherwise(F.raise_error(F.concat(F.lit("no symbol given for bar file "), path)))
+    A task reads its files one after the other, so the first row of a file is its header.
+    """
+    path, layout = None, {}
+    for batch in batches:
+        paths = batch["path"]
+        if not len(paths):
+            continue
+        starts = [i + 1 for i in pc.indices_nonzero(pc.not_equal(paths[1:], paths[:-1])).to_pylist()]
+        if paths[0].as_py() != path:
+            starts.insert(0, 0)
+        headers = batch.select(_CELLS).take(pa.array(starts, pa.int64())).to_pylist()
+        groups: dict[tuple, list[np.ndarray]] = {}
+        first = starts[0] if starts else len(paths)
+        groups[tuple(layout.items())] = [np.arange(first)]
+        for at, end, header in zip(starts, [*starts[1:], len(paths)], headers):
+            path = paths[at].as_py()
+            layout = header_layout([*header.values()], path)
+            groups.setdefault(tuple(layout.items()), []).append(np.arange(at + 1, end))
+        for columns, rows in groups.items():
+            rows, columns = np.concatenate(rows), dict(columns)
+            if len(rows):
+                part = batch.take(pa.array(rows))
+                yield pa.record_batch({
+                    "path": part["path"], "has_symbol": pa.repeat("symbol" in columns, len(rows)),
+                    **{name: part[columns[name]] if name in columns else pa.nulls(len(rows), pa.string())
+                       for name in DELIVERY_SCHEMA.names}})
 
 
 def stream_bars(spark: SparkSession, path: str, *, symbol: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Bar files of any known layout as a stream with the delivery columns.
 
-    Columns are bound by the header's names; a later file with another header
-    fails the stream. Columns that the files lack are NULL. Where the files
-    name no series, ``symbol`` does, or else their ``symbol=...`` folder; a
-    file with neither fails the stream.
+    Each file's columns are bound by its own header, so files with different
+    columns, or the same ones in another order, can lie in one folder, and the
+    folder may be empty at the start. A file whose header lacks ``datetime`` or
+    ``close``, or has an unknown name, fails the stream. Columns that a file
+    lacks are NULL. Where a file names no series, ``symbol`` does, or else its
+    ``symbol=...`` folder; a file with neither fails the stream.
     """
-    schema = bar_file_schema(spark, path)
-    reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
-              .option("recursiveFileLookup", "true"))
+    # A file read as one piece keeps its rows in order; it is still parsed row by row.
+    reader = (spark.readStream.schema(", ".join(f"{c} string" for c in _CELLS))
+              .options(header="false", nullValue="", emptyValue="", multiLine="true", recursiveFileLookup="true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    held = {_plain(c): F.col(f"`{c}`") for c in schema.names}
-    if "symbol" not in held:
-        held["symbol"] = F.lit(symbol) if symbol is not None else _folder_symbol()
+    names = DELIVERY_SCHEMA.names
+    rows = reader.csv(path).select(*_CELLS, F.col("_metadata.file_path").alias("path")).mapInArrow(
+        bind_columns, ", ".join(["path string", "has_symbol boolean", *[f"{c} string" for c in names]]))
+    folder = url_decoded(url_decoded(F.regexp_extract("path", "/symbol=([^/]+)/", 1)))
+    named = F.lit(symbol) if symbol is not None else F.when(folder != "", folder).otherwise(
+        F.raise_error(F.concat(F.lit("no symbol given for bar file "), F.col("path"))))
 
     def column(field: StructField):
-        c = held.get(_plain(field.name), F.lit(None))
-        c = F.try_to_timestamp(c) if field.dataType == TimestampType() else c.cast(field.dataType)
+        c = F.when(F.col("has_symbol"), F.col("symbol")).otherwise(named) if field.name == "symbol" else F.col(field.name)
+        c = F.try_to_timestamp(c) if field.dataType == TimestampType() else c.try_cast(field.dataType)
         return c.alias(field.name)
-    return reader.csv(path).select(*map(column, DELIVERY_SCHEMA))
+    return rows.select(*map(column, DELIVERY_SCHEMA))
 
 
 def write_bar_slices(bars: DataFrame, path: str, unit: str = "day") -> None:
