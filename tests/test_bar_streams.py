@@ -11,7 +11,7 @@ from tidemark.__main__ import main
 from tidemark.operators import windows as W
 from tidemark.plans import feed, history, streams
 from tidemark.plans.feed import late_deliveries
-from tidemark.sources import snapshots
+from tidemark.sources import keyed_tables
 from tidemark.sources.bar_files import BAR_SCHEMA, write_bar_slices
 from tidemark.sources.bar_files import write_plain_bars as write_plain_bar_folders
 from tidemark.streaming import detector as D
@@ -158,7 +158,8 @@ def test_second_correction_finds_nothing(spark, sf0001, tmp_path):
     root = str(tmp_path / "table")
     assert streams.result_correction_job(spark, sf0001, root).count() > 0
     assert streams.result_correction_job(spark, sf0001, root).count() == 0
-    table = snapshots.read_current(spark, root).drop("_batch").toPandas()
+    table = keyed_tables.read_newest(spark, root, streams.WINDOW_KEY, ["version"]).drop("version").toPandas()
+    table = table[["symbol", *W.DETECT_COLUMNS]]
     assert_same(table, feed.detect_windows_batch(spark, sf0001).toPandas(), ["symbol", "window_start"], tol=0)
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from tests.helpers import assert_same, duck
 from tidemark.plans import feed, history, maintenance, plain_sql
-from tidemark.sources import raw_history, snapshots
+from tidemark.sources import keyed_tables, raw_history
 
 JOBS = {
     "raw_history_ingest": (history, ["file_name", "ts"]),
@@ -50,36 +50,61 @@ def test_first_bar_after_preamble_is_kept_and_bound_by_name(spark):
     assert [r.line_no for r in bad] == [6]
 
 
+KEY, NEWEST = ["symbol", "datetime"], ["arrived_at", "delivery_id"]
+
+
 def test_upsert_replay_and_order_do_not_matter(spark, sf001, tmp_path):
     cols = history.HISTORY_TABLE_COLUMNS
     rows = feed.latest_bars(spark, sf001).select(*cols)
-    a, b = rows.randomSplit([0.5, 0.5], seed=7)
+    a, b = rows.where("delivery_id % 2 = 0"), rows.where("delivery_id % 2 = 1")
     r1, r2 = str(tmp_path / "t1"), str(tmp_path / "t2")
-    for root, order in ((r1, [("a", a), ("b", b)]), (r2, [("b", b), ("a", a)])):
-        for name, part in order:
-            snapshots.upsert(spark, root, part, name, ["symbol", "datetime"],
-                             ["arrived_at", "delivery_id"])
-    assert not snapshots.upsert(spark, r1, a, "a", ["symbol", "datetime"],
-                                ["arrived_at", "delivery_id"])
-    one = snapshots.read_current(spark, r1).toPandas()
-    two = snapshots.read_current(spark, r2).toPandas()
-    assert_same(one[cols], two[cols], ["symbol", "datetime"], tol=0)
-
-
-def test_small_batches_leave_the_table_as_it_lies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MERGE_AFTER", 2)
-    root, want = str(tmp_path / "t"), {}
-    sizes = []
+    for root, parts in ((r1, [a, b, a]), (r2, [b, a])):
+        for part in parts:
+            keyed_tables.upsert(spark, root, part, KEY, NEWEST, near="datetime")
+    assert keyed_tables.all_versions(spark, r1).count() == rows.count()
+    one = keyed_tables.read_newest(spark, r1, KEY, NEWEST).toPandas()
+    two = keyed_tables.read_newest(spark, r2, KEY, NEWEST).toPandas()
+    assert_same(one[cols], two[cols], KEY, tol=0)
+
+
+@pytest.mark.parametrize("near", [None, "k"])
+def test_batches_add_only_newer_rows(spark, tmp_path, near):
+    root, want, size = str(tmp_path / "t"), {}, 0
     for version in range(1, 7):
-        rows = [(k, version, f"{k}@{version}") for k in ([*range(50)] if version == 1 else [version, 100 + version])]
+        rows = [(k, version, f"{k}@{version}") for k in ([*range(50), None] if version == 1 else [version, 100 + version])]
         want |= {k: text for k, _, text in rows}
-        batch = spark.createDataFrame(rows, "k long, v long, said string")
-        assert snapshots.upsert(spark, root, batch, f"b{version}", ["k"], ["v"])
-        assert not snapshots.upsert(spark, root, batch, f"b{version}", ["k"], ["v"])
-        assert {r.k: r.said for r in snapshots.read_current(spark, root).collect()} == want
-        part, = (tmp_path / "t").glob(f"v={version:012d}-*")
-        sizes.append(spark.read.parquet(str(part)).count())
-    assert sizes == [50, 2, 2, 53, 2, 2]
-    # An older version of a row changes nothing.
-    snapshots.upsert(spark, root, spark.createDataFrame([(6, 0, "old")], "k long, v long, said string"), "late", ["k"], ["v"])
-    assert {r.k: r.said for r in snapshots.read_current(spark, root).collect()} == want
+        size += len(rows)
+        for again in (rows, rows, [(6, 0, "old"), (None, 1, "None@1")][:version]):
+            batch = spark.createDataFrame(again + again, "k long, v long, said string")
+            keyed_tables.upsert(spark, root, batch, ["k"], ["v"], near=near)
+        table = keyed_tables.read_newest(spark, root, ["k"], ["v"])
+        assert {r.k: r.said for r in table.collect()} == want
+        assert keyed_tables.all_versions(spark, root).count() == size
+    keyed_tables.compact(spark, root, str(tmp_path / "compact"), ["k"], ["v"])
+    assert spark.read.parquet(str(tmp_path / "compact")).count() == len(want)
+
+
+def test_a_grown_feed_adds_only_its_new_bars(spark, sf0001, tmp_path):
+    feed_rows = spark.read.parquet(f"{sf0001}/bar_feed.parquet")
+    feed_rows.where("delivery_id % 2 = 0").write.parquet(str(tmp_path / "half/bar_feed.parquet"))
+    root, sizes = str(tmp_path / "t"), []
+    for tables in (str(tmp_path / "half"), str(tmp_path / "half"), sf0001, sf0001):
+        table = history.bar_history_upsert(spark, tables, root, batches=1)
+        sizes.append((keyed_tables.all_versions(spark, root).count(), table.count()))
+    assert sizes[0] == sizes[1] and sizes[2] == sizes[3] and sizes[0] < sizes[2]
+
+
+def test_compaction_touches_only_days_with_new_windows(spark, sf0001, tmp_path):
+    root = str(tmp_path / "t")
+    early = tmp_path / "early"
+    files = spark.read.parquet(f"{sf0001}/result_files.parquet")
+    cut = files.selectExpr("percentile_approx(modified_at, 0.7)").first()[0]
+    files.where(files.modified_at <= cut).write.parquet(str(early / "result_files.parquet"))
+    spark.read.parquet(f"{sf0001}/result_lines.parquet").write.parquet(str(early / "result_lines.parquet"))
+    maintenance.results_compaction(spark, str(early), root)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").glob("trade_date=*/*.parquet")}
+    got = maintenance.results_compaction(spark, sf0001, root).toPandas()
+    assert_same(got, duck(sf0001, plain_sql("results_compaction")), ["symbol", "window_end"])
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").glob("trade_date=*/*.parquet")}
+    assert before.items() <= after.items()
+    assert len({p.parent for p in after.keys() - before.keys()}) < len({p.parent for p in after})

@@ -15,7 +15,7 @@ from tidemark.plans.feed import latest_bars
 from tidemark.operators.scan import time_slices
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import raw_history as H
-from tidemark.sources import snapshots
+from tidemark.sources import keyed_tables as K
 from tidemark.sources.bar_files import read_bar_slices, write_bar_slices
 from tidemark.sources.tables import BAR_VALUE_COLUMNS, read_bar_feed, read_table
 
@@ -43,34 +43,21 @@ def raw_history_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.quarantined_lines(_history_lines(spark, tables_dir))
 
 
-def merge_downloads(bars: DataFrame) -> DataFrame:
-    """One bar per (symbol, ts) from the download with the greatest
-    (download date, file name); the whole row wins, NULLs included."""
-    ranked = bars.withColumn("_date", H.download_date(F.col("file_name")))
-    merged = snapshots.keep_latest(
-        ranked.select("symbol", "ts", *BAR_VALUE_COLUMNS, F.col("file_name").alias("source_file"),
-                      "_date"),
-        ["symbol", "ts"], ["_date", "source_file"])
-    return merged.select(*MERGED_COLUMNS)
-
-
-def merge_history_batch(spark: SparkSession, table_root: str, bars: DataFrame, batch: str) -> bool:
-    """Upsert parsed history bars into a bar history table keyed (symbol, ts).
-    A replayed batch is skipped; any merge order gives the same table."""
-    rows = (bars.withColumn("_date", H.download_date(F.col("file_name")))
-            .select("symbol", "ts", *BAR_VALUE_COLUMNS,
-                    F.col("file_name").alias("source_file"), "_date"))
-    return snapshots.upsert(spark, table_root, rows, batch, ["symbol", "ts"],
-                            ["_date", "source_file"])
+def with_download_date(bars: DataFrame) -> DataFrame:
+    """History bars with the file they are from and its date: of a time in
+    several downloads, the greatest (date, file name) counts."""
+    return bars.select("symbol", "ts", *BAR_VALUE_COLUMNS, F.col("file_name").alias("source_file"),
+                       H.download_date(F.col("file_name")).alias("download_date"))
 
 
 def raw_history_merge(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Parse every history file and upsert the bars into a history table;
     returns the table's content after the merge."""
     root = table_root or work_dir(spark, "bar-history")
-    bars = H.history_bars(_history_lines(spark, tables_dir))
-    merge_history_batch(spark, root, bars, batch=snapshots.new_batch("files"))
-    return snapshots.read_current(spark, root).select(*MERGED_COLUMNS)
+    bars = with_download_date(H.history_bars(_history_lines(spark, tables_dir)))
+    key, newest = ["symbol", "ts"], ["download_date", "source_file"]
+    K.upsert(spark, root, bars, key, newest, near="ts")
+    return K.read_newest(spark, root, key, newest).select(*MERGED_COLUMNS)
 
 
 def bar_slice_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -91,8 +78,8 @@ def bar_history_upsert(spark: SparkSession, tables_dir: str, table_root: str | N
     feed = read_bar_feed(spark, tables_dir, ["delivery_id", "symbol", "datetime",
                                              *BAR_VALUE_COLUMNS, "arrived_at"])
     feed = time_slices(feed, batches)
+    key, newest = ["symbol", "datetime"], ["arrived_at", "delivery_id"]
     for batch in range(batches):
         rows = feed.where(F.col("run") == batch).select(*HISTORY_TABLE_COLUMNS)
-        snapshots.upsert(spark, root, rows, snapshots.new_batch("arrivals"), ["symbol", "datetime"],
-                         ["arrived_at", "delivery_id"])
-    return snapshots.read_current(spark, root).select(*HISTORY_TABLE_COLUMNS)
+        K.upsert(spark, root, rows, key, newest, near="datetime")
+    return K.read_newest(spark, root, key, newest).select(*HISTORY_TABLE_COLUMNS)

@@ -1,27 +1,30 @@
 """Jobs that turn a result folder of many small parts into a table.
 
-* Compaction rewrites all clean parts into one deduplicated table partitioned
-  by UTC day of ``window_end``; each run commits a new snapshot, so readers
-  see either the old or the new table, never a half-written one.
-* The keyed upsert merges parts batch by batch in ``modified_at`` order; the
-  commit log names merged batches, so a replayed batch changes nothing.
-
-Both keep a row's version ``(modified_at, path, line_no)`` so later parts can
-be merged correctly into what is already stored.
+* Compaction writes the clean parts as one table partitioned by UTC day of
+  ``window_end``. A later run adds only windows that are new or newer, so it
+  touches just their days, and readers never miss a window that was there.
+* The keyed upsert merges parts as they are written, in batches or as a stream
+  whose checkpoint records the parts already merged.
+
+Both keep a row's version ``(modified_at, path, line_no)``, so parts may come in
+any order and a part merged twice changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators import results as R
 from tidemark.plans.results import result_tables
 from tidemark.operators.scan import time_slices
 from tidemark.session import work_dir
-from tidemark.sources import snapshots
+from tidemark.sources import keyed_tables as K
 from tidemark.sources.results import RESULT_FIELDS
+from tidemark.streaming.detector import run_to_end
 
+WINDOW_KEY = ["symbol", "window_end"]
 VERSION = ["modified_at", "path", "line_no"]
 COMPACT_COLUMNS = ["trade_date", "symbol", "window_end", "window_start", "latest_close", "ewma",
                    "z_score", "is_z_anomaly", "upper_band", "lower_band", "is_band_anomaly"]
@@ -32,44 +35,38 @@ def _versioned_rows(rows: DataFrame) -> DataFrame:
     return rows.select("symbol", *RESULT_FIELDS, *VERSION)
 
 
-def compact_results(spark: SparkSession, files: DataFrame, lines: DataFrame, table_root: str,
-                    batch: str) -> None:
-    """Merge the clean parts into the compacted table and commit a snapshot."""
-    rows = _versioned_rows(R.valid_file_rows(files, lines))
-    current = snapshots.read_current(spark, table_root)
-    if current is not None:
-        rows = current.select(*rows.columns).unionByName(rows)
-    merged = snapshots.keep_latest(rows, ["symbol", "window_end"], VERSION)
-    merged = merged.withColumn("trade_date", F.to_date("window_end"))
-    snapshots.commit(spark, merged, table_root, batch, partition_by=["trade_date"])
-
-
 def results_compaction(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Compact the result folder into a day-partitioned table; returns it."""
     root = table_root or work_dir(spark, "results-compacted")
-    compact_results(spark, *result_tables(spark, tables_dir), root, batch="full")
-    return snapshots.read_current(spark, root).select(*COMPACT_COLUMNS)
+    rows = _versioned_rows(R.valid_file_rows(*result_tables(spark, tables_dir)))
+    rows = rows.withColumn("trade_date", F.to_date("window_end"))
+    K.upsert(spark, root, rows, WINDOW_KEY, VERSION, near="window_end", partition_by=["trade_date"])
+    return read_results(spark, root, rows.schema).select(*COMPACT_COLUMNS)
+
+
+def read_results(spark: SparkSession, table_root: str, schema: StructType | None = None) -> DataFrame:
+    """The newest version of every window in a result table."""
+    return K.keep_latest(K.all_versions(spark, table_root, schema), WINDOW_KEY, VERSION)
 
 
-def upsert_result_batch(spark: SparkSession, table_root: str, files: DataFrame, lines: DataFrame,
-                        batch: str) -> bool:
+def upsert_result_batch(spark: SparkSession, table_root: str, files: DataFrame, lines: DataFrame) -> None:
     """Merge the clean parts listed in ``files`` into the keyed result table."""
-    rows = _versioned_rows(R.valid_file_rows(files, lines))
-    return snapshots.upsert(spark, table_root, rows, batch, ["symbol", "window_end"], VERSION)
+    K.upsert(spark, table_root, _versioned_rows(R.valid_file_rows(files, lines)), WINDOW_KEY, VERSION, near="window_end")
 
 
-def results_table_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                         batches: int = 3) -> DataFrame:
-    """Merge the folder's parts into a keyed table in batches of parts (equal
-    slices of their modification times, oldest first); returns the table
-    afterwards."""
+def results_table_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the folder's parts into a keyed table as a stream of parts; returns
+    the table afterwards. The checkpoint lies beside the table."""
     root = table_root or work_dir(spark, "results-table")
     files, lines = result_tables(spark, tables_dir)
-    files = time_slices(files, batches, col="modified_at")
-    for batch in range(batches):
-        part = files.where(F.col("run") == batch).drop("run")
-        upsert_result_batch(spark, root, part, lines, snapshots.new_batch("parts"))
-    table = snapshots.read_current(spark, root)
+    source = work_dir(spark, "result-parts")
+    parts = time_slices(files, 3, col="modified_at")
+    for run in range(3):  # parts land in the order in which they were written
+        landed = lines.join(parts.where(F.col("run") == run).drop("run"), "path")
+        landed.write.parquet(f"{source}/run={run}")
+        stream = spark.readStream.schema(landed.schema).option("recursiveFileLookup", "true").parquet(source)
+        run_to_end(start_results_table_upsert(stream, root, f"{source}-checkpoint", available_now=True))
+    table = read_results(spark, root, _versioned_rows(R.valid_file_rows(files, lines)).schema)
     return table.select(*R.DEDUPED_COLUMNS, F.col("modified_at").alias("version_modified_at"))
 
 
@@ -77,14 +74,14 @@ def start_results_table_upsert(stream: DataFrame, table_root: str, checkpoint_pa
                                available_now: bool = False, trigger_interval: str | None = None):
     """Keep the keyed result table current from a result folder read as a
     stream (:func:`tidemark.sources.results.result_folder_stream`): the file
-    source's checkpoint records the parts already processed, and each batch's
-    clean parts are merged under the batch id, so a replayed batch is a no-op."""
+    source's checkpoint records the parts already processed, and merging a batch
+    again adds nothing."""
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "size_bytes", "modified_at").distinct()
         lines = batch.select("path", "line_no", "line")
-        upsert_result_batch(spark, table_root, files, lines, f"{checkpoint_path}#{batch_id}")
+        upsert_result_batch(spark, table_root, files, lines)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     if available_now:

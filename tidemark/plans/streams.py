@@ -22,7 +22,7 @@ from tidemark.plans.feed import detect_windows_batch
 from tidemark.plans.history import raw_history_merge
 from tidemark.plans.results import result_tables
 from tidemark.session import use_utc, work_dir
-from tidemark.sources import snapshots
+from tidemark.sources import keyed_tables
 from tidemark.sources.bar_files import CSV_OPTIONS, write_deliveries, write_plain_bars
 from tidemark.sources.results import read_result_folder
 from tidemark.sources.tables import read_bar_feed, read_table
@@ -99,11 +99,10 @@ def detector_restart(spark: SparkSession, tables_dir: str, runs: int = 3) -> Dat
 def _update_job(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     base = work_dir(spark, name)
     _stage_feed(spark, tables_dir, f"{base}/feed")
-    bars = D.delivered_bars(spark, f"{base}/feed").withWatermark("datetime", "2 minutes")
-    stream = build(bars)
+    stream = build(D.delivered_bars(spark, f"{base}/feed"))
     D.run_to_end(D.start_changelog(stream, f"{base}/changes", f"{base}/checkpoint",
                                    available_now=True))
-    return D.last_versions(spark, f"{base}/changes", stream, ["symbol", "window_start"])
+    return D.last_versions(spark, f"{base}/changes", stream.schema, ["symbol", "window_start"])
 
 
 _STREAM_WINDOW = dict(ts="datetime", price="close", order=["datetime", "delivery_id"],
@@ -113,14 +112,14 @@ _STREAM_WINDOW = dict(ts="datetime", price="close", order=["datetime", "delivery
 def ewma_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-alone EWMA job in update mode; returns each window's last version."""
     out = _update_job(spark, tables_dir, "ewma-job",
-                      lambda b: W.ewma_windows(b, ["symbol"], **_STREAM_WINDOW))
+                      lambda b: W.ewma_windows(b.withWatermark("datetime", "2 minutes"), ["symbol"], **_STREAM_WINDOW))
     return out.select("symbol", "window_start", "window_end", "ewma")
 
 
 def zscore_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-alone z-score job in update mode; returns each window's last version."""
     out = _update_job(spark, tables_dir, "zscore-job",
-                      lambda b: W.zscore_windows(b, ["symbol"], **_STREAM_WINDOW))
+                      lambda b: W.zscore_windows(b.withWatermark("datetime", "2 minutes"), ["symbol"], **_STREAM_WINDOW))
     return out.select("symbol", "window_start", "window_end", "latest_close", "z_score",
                       "is_anomaly")
 
@@ -128,19 +127,14 @@ def zscore_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bollinger_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-alone Bollinger job in update mode; returns each window's last version."""
     out = _update_job(spark, tables_dir, "bollinger-job",
-                      lambda b: W.bollinger_windows(b, ["symbol"], **_STREAM_WINDOW))
+                      lambda b: W.bollinger_windows(b.withWatermark("datetime", "2 minutes"), ["symbol"], **_STREAM_WINDOW))
     return out.select("symbol", "window_start", "window_end", "latest_close", "upper_band",
                       "lower_band", "is_outside_band")
 
 
 def detector_update_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The detector in update mode merged into a keyed result table."""
-    base = work_dir(spark, "detector-upsert")
-    _stage_feed(spark, tables_dir, f"{base}/feed")
-    stream = D.detector_stream(D.delivered_bars(spark, f"{base}/feed"))
-    D.run_to_end(D.start_update_upsert(stream, f"{base}/table", f"{base}/checkpoint",
-                                       available_now=True))
-    return snapshots.read_current(spark, f"{base}/table").select(*DETECT_OUTPUT)
+    """The detector in update mode: a keyed result table that also shows open windows."""
+    return _update_job(spark, tables_dir, "detector-upsert", D.detector_stream).select(*DETECT_OUTPUT)
 
 
 def anomaly_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,10 +154,9 @@ def per_symbol_watermark_detect(spark: SparkSession, tables_dir: str) -> DataFra
     base = work_dir(spark, "per-symbol")
     _stage_feed(spark, tables_dir, f"{base}/feed")
     stream = D.delivered_bars(spark, f"{base}/feed")
-    D.run_to_end(S.start_per_key_detector(stream, f"{base}/out", f"{base}/state",
-                                          f"{base}/checkpoint", available_now=True))
-    like = D.detector_stream(stream).select(*DETECT_OUTPUT)
-    return snapshots.read_batches(spark, f"{base}/out", like.schema)
+    D.run_to_end(S.start_per_key_detector(stream, f"{base}/changes", f"{base}/checkpoint", available_now=True))
+    schema = D.detector_stream(stream).select(*DETECT_OUTPUT).schema
+    return D.last_versions(spark, f"{base}/changes", schema, ["symbol", "window_start"])
 
 
 def bar_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,19 +242,14 @@ def live_signal_stream(spark: SparkSession, tables_dir: str, runs: str | None =
     then ignored)."""
     base = work_dir(spark, "live-signals")
     files, lines = result_tables(spark, tables_dir)
-    run = F.date_format("modified_at", "yyyy-MM-dd") if runs == "day" else F.lit("all")
-    parts = lines.join(files, "path").withColumn("run", run)
-    parts.write.partitionBy("run").parquet(f"{base}/_all")
-    schema = spark.read.parquet(f"{base}/_all").drop("run").schema
-    runs = [r[0] for r in parts.select("run").distinct().orderBy("run").collect()]
-    for run in runs:
-        spark.read.parquet(f"{base}/_all/run={run}").write.parquet(
-            f"{base}/feed/run={run}")
-        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-                  .parquet(f"{base}/feed"))
-        D.run_to_end(S.start_live_signals(stream, f"{base}/state", f"{base}/checkpoint",
-                                          available_now=True))
-    return S.live_view(snapshots.read_current(spark, f"{base}/state"))
+    parts = lines.join(files, "path")
+    day = F.to_date("modified_at")
+    days = [r[0] for r in files.select(day).distinct().sort(day).collect()] if runs == "day" else [None]
+    for i, of in enumerate(days):
+        (parts if of is None else parts.where(day == F.lit(of))).write.parquet(f"{base}/feed/run={i}")
+        stream = spark.readStream.schema(parts.schema).option("recursiveFileLookup", "true").parquet(f"{base}/feed")
+        D.run_to_end(S.start_live_signals(stream, f"{base}/changes", f"{base}/checkpoint", available_now=True))
+    return S.live_view(spark, f"{base}/changes")
 
 
 def tick_bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +273,7 @@ def tick_bar_detect_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.read_output(spark, f"{base}/out", det).select(*DETECT_OUTPUT)
 
 
+WINDOW_KEY = ["symbol", "window_start"]
 CORRECTED = ["n_obs", "latest_close", "ewma", "z_score", "is_z_anomaly", "is_band_anomaly"]
 
 
@@ -296,7 +285,7 @@ def correct_windows(spark: SparkSession, table_root: str, correct: DataFrame) ->
     or latest price (``changed``), with their old values; a second run over
     the same windows finds none.
     """
-    stored = snapshots.read_current(spark, table_root)
+    stored = keyed_tables.read_newest(spark, table_root, WINDOW_KEY, ["version"])
     old = stored.select("symbol", "window_start", F.struct(*stored.columns).alias("_old"))
     pairs = correct.join(old, ["symbol", "window_start"], "left")
 
@@ -305,10 +294,10 @@ def correct_windows(spark: SparkSession, table_root: str, correct: DataFrame) ->
         for c in columns:
             same = same & F.col(c).eqNullSafe(F.col("_old")[c])
         return ~same
-    version = (snapshots.current_version(spark, table_root) or 0) + 1
     wrong = pairs.where(F.col("_old").isNull() | differs(DETECT_OUTPUT))
-    snapshots.upsert(spark, table_root, wrong.select(*DETECT_OUTPUT, F.lit(version).cast("long").alias("_batch")),
-                     snapshots.new_batch("correction"), ["symbol", "window_start"], ["_batch"])
+    version = F.coalesce(F.col("_old")["version"], F.lit(0).cast("long")) + 1
+    # The result below is computed from the table as it is now, before the correction.
+    keyed_tables.upsert(spark, table_root, wrong.select(*DETECT_OUTPUT, version.alias("version")), WINDOW_KEY, ["version"])
     change = F.when(F.col("_old").isNull(), "added").when(differs(["n_obs", "latest_close"]), "changed")
     both = [c for name in CORRECTED for c in (F.col("_old")[name].alias(f"old_{name}"), F.col(name))]
     return (pairs.withColumn("change", change).where("change is not null")
@@ -320,9 +309,9 @@ def result_correction_job(spark: SparkSession, tables_dir: str, table_root: str
     late bars; returns what was wrong or missing. A table that exists already
     is corrected as it is, a new one first takes the stream's windows."""
     root = table_root or work_dir(spark, "corrected")
-    if snapshots.current_version(spark, root) is None:
-        first = combined_detector_stream(spark, tables_dir).withColumn("_batch", F.lit(1).cast("long"))
-        snapshots.commit(spark, first, root, "stream")
+    if keyed_tables.all_versions(spark, root) is None:
+        first = combined_detector_stream(spark, tables_dir).withColumn("version", F.lit(1).cast("long"))
+        keyed_tables.upsert(spark, root, first, WINDOW_KEY, ["version"])
     path = work_dir(spark, "correct-windows")
     detect_windows_batch(spark, tables_dir).write.parquet(path)
     return correct_windows(spark, root, spark.read.parquet(path))

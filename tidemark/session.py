@@ -3,7 +3,7 @@
 The jobs never build their own session: the caller owns it. They only pin the
 session time zone to UTC (all market times in this library are UTC instants and
 "trade date" means the UTC date) and find a shared work folder for files that a
-job writes as part of its own work (stream sources, checkpoints, snapshots).
+job writes as part of its own work (stream sources, checkpoints, tables).
 """
 
 from __future__ import annotations

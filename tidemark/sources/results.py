@@ -15,6 +15,7 @@ is_z_anomaly, upper_band, lower_band, is_band_anomaly``; times are UTC like
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +58,8 @@ def symbol_of_path(path: Column) -> Column:
     return F.when(path.rlike("symbol=[^/]*/"), F.regexp_extract(path, "symbol=([^/]*)/", 1))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed fields of every line plus ``_valid``.
+def parse_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Typed fields of every line plus ``_valid``, and the columns ``also``.
 
     A field that is missing or does not parse as its type is NULL; fields past
     the ninth are ignored. A line is valid when it has exactly nine fields,
@@ -80,7 +81,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         cols.append(val.alias(name))
     valid = F.coalesce(_all(checks), F.lit(False))
     return lines.select("path", "line_no", "line", symbol_of_path(F.col("path")).alias("symbol"),
-                        *cols, valid.alias("_valid"))
+                        *cols, valid.alias("_valid"), *also)
 
 
 def _all(checks: list[Column]) -> Column:

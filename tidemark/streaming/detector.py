@@ -10,7 +10,7 @@ writing a window twice.
 
 Update mode instead re-emits a window each time it changes; file sinks reject
 it, so changes go to the console, memory, or through ``foreachBatch`` into a
-keyed table (see :func:`start_update_upsert`).
+change log whose last versions are a keyed table (see :func:`start_changelog`).
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidemark.functions.cleaning import clean_symbol, nan_to_null
 from tidemark.functions.signals import with_signals
 from tidemark.operators import windows as W
-from tidemark.sources import snapshots
+from tidemark.sources import keyed_tables
 from tidemark.sources.bar_files import stream_bars
 
 # The nine columns of the headerless CSV result layout, in order.
@@ -145,44 +146,26 @@ def start_update_sink(df: DataFrame, sink: str = "console", query_name: str | No
 
 
 def start_changelog(df: DataFrame, changes_path: str, checkpoint_path: str, *,
-                    available_now: bool = False) -> StreamingQuery:
-    """Update mode into a change log: each batch's changed rows, tagged with
-    the batch id, go to a new folder logged under that id (a replayed batch
-    is skipped)."""
-    spark = df.sparkSession
+                    available_now: bool = False, trigger_interval: str | None = None) -> StreamingQuery:
+    """Update mode into a change log: each batch's changed rows are added to one
+    Parquet dataset with the time of the change (``changed_at``).
 
+    A batch that runs again adds its rows again, and a stream with a new
+    checkpoint starts over; in both cases the later rows count.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_batch(spark, batch.withColumn("batch", F.lit(batch_id).cast("long")),
-                              changes_path, batch_id)
+        batch.withColumn("changed_at", F.current_timestamp()).write.mode("append").parquet(changes_path)
     writer = (df.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_path))
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, trigger_interval).start()
 
 
-def last_versions(spark: SparkSession, changes_path: str, like: DataFrame,
-                  keys: Sequence[str]) -> DataFrame:
-    """The last emitted version of every key in a change log of ``like``'s rows."""
-    schema = like.withColumn("batch", F.lit(0).cast("long")).schema
-    log = snapshots.read_batches(spark, changes_path, schema)
-    return snapshots.keep_latest(log, keys, ["batch"]).drop("batch")
-
-
-def start_update_upsert(df: DataFrame, table_root: str, checkpoint_path: str, *,
-                        keys: Sequence[str] = ("symbol", "window_start"),
-                        available_now: bool = False) -> StreamingQuery:
-    """Update mode merged into a keyed table: each batch's changed windows
-    replace their earlier versions, also those of an earlier stream. The
-    table's commit log, which names a batch by checkpoint and number, makes a
-    replayed batch a no-op."""
-    spark = df.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = (snapshots.current_version(spark, table_root) or 0) + 1
-        rows = batch.withColumn("_batch", F.lit(newest).cast("long"))
-        snapshots.upsert(spark, table_root, rows, f"{checkpoint_path}#{batch_id}", list(keys), ["_batch"])
-    writer = (df.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_path))
-    return _trigger(writer, available_now, None).start()
+def last_versions(spark: SparkSession, changes_path: str, schema: StructType, keys: Sequence[str],
+                  by: Sequence[str] = ()) -> DataFrame:
+    """The last version of every key in a change log of rows of ``schema``; with
+    ``by``, the one greatest in those columns."""
+    log = keyed_tables.all_versions(spark, changes_path, StructType([*schema, StructField("changed_at", TimestampType())]))
+    return keyed_tables.keep_latest(log, keys, [*by, "changed_at"]).select(*schema.names)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
