@@ -3,7 +3,10 @@ the dashboard's reading policies."""
 
 import os
 
+import pytest
+
 from tidemark.operators import results as R
+from tidemark.plans.maintenance import import_result_folders, read_results
 from tidemark.plans.results import current_suggestion_of
 from tidemark.sources.results import read_result_folder
 
@@ -65,3 +68,25 @@ def test_empty_folder_gives_empty_table(spark, tmp_path):
     assert rows.count() == 0
     assert "window_end" in rows.columns
     assert current_suggestion_of(R.dedupe_results(rows)).count() == 0
+
+
+def test_import_of_folders_that_name_no_series(spark, tmp_path):
+    # Made-up parts: the window ends at the given minute; names as providers write them.
+    line = "2025-03-03T14:00:00.000Z,2025-03-03T14:{:02d}:00.000Z,{},1.0,,false,2.0,0.5,"
+    parts = {"a b/part-0.csv": [(5, 1.0), (6, 2.0)], "a b/part-1.csv": [(6, 3.0)], "a b/deeper/part-0.csv": [(9, 9.0)],
+             "gold=1/part-0.csv": [(5, 7.0)], "none/part-0.csv": []}
+    for i, (name, rows) in enumerate(parts.items()):
+        file = tmp_path / "in" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(line.format(*r) for r in rows))
+        os.utime(file, (1e9 + i, 1e9 + i))
+    (tmp_path / "in/gold=1/part-1.csv").write_text(line.format(8, 1.0) + "\ncut short,")
+    root, folder = str(tmp_path / "table"), f"{tmp_path}/in"
+    listed = [(f"{folder}/a b", "^AB1C=F"), (f"{folder}/a b/", "^AB1C=F"), (f"{folder}/gold=1", "GC 100%+é"), (f"{folder}/none", "X")]
+    for _ in range(2):
+        import_result_folders(spark, root, listed)
+        rows = {(r.symbol, r.window_end.minute, r.latest_close, r.is_band_anomaly) for r in read_results(spark, root).collect()}
+        assert rows == {("^AB1C=F", 5, 1.0, None), ("^AB1C=F", 6, 3.0, None), ("GC 100%+é", 5, 7.0, None)}
+        assert spark.read.parquet(root).count() == 3
+    with pytest.raises(ValueError):
+        import_result_folders(spark, root, [(folder, "A"), (folder, "B")])

@@ -160,3 +160,34 @@ def running_ewma(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
     e0 = F.when(F.col("_b") == 0, F.col("_f0")).otherwise(F.col("_ein"))
     result = F.when(F.col("_b").isNotNull(), F.pow(F.lit(b), F.col("_k")) * (e0 + F.col("_s")))
     return joined.withColumn(name, result).drop("_nn", "_b", "_k", "_s", "_ein", "_f0")
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
+                    before: int = 0, after: int = 0, block: str | int = "1 day",
+                    names: tuple[str, str] = ("before", "after")) -> DataFrame:
+    """Add the values of the ``before`` rows before each row and of the ``after``
+    rows after it, both in order, as arrays; fewer at the ends of a series.
+
+    ``order`` starts with a timestamp and is unique per key; ``value`` holds no
+    NULL. A block finds its neighbours inside itself, and is given the last
+    values of the blocks before it and the first ones of those after it.
+    """
+    keys, order = list(keys), list(order)
+    inside = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    none = F.array().cast(df.select(F.array(value)).schema[0].dataType)
+    near = lambda n, first, last: F.collect_list(value).over(inside.rowsBetween(first, last)) if n else none
+    rows = df.withColumn("_blk", pane_start(F.col(order[0]), interval_us(block))).withColumns(
+        {"_back": near(before, -before, -1), "_ahead": near(after, 1, after)})
+    last = lambda c, n: F.slice(c, F.greatest(F.size(c) - n, F.lit(0)) + 1, n) if n else none
+    first = lambda c, n: F.slice(c, 1, n) if n else none
+    own, at = F.array(value), F.struct(*order)
+    edges = rows.groupBy(*keys, "_blk").agg(F.max_by(last(F.concat("_back", own), before), at).alias("_tail"),
+                                            F.min_by(first(F.concat(own, "_ahead"), after), at).alias("_head"))
+    # Every block has a row, so that many blocks are enough.
+    blocks = Window.partitionBy(*keys).orderBy("_blk")
+    edges = edges.select(*keys, "_blk",
+                         last(F.flatten(F.collect_list("_tail").over(blocks.rowsBetween(-max(before, 1), -1))), before).alias("_tail"),
+                         first(F.flatten(F.collect_list("_head").over(blocks.rowsBetween(1, max(after, 1)))), after).alias("_head"))
+    return join_on_keys(rows, edges, [*keys, "_blk"]).withColumns({
+        names[0]: last(F.concat("_tail", "_back"), before), names[1]: first(F.concat("_ahead", "_head"), after)}
+    ).drop("_blk", "_back", "_ahead", "_tail", "_head", *(n for n, k in zip(names, (before, after)) if not k))

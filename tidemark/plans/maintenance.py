@@ -12,6 +12,8 @@ any order and a part merged twice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,9 +21,9 @@ from pyspark.sql.types import StructType
 from tidemark.operators import results as R
 from tidemark.plans.results import result_tables
 from tidemark.operators.scan import time_slices
-from tidemark.session import work_dir
+from tidemark.session import use_utc, work_dir
 from tidemark.sources import keyed_tables as K
-from tidemark.sources.results import RESULT_FIELDS
+from tidemark.sources.results import RESULT_FIELDS, read_named_folders
 from tidemark.streaming.detector import run_to_end
 
 WINDOW_KEY = ["symbol", "window_end"]
@@ -89,3 +91,23 @@ def start_results_table_upsert(stream: DataFrame, table_root: str, checkpoint_pa
     elif trigger_interval:
         writer = writer.trigger(processingTime=trigger_interval)
     return writer.start()
+
+
+def import_results(spark: SparkSession, table_root: str, files: DataFrame, lines: DataFrame, names: DataFrame) -> None:
+    """Merge result folders that name no series into the keyed result table.
+
+    ``names`` gives the ``symbol`` of each ``folder``, exactly as it is to appear;
+    a file belongs to the folder its ``path`` lies in. Of a window in several
+    clean files of a series, the greatest (modification time, file name, line)
+    counts. Merging the same folders again adds nothing.
+    """
+    rows = R.valid_file_rows(files, lines).drop("symbol")
+    rows = rows.withColumns({"folder": F.regexp_extract("path", "^(.*)/[^/]*$", 1),
+                             "path": F.substring_index("path", "/", -1)})
+    K.upsert(spark, table_root, _versioned_rows(rows.join(names, "folder")), WINDOW_KEY, VERSION, near="window_end")
+
+
+def import_result_folders(spark: SparkSession, table_root: str, folders: Iterable[tuple[str, str]]) -> None:
+    """Take over the folders of one-series detectors, listed with their series' names."""
+    use_utc(spark)
+    import_results(spark, table_root, *read_named_folders(spark, folders))

@@ -15,7 +15,7 @@ is_z_anomaly, upper_band, lower_band, is_band_anomaly``; times are UTC like
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,6 +101,14 @@ def _part_path(root: str, prefix: str = "") -> Column:
     return F.concat(F.lit(prefix), url_decoded(below))
 
 
+def _numbered_lines(text: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The lines of whole files (``path``, ``value``), numbered from 1."""
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    return (text.where(F.length("value") > 0)
+            .select("path", *also, F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
+            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *also))
+
+
 def read_result_folder(spark: SparkSession, folder: str | list[str], prefix: str = ""
                        ) -> tuple[DataFrame, DataFrame]:
     """``(files, lines)`` of a result folder written by the detector, or the
@@ -125,11 +133,29 @@ def read_result_folder(spark: SparkSession, folder: str | list[str], prefix: str
     text = (spark.read.format("text").option("wholetext", "true")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
             .select(_part_path(root, prefix).alias("path"), "value"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = (text.where(F.length("value") > 0)
-             .select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
-             .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-    return files, lines
+    return files, _numbered_lines(text)
+
+
+def read_named_folders(spark: SparkSession, folders: Iterable[tuple[str, str]]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(files, lines, names)`` of flat result folders that hold one series each
+    and do not name it.
+
+    ``folders`` lists each folder with the name of its series; listing one twice
+    changes nothing. ``path`` is a file's whole path, and ``names`` has the
+    ``symbol`` of each ``folder``. Files below a folder's own level are not read.
+    """
+    named: dict[str, str] = {}
+    for folder, symbol in folders:
+        if named.setdefault(folder.rstrip("/"), symbol) != symbol:
+            raise ValueError(f"two names for {folder}: {named[folder.rstrip('/')]}, {symbol}")
+    path = F.regexp_replace(url_decoded(F.col("_metadata.file_path")), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    read = lambda kind: spark.read.format(kind).option("pathGlobFilter", "*.csv")
+    files = read("binaryFile").load([*named]).select(path.alias("path"), F.col("length").alias("size_bytes"),
+                                                     F.col("modificationTime").alias("modified_at"))
+    lines = _numbered_lines(read("text").option("wholetext", "true").load([*named]).select(path.alias("path"), "value"))
+    names = spark.createDataFrame([(urlparse(folder).path, symbol) for folder, symbol in named.items()],
+                                  "folder string, symbol string")
+    return files, lines, names
 
 
 def result_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +169,4 @@ def result_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_metadata.file_size").alias("size_bytes"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     "value"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return (text.where(F.length("value") > 0)
-            .select("path", "size_bytes", "modified_at",
-                    F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
-            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
-                    "size_bytes", "modified_at"))
+    return _numbered_lines(text, ["size_bytes", "modified_at"])
