@@ -26,6 +26,8 @@ from tidemark.llm.window_filling import fill_sequences
 
 #: Tokens in a training sequence, and in a short one.
 SEQUENCE, SHORT_SEQUENCE = 2048, 1024
+#: Labelled documents that a filter learns from at most.
+EXAMPLES = 20_000
 #: Score from which a text counts as good.
 GOOD = 0.7
 
@@ -59,6 +61,14 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, qualit
     return stats, quality_rules.learn(stored(examples.select("stats", "label"), "examples"))
 
 
+def sampled_quality_model(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> quality_rules.RuleModel:
+    """The model learned from at most ``most`` labels, chosen by a hash of their ids."""
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
+    chosen = known.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most that many rows
+    return quality_rules.learn(stored(examples.select(quality_rules.statistics(F.col("text")).alias("stats"), "label"), "examples"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
     stats, model = quality_model(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
