@@ -12,26 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.best_fit_packing import pack
-from tidemark.llm.common import read_table, stored
-from tidemark.llm.jobs import GOOD, SEQUENCE, quality_model, tokenizer_file
+from tidemark.llm.common import read_table, stored, with_row_key
+from tidemark.llm.jobs import GOOD, SEQUENCE, sampled_quality_model, tokenizer_file
 from tidemark.llm.quality_rules import statistics
 from tidemark.llm.repeated_spans import remove_repeats
 from tidemark.llm.simhash_dedup import near_duplicates
 from tidemark.llm.source_mixing import document_hash, mix
 from tidemark.llm.token_pieces import token_pieces
 
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """Adds ``_row``, a key that no two rows share, whatever their ids.
-
-    The table is stored, as the numbers could differ when computed again.
-    """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+#: Bytes of a repeated passage that is cut; some 40 to 50 words.
+PASSAGE = 250
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    _, model = quality_model(docs, read_table(spark, tables_dir, "labels"))
+    model = sampled_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return (docs.withColumn("_stats", statistics(F.col("text")))
             .where(model.score(F.col("_stats")) >= GOOD).select(docs.columns))
 
@@ -52,9 +47,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts strings of 400 bytes that occur more than once; drops what is left empty."""
-    rows = numbered(docs)
-    left = remove_repeats(rows, "_row", keep="text").select(F.col("doc_id").alias("_row"), F.col("kept").alias("text"))
+    """Cuts strings of ``PASSAGE`` bytes that occur more than once; drops what is left empty."""
+    rows = with_row_key(docs)
+    left = remove_repeats(rows, "_row", length=PASSAGE, keep="text").select(F.col("doc_id").alias("_row"), F.col("kept").alias("text"))
     rest = rows.drop("text", "n_chars").join(left, "_row").withColumn("n_chars", F.length("text").cast("long"))
     return rest.where("n_chars > 0").select(docs.columns)
 
