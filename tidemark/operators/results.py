@@ -222,3 +222,31 @@ def signal_outcomes(signals: DataFrame, horizons_minutes: tuple[int, ...] = (5,
                  F.avg(100 * F.col("change") / F.col("latest_close")).alias("mean_change_pct"),
                  F.sum(hit.cast("bigint")).alias("hits"))
             .withColumn("hit_rate", F.col("hits") / F.col("windows")))
+
+
+def volatility_spikes(rows: DataFrame, *, size: str = "5 minutes", past: str = "1 hour", least: int = 10,
+                      width: float = 2.0) -> DataFrame:
+    """Windows whose bands are far wider than usual in the time before them.
+
+    ``band_width`` is the width of the bands in percent of their middle. It is
+    compared with those of the symbol's windows (of length ``size``) that ended
+    before this one began, less than ``past`` earlier; with fewer than ``least``
+    of them nothing is judged.
+    """
+    size_us, past_us, day = interval_us(size), interval_us(past), interval_us("1 day")
+    middle = (F.col("upper_band") + F.col("lower_band")) / 2
+    rows = rows.select("symbol", "window_end", F.unix_micros("window_end").alias("_t"), F.when(
+        middle > 0, 100 * (F.col("upper_band") - F.col("lower_band")) / middle).alias("band_width"))
+    # A day is judged on its own, with the end of the day before at hand.
+    own = F.col("_t") - F.pmod("_t", F.lit(day))
+    late = F.col("_t") + size_us + past_us >= own + day
+    rows = rows.withColumn("_own", own).withColumn(
+        "_day", F.explode(F.when(late, F.array(own, own + day)).otherwise(F.array(own))))
+    before = Window.partitionBy("symbol", "_day").orderBy("_t").rangeBetween(-size_us - past_us + 1, -size_us)
+    value = F.col("band_width")
+    rows = rows.withColumns({"_n": F.count(value).over(before), "_low": F.min(value).over(before), "_high": F.max(value).over(before),
+                             "_mean": F.avg(value).over(before), "_sd": F.stddev_samp(value).over(before)})
+    limit = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(F.col("_mean") + width * F.col("_sd"))
+    enough = F.col("_n") >= least
+    return rows.where("_day = _own").select("symbol", "window_end", "band_width", F.when(enough, F.col("_mean")).alias("usual_width"),
+                                            F.when(enough, value > limit).alias("is_spike"))

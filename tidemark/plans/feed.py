@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.indicators import band_flag, lower_band, upper_band, z_score
 from tidemark.operators import bars as B
 from tidemark.operators import windows as W
+from tidemark.operators.moves import moves, own_moves, score_own_moves
 from tidemark.session import use_utc
 from tidemark.sources.tables import BAR_VALUE_COLUMNS, read_bar_feed, read_table
 
@@ -61,6 +62,12 @@ def detect_windows_batch(spark: SparkSession, tables_dir: str, *, size: str = "5
     return det.select("symbol", *W.DETECT_COLUMNS)
 
 
+def market_adjusted_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute price moves that the rest of the market does not share."""
+    bars = latest_bars(spark, tables_dir).where("close > 0 and close < double('inf')")
+    return score_own_moves(own_moves(moves(bars)))
+
+
 def bar_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered bar with ``valid`` and the first failing rule."""
     use_utc(spark)

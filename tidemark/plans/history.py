@@ -8,10 +8,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.feed import latest_bars
+from tidemark.plans.ticks import bad_print_repair
 from tidemark.operators.scan import time_slices
 from tidemark.session import use_utc, work_dir
 from tidemark.sources import raw_history as H
@@ -60,6 +63,37 @@ def raw_history_merge(spark: SparkSession, tables_dir: str, table_root: str | No
     return K.read_newest(spark, root, key, newest).select(*MERGED_COLUMNS)
 
 
+CONSOLIDATED = ["symbol", "ts", *BAR_VALUE_COLUMNS, "source", "sources"]
+
+
+def consolidate(sources: dict[str, DataFrame]) -> DataFrame:
+    """One bar per symbol and time from several sources, the first named first.
+
+    Each source has one row per ``symbol`` and ``ts`` with ``open`` to ``volume``.
+    The first one with a usable close (a finite number above 0) gives the whole
+    bar, and ``sources`` counts those that have one.
+    """
+    rows = []
+    for order, (name, bars) in enumerate(sources.items()):
+        adjusted = F.coalesce("adj_close", "close") if "adj_close" in bars.columns else F.col("close")
+        values = [(adjusted if c == "adj_close" else F.col(c)).cast("double").alias(c) for c in BAR_VALUE_COLUMNS]
+        rows.append(bars.where("close > 0 and close < double('inf')").select(
+            "symbol", "ts", F.struct(F.lit(order).alias("order"), *values, F.lit(name).alias("source")).alias("bar")))
+    best = reduce(DataFrame.unionByName, rows).groupBy("symbol", "ts").agg(
+        F.min_by("bar", "bar.order").alias("bar"), F.count("*").cast("int").alias("sources"))
+    return best.select("symbol", "ts", "bar.*", "sources").select(*CONSOLIDATED)
+
+
+def bar_history_consolidate(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One complete bar history from the live feed, provider downloads and
+    trades, written to ``path``, which must not exist yet."""
+    out = path or work_dir(spark, "bar-history-whole")
+    consolidate({"feed": latest_bars(spark, tables_dir).withColumnRenamed("datetime", "ts"),
+                 "provider": raw_history_merge(spark, tables_dir),
+                 "ticks": bad_print_repair(spark, tables_dir).withColumnRenamed("bar_start", "ts")}).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def bar_slice_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the latest bar revisions as per-day folders of headered CSV bar
     files, and return what reading them back with the bar schema gives."""

@@ -139,6 +139,11 @@ def anomaly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "max_abs_z")
 
 
+def volatility_spike_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows in which the price swings far more than in the hour before."""
+    return R.volatility_spikes(result_dedupe(spark, tables_dir))
+
+
 def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.episodes(deduped(spark, tables_dir)).select(
         "symbol", "first_end", "last_end", "windows", "peak_z")
