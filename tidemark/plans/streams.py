@@ -294,13 +294,15 @@ def correct_windows(spark: SparkSession, table_root: str, correct: DataFrame) ->
         for c in columns:
             same = same & F.col(c).eqNullSafe(F.col("_old")[c])
         return ~same
-    wrong = pairs.where(F.col("_old").isNull() | differs(DETECT_OUTPUT))
+    # Stored before the table changes, as both the merge and the result need them.
+    path = work_dir(spark, "wrong-windows")
+    pairs.where(F.col("_old").isNull() | differs(DETECT_OUTPUT)).write.parquet(path)
+    wrong = spark.read.parquet(path)
     version = F.coalesce(F.col("_old")["version"], F.lit(0).cast("long")) + 1
-    # The result below is computed from the table as it is now, before the correction.
     keyed_tables.upsert(spark, table_root, wrong.select(*DETECT_OUTPUT, version.alias("version")), WINDOW_KEY, ["version"])
     change = F.when(F.col("_old").isNull(), "added").when(differs(["n_obs", "latest_close"]), "changed")
     both = [c for name in CORRECTED for c in (F.col("_old")[name].alias(f"old_{name}"), F.col(name))]
-    return (pairs.withColumn("change", change).where("change is not null")
+    return (wrong.withColumn("change", change).where("change is not null")
             .select("symbol", "window_start", "window_end", "change", *both))
 
 
