@@ -9,7 +9,7 @@
         Same stream, keeping only flagged windows with their suggestion.
     spark-submit -m tidemark ewma|zscore|bollinger INPUT [--symbol SYMBOL]
         Print one indicator's windows to the console as bars change them.
-    spark-submit -m tidemark live RESULTS STATE CHECKPOINT [--trigger '10 seconds']
+    spark-submit -m tidemark live RESULTS SIGNALS CHECKPOINT [--trigger '10 seconds']
         Keep smoothed price and suggestion per symbol current from a result folder.
 """
 
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     live = sub.add_parser("live", help="keep the live signals of a result folder current")
     live.add_argument("results")
-    live.add_argument("state")
+    live.add_argument("signals")
     live.add_argument("checkpoint")
     live.add_argument("--trigger", default="10 seconds")
     live.add_argument("--available-now", action="store_true")
@@ -78,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "live":
         from tidemark.sources.results import result_folder_stream
         from tidemark.streaming.stateful import start_live_signals
-        D.run_to_end(start_live_signals(result_folder_stream(spark, args.results), args.state,
+        D.run_to_end(start_live_signals(result_folder_stream(spark, args.results), args.signals,
                                         args.checkpoint, alpha=args.alpha,
                                         trigger_interval=args.trigger,
                                         available_now=args.available_now))

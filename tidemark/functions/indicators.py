@@ -52,6 +52,6 @@ def band_flag(price: Column, lower: Column, upper: Column) -> Column:
 def median_of(values: Column) -> Column:
     """Median of an array without NULLs, the mean of the middle two if it has an
     even number of values; NULL for an empty one."""
-    ordered, n = F.array_sort(values), F.size(values)
+    ordered, n = F.sort_array(values), F.size(values)
     middle = lambda i: F.get(ordered, F.floor(i).cast("int"))
     return (middle((n - 1) / 2) + middle(n / 2)) / 2

@@ -65,7 +65,7 @@ def moves(bars: DataFrame) -> DataFrame:
 def own_moves(moved: DataFrame) -> DataFrame:
     """Adds ``market_move``, the median of all other symbols' moves at the time (0
     without any), and ``own_move``, what is left of the move without it."""
-    ordered, n = F.array_sort(F.collect_list("move")), F.count("*")
+    ordered, n = F.sort_array(F.collect_list("move")), F.count("*")
     # The median of the others lies beside the middle: four values at most decide it.
     at = moved.groupBy("datetime").agg(F.struct(ordered.alias("all"), n.alias("n")).alias("m")).select(
         "datetime", "m.n", *[F.get("m.all", (F.floor(i) + step).cast("int")).alias(f"_{name}{step}")

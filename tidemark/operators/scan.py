@@ -173,21 +173,26 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     values of the blocks before it and the first ones of those after it.
     """
     keys, order = list(keys), list(order)
-    inside = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    # As one value, the key and block can be joined without a further shuffle, NULL keys too.
+    inside = Window.partitionBy("_part").orderBy(*order)
     none = F.array().cast(df.select(F.array(value)).schema[0].dataType)
-    near = lambda n, first, last: F.collect_list(value).over(inside.rowsBetween(first, last)) if n else none
-    rows = df.withColumn("_blk", pane_start(F.col(order[0]), interval_us(block))).withColumns(
-        {"_back": near(before, -before, -1), "_ahead": near(after, 1, after)})
+    near = lambda steps: F.array_compact(F.array(*[F.lag(value, k).over(inside) for k in steps])) if steps else none
+    part = F.struct(*keys, pane_start(F.col(order[0]), interval_us(block)).alias("_blk"))
+    rows = df.withColumn("_part", part).withColumns(
+        {"_back": near(range(before, 0, -1)), "_ahead": near(range(-1, -after - 1, -1))})
     last = lambda c, n: F.slice(c, F.greatest(F.size(c) - n, F.lit(0)) + 1, n) if n else none
     first = lambda c, n: F.slice(c, 1, n) if n else none
-    own, at = F.array(value), F.struct(*order)
-    edges = rows.groupBy(*keys, "_blk").agg(F.max_by(last(F.concat("_back", own), before), at).alias("_tail"),
-                                            F.min_by(first(F.concat(own, "_ahead"), after), at).alias("_head"))
+    own = F.array(value)
+    ends = {"_first": F.lag(order[0]).over(inside).isNull(), "_last": F.lead(order[0]).over(inside).isNull()}
+    held = lambda end, values: F.first(F.when(F.col(end), values), ignorenulls=True)
+    edges = rows.withColumns(ends).where("_first or _last").groupBy("_part").agg(
+        held("_last", last(F.concat("_back", own), before)).alias("_tail"),
+        held("_first", first(F.concat(own, "_ahead"), after)).alias("_head"))
     # Every block has a row, so that many blocks are enough.
-    blocks = Window.partitionBy(*keys).orderBy("_blk")
-    edges = edges.select(*keys, "_blk",
-                         last(F.flatten(F.collect_list("_tail").over(blocks.rowsBetween(-max(before, 1), -1))), before).alias("_tail"),
-                         first(F.flatten(F.collect_list("_head").over(blocks.rowsBetween(1, max(after, 1)))), after).alias("_head"))
-    return join_on_keys(rows, edges, [*keys, "_blk"]).withColumns({
+    blocks = Window.partitionBy(*[f"_part.{k}" for k in keys]).orderBy("_part._blk")
+    beside = lambda c, n, start, end: F.flatten(F.collect_list(c).over(blocks.rowsBetween(start, end))) if n else none
+    edges = edges.select("_part", last(beside("_tail", before, -before, -1), before).alias("_tail"),
+                         first(beside("_head", after, 1, after), after).alias("_head"))
+    return rows.join(edges, "_part").withColumns({
         names[0]: last(F.concat("_tail", "_back"), before), names[1]: first(F.concat("_ahead", "_head"), after)}
-    ).drop("_blk", "_back", "_ahead", "_tail", "_head", *(n for n, k in zip(names, (before, after)) if not k))
+    ).drop("_part", "_back", "_ahead", "_tail", "_head", *(n for n, k in zip(names, (before, after)) if not k))

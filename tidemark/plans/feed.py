@@ -17,7 +17,7 @@ from tidemark.functions.indicators import band_flag, lower_band, upper_band, z_s
 from tidemark.operators import bars as B
 from tidemark.operators import windows as W
 from tidemark.operators.moves import moves, own_moves, score_own_moves
-from tidemark.session import use_utc
+from tidemark.session import stored, use_utc
 from tidemark.sources.tables import BAR_VALUE_COLUMNS, read_bar_feed, read_table
 
 BAR_HISTORY_COLUMNS = ["symbol", "datetime", *BAR_VALUE_COLUMNS]
@@ -65,7 +65,7 @@ def detect_windows_batch(spark: SparkSession, tables_dir: str, *, size: str = "5
 def market_adjusted_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute price moves that the rest of the market does not share."""
     bars = latest_bars(spark, tables_dir).where("close > 0 and close < double('inf')")
-    return score_own_moves(own_moves(moves(bars)))
+    return score_own_moves(own_moves(stored(moves(bars), "moves")))
 
 
 def bar_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:

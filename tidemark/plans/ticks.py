@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import bars as B
 from tidemark.operators import windows as W
 from tidemark.operators.prints import judge_prints, repaired_bars
-from tidemark.session import use_utc
+from tidemark.session import stored, use_utc
 from tidemark.sources.tables import read_ticks
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "size", "venue", "received_at"]
@@ -56,7 +56,8 @@ def ohlcv_bars(spark: SparkSession, tables_dir: str, interval: str = "1 minute")
 def bad_print_repair(spark: SparkSession, tables_dir: str, set_aside_path: str | None = None) -> DataFrame:
     """One-minute bars without trades priced far off those around them. These,
     with their reference price, are written to ``set_aside_path`` when given."""
-    judged = judge_prints(clean_ticks(spark, tables_dir).select("tick_id", "symbol", "ts", "price", "size"))
+    ticks = clean_ticks(spark, tables_dir).select("tick_id", "symbol", "ts", "price", "size")
+    judged = judge_prints(stored(ticks, "clean-ticks"))
     if set_aside_path:
         judged.where("is_bad").drop("is_bad").write.parquet(set_aside_path)
     return repaired_bars(judged).select(*OHLCV_COLUMNS, "removed")
