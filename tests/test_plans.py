@@ -14,16 +14,16 @@ BATCH_JOBS = {
     **{n: events for n in ["event_hourly_bars", "flagship_hourly_detect", "event_user_detect",
                            "event_tick_detect"]},
     **{n: feed for n in ["bar_latest_revision", "window_stats", "detect_windows_batch",
-                         "bar_feed_validate", "bar_feed_latency_report", "ohlcv_rollup",
+                         "bar_feed_validate", "bar_feed_latency_report", "ohlcv_rollup", "market_adjusted_detect",
                          "daily_bar_stats", "parameter_sweep", "late_bar_report",
                          "watermark_lag_report"]},
-    **{n: ticks for n in ["tick_clean", "ohlcv_bars", "tick_window_detect", "tick_bar_detect",
+    **{n: ticks for n in ["tick_clean", "ohlcv_bars", "bad_print_repair", "tick_window_detect", "tick_bar_detect",
                           "zscore_percentiles_approx", "active_symbols_approx"]},
     **{n: market for n in ["session_ticks", "select_history", "bar_gap_report", "bar_reconcile",
                            "instrument_coverage"]},
     **{n: results for n in ["result_folder_read", "result_files_drop_malformed",
                             "result_dedupe", "series_ewma", "trend_view_job", "anomaly_episodes",
-                            "trend_flips", "top_anomalies_daily", "watchlist_signals",
+                            "trend_flips", "top_anomalies_daily", "watchlist_signals", "volatility_spike_detect",
                             "market_wide_anomalies", "results_preview"]},
 }
 
