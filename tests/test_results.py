@@ -25,6 +25,7 @@ JOBS = {
     "top_anomalies_daily": ["trade_date", "rank"],
     "watchlist_signals": ["symbol"],
     "suggestion_backtest": ["signal", "horizon_minutes"],
+    "suggestion_trade_replay": ["symbol"],
 }
 
 

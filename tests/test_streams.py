@@ -26,6 +26,7 @@ JOBS = {
     "anomaly_alert_stream": ["symbol", "window_start"],
     "per_symbol_watermark_detect": ["symbol", "window_start"],
     "bar_stream_dedupe": ["delivery_id"],
+    "feed_silence_alerts": ["symbol", "session_id", "silent_from"],
     "backfill_stream_handover": ["symbol", "window_start"],
     "event_stream_detect": ["event_type", "window_start"],
     "live_signal_stream": ["symbol"],
@@ -42,7 +43,8 @@ def test_stream_job_matches_sql(spark, sf001, job):
 
 
 @pytest.mark.parametrize("job", ["combined_detector_stream", "detector_restart",
-                                 "per_symbol_watermark_detect", "live_signal_stream"])
+                                 "per_symbol_watermark_detect", "live_signal_stream",
+                                 "feed_silence_alerts"])
 def test_stream_job_on_odd_tables(spark, odd, job):
     got = getattr(streams, job)(spark, odd).toPandas()
     want = duck(odd, plain_sql(job))

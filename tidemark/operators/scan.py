@@ -10,6 +10,8 @@ result is joined back so every block finishes on its own:
 * :func:`ordered_rank` and :func:`ordered_count` number rows (or count
   non-NULL values) by time blocks (a day by default): per-block counts are
   prefix-summed over the blocks of a key, a list as long as the key's days.
+* :func:`running_max` carries the greatest (or the last) value along a series
+  in the same way.
 * :func:`running_ewma` cuts a series into blocks of R values such that
   ``(1 - alpha)^R`` is below double precision, finishes each block with a
   rescaled running sum, and hands each block what the previous one left, by
@@ -104,6 +106,24 @@ def ordered_count(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
             .drop("_tblk", "_before"))
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, *, own: bool = True,
+                block: str | int = "1 day", name: str = "_max") -> DataFrame:
+    """Add the greatest non-NULL ``value`` at or before each row of its key in
+    ``order`` (only before it, unless ``own``).
+
+    With a struct that starts with ``order`` this is the last value so far. The
+    maxima of the blocks are scanned per key, the rows only within their block.
+    """
+    keys = list(keys)
+    blocked = df.withColumn("_tblk", pane_start(F.col(order), interval_us(block)))
+    best = blocked.groupBy(*keys, "_tblk").agg(F.max(value).alias("_best"))
+    earlier = Window.partitionBy(*keys).orderBy("_tblk").rowsBetween(Window.unboundedPreceding, -1)
+    before = best.select(*keys, "_tblk", F.max("_best").over(earlier).alias("_before"))
+    upto = Window.partitionBy(*keys, "_tblk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    return (join_on_keys(blocked, before, [*keys, "_tblk"])
+            .withColumn(name, F.greatest("_before", F.max(value).over(upto))).drop("_tblk", "_before"))
+
+
 # Blocks of R prices with (1 - alpha)^R = e^-40 whose factor is not yet 0: the
 # smallest double is about e^-745.
 _REACH = 19

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import clean_symbol
 from tidemark.functions.signals import with_signals
 from tidemark.operators import results as R
-from tidemark.session import use_utc
+from tidemark.operators.trading import replay_trades
+from tidemark.plans.ticks import bad_print_repair
+from tidemark.session import stored, use_utc
 from tidemark.sources.tables import read_table
 
 SIGNAL_COLUMNS = ["trend", "band_signal", "z_alert", "suggestion"]
@@ -181,3 +183,11 @@ def suggestion_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per signal and horizon, the mean price change that followed and how
     often the signal was right."""
     return R.signal_outcomes(with_signals(deduped(spark, tables_dir)))
+
+
+def suggestion_trade_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What trading on the suggestions would have gained, at the prices of real
+    trades, against holding each symbol all the time."""
+    signals = with_signals(R.valid_file_rows(*result_tables(spark, tables_dir)))
+    bars = bad_print_repair(spark, tables_dir).select("symbol", "bar_start", "open", "close")
+    return replay_trades(stored(bars, "traded-bars"), signals)

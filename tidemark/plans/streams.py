@@ -27,6 +27,7 @@ from tidemark.sources.bar_files import CSV_OPTIONS, write_deliveries, write_plai
 from tidemark.sources.results import read_result_folder
 from tidemark.sources.tables import read_bar_feed, read_table
 from tidemark.streaming import detector as D
+from tidemark.streaming import silence
 from tidemark.streaming import stateful as S
 from tidemark.streaming import ticks as T
 
@@ -252,6 +253,22 @@ def live_signal_stream(spark: SparkSession, tables_dir: str, runs: str | None =
     return S.live_view(spark, f"{base}/changes")
 
 
+def feed_silence_alerts(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+    """Symbols whose feed fell silent for over five minutes of a session. The
+    deliveries land in ``runs`` slices of arrival time, with a restart between."""
+    base = work_dir(spark, "silence")
+    read_table(spark, tables_dir, "trading_sessions", ["session_id", "exchange", "open_at", "close_at"]).write.parquet(
+        f"{base}/sessions")
+    sessions = spark.readStream.schema(silence.SESSION_SCHEMA).parquet(f"{base}/sessions")
+    instruments = read_table(spark, tables_dir, "instruments", ["symbol", "exchange"])
+    feed = time_slices(_raw_feed(spark, tables_dir), runs)
+    for run in range(runs):
+        write_deliveries(feed.where(F.col("run") == run), f"{base}/feed/run={run}")
+        D.run_to_end(silence.start_silence_alerts(D.delivered_bars(spark, f"{base}/feed"), sessions, instruments,
+                                                  f"{base}/out", f"{base}/checkpoint", available_now=True))
+    return silence.silences(spark, f"{base}/out")
+
+
 def tick_bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars built from the tick feed as a stream, each emitted once
     its minute is closed by the watermark."""
