@@ -67,6 +67,26 @@ def test_large_buckets_meet_slice_by_slice(spark, monkeypatch):
     assert {r.root for r in roots} == {min(prints)} and len(roots) == len(prints) - 1
 
 
+def test_large_buckets_in_which_nobody_asks_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(sd, "SLICE", 10)
+    rng = random.Random(5)
+    # Bits 0 to 15 are alike in all of them, so the search goes through the others.
+    prints = {rng.getrandbits(47) << 16 | 0xABC for _ in range(2000)}
+    prints |= {p ^ 1 << 20 ^ 1 << 33 ^ 1 << 50 for p in list(prints)[:100]}
+    frame = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    rows = sd.search_rows(frame)
+    assert rows.groupBy("part", "value", "pair").agg(F.max("asks").alias("asks"), F.count("*").alias("n")).where(
+        "not asks and n > 10").isEmpty()
+    want, found = plain_groups(sorted(prints), 3), {r.node: r.root for r in components(sd.near_links(frame)).collect()}
+    groups = lambda of: sorted(sorted(p for p in prints if of(p) == g) for g in {of(p) for p in prints})
+    assert groups(want.get) == groups(lambda p: found.get(p, p))
+
+
+def test_a_fingerprint_is_sent_to_few_buckets_up_to_large_tables():
+    assert [sd.part_count(n, 3) for n in (0, 1000, 300_000, 10**8, 10**9, 10**10)] == [4, 4, 4, 4, 3, 2]
+    assert sd.part_count(10**6, 0) == 1
+
+
 def test_thresholds_keep_the_pigeonhole_sum():
     x = np.random.default_rng(0).integers(0, 2**16, (4, 50))
     out = sd.thresholds(list(x), [{int(x[0, 0]): 10_000}, {}, {}, {}], [3.0] * 4, [sd.flips(16, 2)] * 4, 3)

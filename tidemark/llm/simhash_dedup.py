@@ -33,6 +33,8 @@ CHUNK = 1 << 16
 COMMON = 1000
 #: Buckets above this size are compared slice against slice in separate tasks.
 SLICE = 20_000
+#: Bit distances that take as long as sending one row to a bucket.
+DISTANCES = 500
 
 
 def text_fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -148,16 +150,29 @@ def bucket_links(prints: np.ndarray, probes: np.ndarray, radius: int) -> list[tu
     return links
 
 
-def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """Links ``u``, ``v`` that connect all distinct fingerprints within ``radius``.
+def part_count(n: int, radius: int) -> int:
+    """How many parts make the search among ``n`` fingerprints cheapest.
 
-    ``prints`` holds distinct values in the long column ``fingerprint``. Two
-    fingerprints are connected by the links exactly if a chain of steps of at
-    most ``radius`` bits leads from one to the other.
+    Fewer parts are wider, so their buckets are smaller, but then some bits must
+    be flipped and a fingerprint is sent to many more buckets.
+    """
+    def cost(parts: int) -> float:
+        flipped, width = radius - parts + 1, 64 // parts
+        # Flips are cheapest when spread over the parts.
+        each = [flipped // parts + (i < flipped % parts) for i in range(parts)]
+        sent = sum(math.comb(width, t) for most in each for t in range(most + 1))
+        return sent * (DISTANCES + n / 2**width)
+    return min(range(min(2, radius + 1), radius + 2), key=cost)
+
+
+def search_rows(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """The buckets (``part``, ``value``, ``pair``) in which each fingerprint is
+    compared, and whether it ``asks`` there for others near it.
+
+    Any two fingerprints within ``radius`` bits share a bucket in which one asks.
     """
     n = prints.count()
-    # Fewer, wider parts for more fingerprints: buckets stay small.
-    parts = max([m for m in range(1, radius + 2) if 64 // m >= math.log2(n + 1) - 2 or m <= 2])
+    parts = part_count(n, radius)
     groups = correlated_parts(prints, parts) if n > 1 else [list(range(i, 64, parts)) for i in range(parts)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +188,10 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
         common[part][value] = count
     usual = [n / 2 ** len(bits) for bits in groups]
     most = [radius if len(bits) <= 16 else radius - parts + 1 for bits in groups]
+    large = [np.array([v for v, count in often.items() if count > SLICE], np.int64) for often in common]
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Part, value, fingerprint and whether it asks, for every bucket it may be in."""
         masks = [flips(len(bits), min(t, 2)) for bits, t in zip(groups, most)]
         for batch in batches:
             x = batch["fingerprint"].to_numpy()
@@ -187,8 +204,25 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
                         at = slice(None) if mask == 0 else asks
                         if mask and not asks.any():
                             continue
-                        v, f = value[at] ^ mask, x[at]
-                        yield from sliced(i, v, f, asks[at])
+                        yield i, value[at] ^ mask, x[at], asks[at]
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, v, _, asks in visits(batches):
+            met = np.intersect1d(v[asks], large[i])
+            yield pa.record_batch({"part": np.full(len(met), i, np.int32), "value": met})
+
+    # Very large buckets in which nobody asks are left out.
+    idle = large
+    if any(len(v) for v in large):
+        busy = {(part, value) for part, value in prints.mapInArrow(asked, "part int, value long").distinct().collect()}
+        idle = [np.array([v for v in values if (i, v) not in busy], np.int64) for i, values in enumerate(large)]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, v, f, asks in visits(batches):
+            if len(idle[i]):
+                kept = ~np.isin(v, idle[i])
+                v, f, asks = v[kept], f[kept], asks[kept]
+            yield from sliced(i, v, f, asks)
 
     def sliced(i: int, v: np.ndarray, f: np.ndarray, asks: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Rows of a bucket; those of a very large one meet slice by slice."""
@@ -201,6 +235,16 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
             yield pa.record_batch({"part": np.full(k.sum(), i, np.int32), "value": v[k], "pair": pair[k],
                                    "fingerprint": f[k], "asks": asks[k]})
 
+    return prints.mapInArrow(probe, "part int, value long, pair long, fingerprint long, asks boolean")
+
+
+def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """Links ``u``, ``v`` that connect all distinct fingerprints within ``radius``.
+
+    ``prints`` holds distinct values in the long column ``fingerprint``. Two
+    fingerprints are connected by the links exactly if a chain of steps of at
+    most ``radius`` bits leads from one to the other.
+    """
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_buckets(batches):
             key = np.stack([rows[c] for c in ("part", "value", "pair")])
@@ -213,9 +257,8 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
                 u, v = np.array(links, np.int64).T
                 yield pa.record_batch({"u": u, "v": v})
 
-    rows = prints.mapInArrow(probe, "part int, value long, pair long, fingerprint long, asks boolean")
-    return (rows.repartition("part", "value", "pair").sortWithinPartitions("part", "value", "pair")
-            .mapInArrow(verify, "u long, v long"))
+    return (search_rows(prints, radius).repartition("part", "value", "pair")
+            .sortWithinPartitions("part", "value", "pair").mapInArrow(verify, "u long, v long"))
 
 
 def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
