@@ -12,7 +12,10 @@ from tidemark.llm import license_scan as ls
     ("MIT OR GPL-3.0 AND GPL-2.0", ("mit", "gpl-3.0", "gpl-2.0"), True),
     ("(MIT OR GPL-3.0) AND GPL-2.0", ("mit", "gpl-3.0", "gpl-2.0"), False),
     ("GPL-2.0 WITH Classpath-exception-2.0 OR ISC", ("gpl-2.0 with classpath-exception-2.0", "isc"), True),
-    ("MIT and that is all", ("mit", "that"), False),
+    ("MIT and that is all", ("mit",), True),
+    ("GPL-2.0+ WITH Linux-syscall-note AND BSD-3-Clause", ("gpl-2.0+ with linux-syscall-note", "bsd-3-clause"), False),
+    ("GPL-3.0-or-later with thanks", ("gpl-3.0-or-later",), False),
+    ("LicenseRef-Ours OR CC-BY-4.0.", ("licenseref-ours", "cc-by-4.0"), True),
     ("((Apache-2.0)) */", ("apache-2.0",), True),
     ("MIT OR", ("mit",), True),
 ])
@@ -20,9 +23,16 @@ def test_expressions(text, labels, free):
     assert ls.parse_expression(text) == ls.Expression(labels, free)
 
 
-@pytest.mark.parametrize("text", ["", "OR MIT", "(", "(MIT", ")", "--- (", "\t"])
+@pytest.mark.parametrize("text", ["", "OR MIT", "(", "(MIT", ")", "--- (", "\t", "see below", "mitigation"])
 def test_no_expression(text):
-    assert ls.parse_expression(text) is None or text.startswith("-")
+    assert ls.parse_expression(text) is None
+
+
+def test_notices_add_their_labels(spark):
+    text = " and ".join([*ls.BASE, *ls.NOTICES]).title()
+    row = ls.license_mentions(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert set(row.labels.split(",")) == {*ls.BASE.values(), *ls.NOTICES.values()}
+    assert (row.n_words, row.n_base) == plain(text)[:2] and row.base_labels == "apache,gpl,mit"
 
 
 @pytest.mark.parametrize("text,labels", [

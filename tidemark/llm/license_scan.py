@@ -30,8 +30,31 @@ NOTICES = {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "all rights reserved": "reserved",
+    "academic free license": "afl",
+    "artistic license": "artistic",
+    "boost software license": "bsl",
+    "cc0 1 0 universal": "cc0",
+    "common development and distribution license": "cddl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "gnu free documentation license": "gfdl",
+    "gnu library general public license": "lgpl",
+    "isc license": "isc",
+    "microsoft public license": "ms-pl",
+    "permission to use copy modify and or distribute this software for any purpose": "isc-notice",
+    "python software foundation license": "psf",
+    "sil open font license": "ofl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 TAG = "spdx license identifier"
+#: How the identifiers of known licences begin; a version or variant may follow
+#: after a hyphen. LicenseRef and DocumentRef name licences of a project's own.
+KNOWN = ("0bsd", "afl", "agpl", "apache", "apsl", "artistic", "blueoak", "bsd", "bsl", "busl", "bzip2", "cc", "cc0",
+         "cddl", "cecill", "cpl", "curl", "documentref", "ecl", "efl", "elastic", "epl", "eupl", "fsfap", "ftl", "gfdl",
+         "gpl", "hpnd", "icu", "ijg", "ipl", "isc", "json", "lgpl", "libpng", "licenseref", "lppl", "mit", "mpl", "ms",
+         "mulanpsl", "naist", "ncsa", "nist", "odbl", "odc", "ofl", "oldap", "openssl", "osl", "pddl", "php",
+         "postgresql", "psf", "python", "qpl", "rpl", "ruby", "sissl", "sleepycat", "spl", "sspl", "tcl", "unicode",
+         "unlicense", "upl", "vim", "w3c", "wtfpl", "x11", "zend", "zlib", "zpl")
 #: Licence families that may be used freely, by the start of their identifier.
 FREE = ("mit", "apache", "bsd", "isc", "cc0", "cc-by-4", "cc-by-3", "unlicense", "zlib", "mpl")
 
@@ -43,6 +66,8 @@ _TAG_TEXT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010
 _LINE = re.compile(r"[^\r\n]*")
 _TOKEN = re.compile(r"\s*(\(|\)|[0-9A-Za-z.+:\-]+)")
 _RANK = {"or": 1, "and": 2, "with": 3}
+_LICENSE = re.compile(rf"(?:{'|'.join(KNOWN)})(?:[-:].+|\+)?")
+_EXCEPTION = re.compile(r".*exception.*|.+-note")
 
 
 class Expression(NamedTuple):
@@ -57,17 +82,17 @@ def parse_expression(text: str) -> Expression | None:
 
     WITH binds closest, then AND, then OR. OR is free if either side is, AND
     if both are; an exception after WITH leaves its licence as free as it was.
-    None if no licence stands at the start.
+    None if no known licence stands at the start.
     """
     output: list[str] = []
     waiting: list[str] = []
     best, operand_next, at = None, True, 0
     while found := _TOKEN.match(text, at):
-        token = found[1].lower()
+        token = found[1].lower().rstrip(".")  # a full stop ends the sentence
         if operand_next:
             if token == "(":
                 waiting.append(token)
-            elif token == ")" or token in _RANK:
+            elif not (_EXCEPTION if waiting[-1:] == ["with"] else _LICENSE).fullmatch(token):
                 break
             else:
                 output.append(token)
