@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import join_on_keys, ordered_rank, running_ewma
+from tidemark.operators.scan import join_on_keys, ordered_rank, running_ewma, running_max
 from tidemark.operators.windows import interval_us
 from tidemark.sources.results import RESULT_FIELDS, ROW_COLUMNS, parse_lines
 
@@ -151,15 +151,11 @@ def episodes(rows: DataFrame, step: str = "1 minute") -> DataFrame:
 
 
 def trend_flips(signals: DataFrame) -> DataFrame:
-    """Rows whose trend differs from the previous row (with a trend) of the
-    symbol; the previous row is found by rank, an equi-join."""
-    with_trend = signals.where(F.col("trend").isNotNull())
-    ranked = ordered_rank(with_trend, ["symbol"], "window_end", name="_r")
-    prev = ranked.select("symbol", (F.col("_r") + 1).alias("_r"),
-                         F.col("trend").alias("from_trend"))
-    joined = join_on_keys(ranked, prev, ["symbol", "_r"])
-    return joined.where(F.col("from_trend") != F.col("trend")).select(
-        "symbol", "window_end", "from_trend", F.col("trend").alias("to_trend"),
+    """Rows whose trend differs from that of the symbol's previous row with one."""
+    told = signals.where(F.col("trend").isNotNull()).withColumn("_told", F.struct("window_end", "trend"))
+    known = running_max(told, ["symbol"], "window_end", "_told", own=False, name="_was")
+    return known.where(F.col("_was.trend") != F.col("trend")).select(
+        "symbol", "window_end", F.col("_was.trend").alias("from_trend"), F.col("trend").alias("to_trend"),
         "latest_close", "ewma")
 
 
