@@ -39,6 +39,17 @@ def test_plain_bar_files_of_one_series(spark, tmp_path):
     assert (whole.symbol, whole.n_obs, whole.latest_close) == ("AB1C", 5, 5.0)
 
 
+@pytest.mark.parametrize("csv_layout", [False, True])
+def test_a_batch_adds_one_file_to_a_symbols_folder(spark, tmp_path, csv_layout):
+    rows = [f"2025-03-03T14:{m:02d}:00Z,{s},{m + 1}" for m in range(40) for s in ("AB", "CD", "EF")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "bars.csv").write_text("\n".join(["datetime,symbol,close", *rows]) + "\n")
+    D.run_to_end(D.start_detector(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"),
+                                  csv_layout=csv_layout, available_now=True))
+    parts = sorted(p.parent.name for p in (tmp_path / "out").glob("symbol=*/part-*"))
+    assert parts == ["symbol=AB", "symbol=CD", "symbol=EF"]
+
+
 @pytest.mark.parametrize("header", ["Datetime,Open,High,Low,Price,Adj Close,Volume", "Open,Datetime", "Open,Close",
                                     "Datetime,Close,Close"])
 def test_unknown_header_stops_the_stream(spark, tmp_path, header):
