@@ -196,3 +196,15 @@ def test_folders_name_the_series_of_plain_files(spark, tmp_path):
     D.run_to_end(D.start_append(windows, str(tmp_path / "out"), str(tmp_path / "ck"), partition_by=(),
                                 available_now=True))
     assert {r.symbol for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"^GSPC"}
+
+
+def test_a_minute_of_ticks_is_one_entry_of_the_state(spark, tmp_path):
+    ticks = [(n, "AB", minute(n // 20, n % 20), float(n % 7 + 1), 2, "V", minute(60)) for n in range(200)]
+    spark.createDataFrame(ticks + ticks[:50], T.TICK_SCHEMA).write.parquet(str(tmp_path / "in"))
+    query = D.start_append(T.tick_bars_stream(T.tick_stream(spark, str(tmp_path / "in"))), str(tmp_path / "out"),
+                           str(tmp_path / "ck"), partition_by=(), available_now=True)
+    D.run_to_end(query)
+    assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) == 10
+    bars = spark.read.parquet(str(tmp_path / "out")).sort("bar_start").collect()
+    assert [(b.open, b.close, b.high, b.low, b.volume, b.trades) for b in bars[:2]] == [
+        (1.0, 6.0, 7.0, 1.0, 40, 20), (7.0, 5.0, 7.0, 1.0, 40, 20)]

@@ -1,10 +1,10 @@
 """Tick streams: deduplicated trades, closed one-minute bars, and the detector
 chained on those bars in the same query.
 
-Repeated ticks are merged by an aggregate per tick and minute, so a tick id is
-kept only until its minute closes, and a late tick counts while its minute is
-open. Bars are a second watermarked window aggregate over those ticks in append
-mode, so a bar is emitted once its minute has closed; the
+A watermarked window aggregate collects the ticks of each symbol and minute as a
+set: one entry in the state store a minute, in which a repeated tick stands once,
+kept until the minute closes. A late tick counts while its minute is open. In
+append mode a bar is emitted once its minute has closed; the
 detector then windows the emitted bars by their event time
 (``window_time`` of the bar, its last microsecond), which puts each bar in the
 same sliding windows as its start.
@@ -58,14 +58,15 @@ def tick_bars_stream(ticks: DataFrame, lateness: str = "2 minutes",
     emitted once the watermark passes its end. Adds ``_t``, the bar's event
     time for a downstream window."""
     usable = ticks.where(tick_reason(F.col("price"), F.col("size")).isNull()).withWatermark("ts", lateness)
-    # Copies of a tick are equal in every column, so any of their values will do.
-    unique = usable.groupBy("symbol", F.window("ts", interval).alias("_m"), "tick_id").agg(
-        F.min("ts").alias("ts"), F.min("price").alias("price"), F.min("size").alias("size"))
-    order = F.struct("ts", "tick_id")
-    bars = unique.groupBy("symbol", F.window(F.window_time("_m"), interval).alias("_w")).agg(
-        F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-        F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades"))
+    # Copies of a tick are equal in every column, so a set holds it once.
+    minutes = usable.groupBy("symbol", F.window("ts", interval).alias("_w")).agg(
+        F.collect_set(F.struct("ts", "tick_id", "price", "size")).alias("_ticks"))
+    ticks_of = F.col("_ticks")
+    bars = minutes.select(
+        "symbol", "_w", F.array_min(ticks_of)["price"].alias("open"), F.array_max(ticks_of["price"]).alias("high"),
+        F.array_min(ticks_of["price"]).alias("low"), F.array_max(ticks_of)["price"].alias("close"),
+        F.aggregate(ticks_of["size"], F.lit(0).cast("long"), lambda total, size: total + size).alias("volume"),
+        F.size(ticks_of).cast("long").alias("trades"))
     return bars.select("symbol", F.col("_w.start").alias("bar_start"), "open", "high", "low",
                        "close", "volume", "trades", F.window_time("_w").alias("_t"))
 
