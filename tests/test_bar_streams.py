@@ -208,3 +208,19 @@ def test_a_minute_of_ticks_is_one_entry_of_the_state(spark, tmp_path):
     bars = spark.read.parquet(str(tmp_path / "out")).sort("bar_start").collect()
     assert [(b.open, b.close, b.high, b.low, b.volume, b.trades) for b in bars[:2]] == [
         (1.0, 6.0, 7.0, 1.0, 40, 20), (7.0, 5.0, 7.0, 1.0, 40, 20)]
+
+
+def test_the_backfill_writes_one_file_to_a_symbols_folder(spark, tmp_path):
+    rows = [(n, f"f{n}", s, minute(n), 1.0, 1.0, 1.0, float(n), 1.0, 1.0, minute(n + 1))
+            for n in range(40) for s in ("AB", "CD")]
+    spark.createDataFrame(rows, "delivery_id long, file_name string, symbol string, datetime timestamp, open double, "
+                          "high double, low double, close double, adj_close double, volume double, arrived_at timestamp"
+                          ).write.parquet(str(tmp_path / "bar_feed.parquet"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as with tables too large for one task
+    try:
+        files = streams.backfill_stream_handover(spark, str(tmp_path)).inputFiles()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(f.split("/")[-2] for f in files if "source=backfill" in f) == ["symbol=AB", "symbol=CD"]
