@@ -60,6 +60,13 @@ def test_dirty_folder(spark, tmp_path):
     assert {r.path.split("/")[1][:10] for r in recent.collect()} == {"part-00004"}
 
 
+def test_clean_parts_are_read_once(spark, tmp_path):
+    write_part(str(tmp_path), "AAA", "part-00000-a.c000.csv", GOOD, 1_700_000_000)
+    rows = R.valid_file_rows(*read_result_folder(spark, str(tmp_path)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == len(GOOD) and plan.count("Generate posexplode") == 1
+
+
 def test_empty_folder_gives_empty_table(spark, tmp_path):
     folder = tmp_path / "empty"
     folder.mkdir()

@@ -37,8 +37,8 @@ def folder_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
 def valid_file_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the non-empty parts whose every line is a valid result."""
     rows = _with_file(files, lines).where(F.col("size_bytes") > 0)
-    bad = rows.where(~F.col("_valid")).select("path").distinct()
-    return rows.join(bad, "path", "left_anti").select(*ROW_COLUMNS)
+    clean = F.bool_and("_valid").over(Window.partitionBy("path"))
+    return rows.withColumn("_clean", clean).where("_clean").select(*ROW_COLUMNS)
 
 
 def valid_line_rows(files: DataFrame, lines: DataFrame) -> DataFrame:

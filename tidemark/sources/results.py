@@ -65,23 +65,26 @@ def parse_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     the ninth are ignored. A line is valid when it has exactly nine fields,
     both times parse, and every other field is empty or parses.
     """
-    parts = F.split(F.col("line"), ",", -1)
+    # Steps of their own, so that a line is split once and each field parsed once.
+    split = lines.withColumn("_parts", F.split(F.col("line"), ",", -1))
+    parts = F.col("_parts")
     cols, checks = [], [F.size(parts) == 9]
     for i, name in enumerate(RESULT_FIELDS):
         raw = _field(parts, i)
         if name in TIME_FIELDS:
             val = parse_time(raw)
-            checks.append(val.isNotNull())
+            checks.append(F.col(name).isNotNull())
         elif name in FLAG_FIELDS:
             val = parse_flag(raw)
-            checks.append((raw == "") | val.isNotNull())
+            checks.append((raw == "") | F.col(name).isNotNull())
         else:
             val = parse_number(raw)
-            checks.append((raw == "") | val.isNotNull())
+            checks.append((raw == "") | F.col(name).isNotNull())
         cols.append(val.alias(name))
+    typed = split.select("path", "line_no", "line", symbol_of_path(F.col("path")).alias("symbol"),
+                         *cols, "_parts", *also)
     valid = F.coalesce(_all(checks), F.lit(False))
-    return lines.select("path", "line_no", "line", symbol_of_path(F.col("path")).alias("symbol"),
-                        *cols, valid.alias("_valid"), *also)
+    return typed.select("path", "line_no", "line", "symbol", *RESULT_FIELDS, valid.alias("_valid"), *also)
 
 
 def _all(checks: list[Column]) -> Column:
