@@ -224,3 +224,15 @@ def test_the_backfill_writes_one_file_to_a_symbols_folder(spark, tmp_path):
     finally:
         spark.conf.set(setting, before)
     assert sorted(f.split("/")[-2] for f in files if "source=backfill" in f) == ["symbol=AB", "symbol=CD"]
+
+
+def test_days_of_a_series_share_a_plain_file(spark, tmp_path):
+    days = [(s, START + dt.timedelta(days=d), *[float(d + 1)] * 6) for s in ("AB", "CD") for d in range(12)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        write_plain_bar_folders(spark.createDataFrame(days, BAR_SCHEMA), str(tmp_path / "bars"))
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(p.parent.name for p in (tmp_path / "bars").glob("symbol=*/part-*")) == ["symbol=AB", "symbol=CD"]

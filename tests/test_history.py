@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
 from tidemark.plans import feed, history, maintenance, plain_sql
@@ -50,6 +51,22 @@ def test_first_bar_after_preamble_is_kept_and_bound_by_name(spark):
     assert [r.line_no for r in bad] == [6]
 
 
+def test_lines_in_one_block_are_parsed_by_several_tasks(spark):
+    # Made-up history file.
+    lines = ["Datetime,Open,High,Low,Close,Adj Close,Volume",
+             *[f"2024-01-02 09:{m:02d}:00-05:00,1,1,1,{m + 1},1,5" for m in range(60)]]
+    df = spark.createDataFrame([("AAA_1m_5d_20240103.csv", i + 1, s) for i, s in enumerate(lines)],
+                               "file_name string, line_no int, line string").coalesce(1)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        tasks = raw_history.classify_lines(df).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == len(lines)
+
+
 KEY, NEWEST = ["symbol", "datetime"], ["arrived_at", "delivery_id"]
 
 

@@ -39,7 +39,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line with its file's header and ``kind``: ``header``,
     ``preamble``, ``data`` or ``bad``; data lines carry their typed fields."""
     text = F.regexp_replace(F.col("line"), r"^[\s\r]+|[\s\r]+$", "")
-    body = lines.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
+    # Dealt out first: parsing takes far longer than reading, and a table of lines can lie in a few large blocks.
+    spread = lines.select("file_name", "line_no", "line").repartition("file_name", "line_no")
+    body = spread.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
     header = body.groupBy("file_name").agg(F.min_by("text", "line_no").alias("_header"),
                                            F.min("line_no").alias("_header_no"))
     rows = body.join(header, "file_name")
