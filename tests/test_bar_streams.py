@@ -12,7 +12,7 @@ from tidemark.operators import windows as W
 from tidemark.plans import feed, history, streams
 from tidemark.plans.feed import late_deliveries
 from tidemark.sources import keyed_tables
-from tidemark.sources.bar_files import BAR_SCHEMA, write_bar_slices
+from tidemark.sources.bar_files import BAR_SCHEMA, DELIVERY_SCHEMA, write_bar_slices, write_deliveries
 from tidemark.sources.bar_files import write_plain_bars as write_plain_bar_folders
 from tidemark.streaming import detector as D
 from tidemark.streaming import ticks as T
@@ -226,6 +226,15 @@ def test_the_backfill_writes_one_file_to_a_symbols_folder(spark, tmp_path):
     assert sorted(f.split("/")[-2] for f in files if "source=backfill" in f) == ["symbol=AB", "symbol=CD"]
 
 
+def test_many_deliveries_become_several_files(spark, tmp_path):
+    null = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in DELIVERY_SCHEMA}
+    bars = spark.range(0, 250_000, 1, 1).select(
+        F.col("id").alias("delivery_id"), *[null[c] for c in DELIVERY_SCHEMA.names if c != "delivery_id"])
+    write_deliveries(bars, str(tmp_path / "feed"))
+    lines = [len(p.read_text().splitlines()) - 1 for p in (tmp_path / "feed").glob("part-*")]
+    assert sorted(lines) == [50_000, 100_000, 100_000]
+
+
 def test_days_of_a_series_share_a_plain_file(spark, tmp_path):
     days = [(s, START + dt.timedelta(days=d), *[float(d + 1)] * 6) for s in ("AB", "CD") for d in range(12)]
     name = "spark.sql.adaptive.coalescePartitions.enabled"
