@@ -174,6 +174,22 @@ def test_second_correction_finds_nothing(spark, sf0001, tmp_path):
     assert_same(table, feed.detect_windows_batch(spark, sf0001).toPandas(), ["symbol", "window_start"], tol=0)
 
 
+def test_a_correction_stores_only_the_wrong_windows(spark, tmp_path, monkeypatch):
+    rows = [(m, "f", "AB1C", minute(m), 1.0, 1.0, 1.0, float(m), 1.0, 5.0, minute(m + 1)) for m in range(10)]
+    spark.createDataFrame(rows, "delivery_id long, file_name string, symbol string, datetime timestamp, open double, "
+                          "high double, low double, close double, adj_close double, volume double, arrived_at timestamp"
+                          ).write.parquet(str(tmp_path / "bar_feed.parquet"))
+    right = feed.detect_windows_batch(spark, str(tmp_path)).withColumn("version", F.lit(1).cast("long"))
+    # One window is missing from the table and all others are right.
+    keyed_tables.upsert(spark, str(tmp_path / "table"), right.where(F.col("window_start") != F.lit(minute(3))),
+                        streams.WINDOW_KEY, ["version"])
+    folders, work_dir = [], streams.work_dir
+    monkeypatch.setattr(streams, "work_dir", lambda *a: folders.append(work_dir(*a)) or folders[-1])
+    wrong = streams.result_correction_job(spark, str(tmp_path), str(tmp_path / "table")).collect()
+    assert [(r.window_start, r.change) for r in wrong] == [(minute(3), "added")]
+    assert sum(spark.read.parquet(f).count() for f in folders) == 1
+
+
 def test_history_replay_equals_the_batch_detector(spark, sf0001):
     got = streams.history_replay_job(spark, sf0001).toPandas()
     bars = history.raw_history_merge(spark, sf0001)

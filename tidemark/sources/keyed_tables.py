@@ -54,24 +54,27 @@ def upsert(spark: SparkSession, root: str, batch: DataFrame, keys: Sequence[str]
     """
     rows = keep_latest(batch, keys, version).select(*batch.columns)
     held = all_versions(spark, root)
-    if held is not None:
-        rows = rows.persist()
+    if held is None:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(root)
+        return
+    kept = []
     try:
-        fresh = rows
-        if held is not None:
-            if near:
-                first, last = rows.agg(F.min(near), F.max(near)).first()
-                held = held.where(F.col(near).between(F.lit(first), F.lit(last)) | F.col(near).isNull())
-            known = held.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
-                F.max(F.struct(*version)).alias("_held"))
-            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-            fresh = rows.join(known, same, "left").where(
-                F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))).select(*batch.columns)
-        if held is None or not fresh.isEmpty():
+        if near:
+            kept.append(rows.persist())
+            first, last = rows.agg(F.min(near), F.max(near)).first()
+            held = held.where(F.col(near).between(F.lit(first), F.lit(last)) | F.col(near).isNull())
+        known = held.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+            F.max(F.struct(*version)).alias("_held"))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        fresh = rows.join(known, same, "left").where(
+            F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))).select(*batch.columns)
+        # Kept, so that the comparison with the table runs once for the check and the write.
+        kept.append(fresh.persist())
+        if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy(*partition_by).parquet(root)
     finally:
-        if held is not None:
-            rows.unpersist()
+        for df in kept:
+            df.unpersist()
 
 
 def compact(spark: SparkSession, root: str, target: str, keys: Sequence[str], version: Sequence[str],
